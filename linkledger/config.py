@@ -54,6 +54,8 @@ def spread(df: DataFrame) -> DataFrame:
     adds a shuffle only where the scan would otherwise starve the cluster (for
     example a single Parquet row group feeding a CPU-heavy text match).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

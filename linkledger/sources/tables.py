@@ -80,3 +80,10 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame,
                                   "version long, marker string")
     entry.write.mode("append").parquet(_log_path(root))
     return version
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if missing, through Hadoop's API."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
