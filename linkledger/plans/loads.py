@@ -178,8 +178,10 @@ def product_history_scd2_report(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_versions(tx: DataFrame) -> DataFrame:
     """Per (order_id, prod_id) the current row: latest ``ingested_at``, then
-    larger ``prod_qty``, then larger ``prod_price`` (nulls lowest). One
-    aggregation with a struct maximum, combined map-side."""
+    larger ``prod_qty``, then larger ``prod_price`` (nulls lowest); remaining
+    ties go to the later ``date``, then the larger ``client_id``, so reruns
+    pick the same row. One aggregation with a struct maximum, combined
+    map-side."""
     best = F.max(F.struct("ingested_at", "prod_qty", "prod_price", "date", "client_id"))
     return tx.groupBy("order_id", "prod_id").agg(best.alias("w")).select(
         "w.date", "order_id", "w.client_id", "prod_id", "w.prod_price", "w.prod_qty",
@@ -267,7 +269,8 @@ FROM w JOIN k ON w.order_id = k.order_id AND w.prod_id = k.prod_id"""
 TRANSACTIONS_UPSERT_SQL = """
 SELECT date, order_id, client_id, prod_id, prod_price, prod_qty, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id, prod_id
-         ORDER BY ingested_at DESC, prod_qty DESC, prod_price DESC NULLS LAST) AS rn
+         ORDER BY ingested_at DESC, prod_qty DESC, prod_price DESC NULLS LAST,
+                  date DESC, client_id DESC NULLS LAST) AS rn
   FROM transactions) WHERE rn = 1"""
 
 TRANSACTIONS_PARTITIONED_EXPORT_SQL = """
