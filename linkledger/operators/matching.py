@@ -38,8 +38,9 @@ _GRAM = "_gram"
 @dataclass(frozen=True)
 class DictionaryProfile:
     rows: int
-    shortest: int | None
+    shortest: int | None  # shortest non-empty key, in characters
     key_bytes: int
+    has_empty: bool = False
 
     def fits_broadcast(self) -> bool:
         return (self.rows <= BROADCAST_MAX_ROWS
@@ -49,14 +50,16 @@ class DictionaryProfile:
 def profile_terms(terms: DataFrame, term_col: str) -> DictionaryProfile:
     """One small aggregate over the dictionary: row count, shortest key, size."""
     key = match_key(term_col)
+    n = F.length(key)
     row = (terms.where(F.col(term_col).isNotNull())
            .agg(F.count(F.lit(1)).alias("rows"),
-                F.min(F.length(key)).alias("shortest"),
-                F.sum(F.octet_length(key)).alias("key_bytes"))
+                F.min(F.when(n > 0, n)).alias("shortest"),
+                F.sum(F.octet_length(key)).alias("key_bytes"),
+                F.count(F.when(n == 0, 1)).alias("empty"))
            .first())
     return DictionaryProfile(int(row["rows"]),
                              None if row["shortest"] is None else int(row["shortest"]),
-                             int(row["key_bytes"] or 0))
+                             int(row["key_bytes"] or 0), int(row["empty"]) > 0)
 
 
 def _distinct_grams(text_key: Column, q: int, with_empty: bool) -> Column:
@@ -83,8 +86,8 @@ def match_terms(corpus: DataFrame, terms: DataFrame, text_col: str,
     dictionary's checked size.
     """
     profile = profile or profile_terms(terms, term_col)
-    q = max(1, min(gram, profile.shortest if profile.shortest else gram))
-    with_empty = profile.shortest == 0
+    q = max(1, min(gram, profile.shortest or gram))
+    with_empty = profile.has_empty
     use_broadcast = profile.fits_broadcast() if broadcast is None else broadcast
 
     term_key = match_key(term_col)
