@@ -63,12 +63,11 @@ def profile_terms(terms: DataFrame, term_col: str) -> DictionaryProfile:
 
 
 def _distinct_grams(text_key: Column, q: int, with_empty: bool) -> Column:
-    n = F.length(text_key)
-    grams = F.when(
-        n >= q,
-        F.array_distinct(F.transform(F.sequence(F.lit(1), n - q + 1),
-                                     lambda i: F.substring(text_key, i, q))),
-    ).otherwise(F.array().cast("array<string>"))
+    """Distinct ``q``-character substrings of a text, in one linear regex
+    pass: at every character a look-ahead captures the next ``q`` characters
+    (whole code points, line breaks included) and one character is consumed."""
+    grams = F.array_distinct(
+        F.regexp_extract_all(text_key, F.lit(f"(?s)(?=(.{{{q}}}))."), 1))
     if with_empty:
         grams = F.array_union(grams, F.array(F.lit("")))
     return grams
