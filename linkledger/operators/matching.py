@@ -93,16 +93,24 @@ def match_terms(corpus: DataFrame, terms: DataFrame, text_col: str,
     anchors = (terms.where(F.col(term_col).isNotNull())
                .withColumn(_TERM_KEY, term_key)
                .withColumn(_GRAM, F.substring(F.col(_TERM_KEY), 1, q)))
-    if use_broadcast:
-        anchors = F.broadcast(anchors)
 
     texts = (corpus.where(F.col(text_col).isNotNull())
              .withColumn(_TEXT_KEY, match_key(text_col))
              .withColumn(_GRAM, F.explode(
                  _distinct_grams(F.col(_TEXT_KEY), q, with_empty))))
 
-    return (texts.join(anchors, on=_GRAM, how="inner")
-            .where(F.col(_TEXT_KEY).contains(F.col(_TERM_KEY)))
+    if use_broadcast:
+        candidates = texts.join(F.broadcast(anchors), on=_GRAM, how="inner")
+    else:
+        # Too many terms to broadcast: first drop grams that start no term,
+        # using the distinct anchors (far fewer than terms, and checked), so
+        # only candidate grams are shuffled to meet their terms.
+        keys = anchors.select(_GRAM).distinct()
+        if keys.count() <= BROADCAST_MAX_ROWS:
+            texts = texts.join(F.broadcast(keys), on=_GRAM, how="left_semi")
+        candidates = texts.join(anchors, on=_GRAM, how="inner")
+
+    return (candidates.where(F.col(_TEXT_KEY).contains(F.col(_TERM_KEY)))
             .drop(_GRAM, _TEXT_KEY, _TERM_KEY))
 
 

@@ -38,8 +38,15 @@ def publications(trials: DataFrame, articles: DataFrame,
 
 
 def complete_rows(df: DataFrame, required: tuple[str, ...]) -> DataFrame:
-    """Rows with a value in every required column (empty text is a value)."""
-    return df.dropna(how="any", subset=list(required))
+    """Rows with a value in every required column (empty text is a value).
+
+    Written as a conjunction of ``IS NOT NULL`` tests, which Spark pushes
+    down to the Parquet scan (``dropna`` is not pushed).
+    """
+    cond = F.lit(True)
+    for c in required:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def source_flags(kind_col: str = "kind") -> list:

@@ -215,10 +215,21 @@ def client_category_revenue(tx: DataFrame, products: DataFrame, start=PERIOD_STA
     absent; a missing category is null while purchases worth nothing are 0.
     """
     amounts = client_product_amounts(tx, products, start, end, [FURNITURE, DECORATION])
-    return (amounts.groupBy("client_id")
-            .pivot("product_type", [FURNITURE, DECORATION]).agg(F.sum("amount"))
-            .select("client_id", F.col(FURNITURE).alias("ventes_meuble"),
-                    F.col(DECORATION).alias("ventes_deco")))
+    return pivot_sums(amounts, "client_id", "product_type", "amount", {
+        FURNITURE: "ventes_meuble", DECORATION: "ventes_deco"})
+
+
+def pivot_sums(df: DataFrame, key: str, pivot_col: str, value: str,
+               columns: dict[str, str]) -> DataFrame:
+    """Pivot with known values: one sum column per pivot value.
+
+    Written as conditional sums in a single aggregation (one shuffle; a
+    ``pivot`` would first group by key and value). A value absent for a key
+    gives null, while rows worth nothing give 0.
+    """
+    return df.groupBy(key).agg(*[
+        F.sum(F.when(F.col(pivot_col) == v, F.col(value))).alias(name)
+        for v, name in columns.items()])
 
 
 def client_category_revenue_report(spark: SparkSession, root: str) -> DataFrame:
