@@ -99,7 +99,7 @@ def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
     touched_start = start.join(comp, "product_id").select(
         "component", F.lit(False).alias("is_change"),
         F.lit(None).cast("long").alias("change_id"),
-        F.lit(None).cast("timestamp").alias("changed_at"),
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("string").alias("op"), "product_id",
         F.lit(None).cast("long").alias("new_product_id"),
         "product_type", "product_name")
@@ -112,8 +112,8 @@ def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
                 .groupBy("component").applyInPandas(replay_changes, PRODUCT_HISTORY))
     open_versions = untouched.select(
         "product_id", "product_type", "product_name",
-        F.lit(None).cast("timestamp").alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         F.lit(True).alias("is_current"))
     return open_versions.unionByName(replayed)
 

@@ -143,7 +143,7 @@ def nomenclature_merge_job(spark: SparkSession, catalogue: str, changes: DataFra
     if state is None:
         state = seed.select("product_id", "product_type", "product_name")
     if marker is not None and marker["last_changed_at"] is not None:
-        seen = F.lit(marker["last_changed_at"]).cast("timestamp")
+        seen = F.lit(marker["last_changed_at"]).cast("timestamp_ntz")
         after = ((F.col("changed_at") > seen)
                  | ((F.col("changed_at") == seen)
                     & (F.col("change_id") > F.lit(marker["last_change_id"]))))

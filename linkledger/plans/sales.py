@@ -25,8 +25,9 @@ PERIOD_START = dt.date(2020, 1, 1)
 PERIOD_END = dt.date(2020, 12, 31)
 FURNITURE = "MEUBLE"
 DECORATION = "DECO"
-# Default load time for reproducing a past report.
-AS_OF_CUTOFF = dt.datetime(2021, 1, 5, 0, 0, 0)
+# Default load time for reproducing a past report (a wall-clock time, as the
+# load times are stored: without time zone).
+AS_OF_CUTOFF = "2021-01-05 00:00:00"
 # Relative standard deviation of the HyperLogLog++ sketch (1% keeps estimates
 # far inside a 5% bound) and rank accuracy of percentile sketches.
 SKETCH_RSD = 0.01
@@ -75,7 +76,8 @@ def cumulative_daily_revenue_report(spark: SparkSession, root: str) -> DataFrame
 def revenue_as_of(tx: DataFrame, cutoff=AS_OF_CUTOFF, start=PERIOD_START,
                   end=PERIOD_END) -> DataFrame:
     """Daily revenue as known at ``cutoff``: rows loaded at or before it."""
-    known = in_period(tx, start, end).where(F.col("ingested_at") <= F.lit(cutoff))
+    cutoff = F.lit(str(cutoff)).cast("timestamp_ntz")
+    known = in_period(tx, start, end).where(F.col("ingested_at") <= cutoff)
     return known.groupBy("date").agg(revenue().alias("ventes"),
                                      F.count(F.lit(1)).alias("rows"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import (
     BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
-    StructField, StructType, TimestampType,
+    StructField, StructType, TimestampNTZType,
 )
 
 
@@ -34,6 +34,7 @@ PRODUCTS = StructType([
     StructField("product_name", StringType(), True),
 ])
 
+# Load and change times are wall-clock values stored without a time zone.
 TRANSACTIONS = StructType([
     StructField("date", DateType(), True),
     StructField("order_id", LongType(), True),
@@ -41,12 +42,12 @@ TRANSACTIONS = StructType([
     StructField("prod_id", LongType(), True),
     StructField("prod_price", DoubleType(), True),
     StructField("prod_qty", IntegerType(), True),
-    StructField("ingested_at", TimestampType(), True),
+    StructField("ingested_at", TimestampNTZType(), True),
 ])
 
 NOMENCLATURE_CHANGES = StructType([
     StructField("change_id", LongType(), True),
-    StructField("changed_at", TimestampType(), True),
+    StructField("changed_at", TimestampNTZType(), True),
     StructField("op", StringType(), True),
     StructField("product_id", LongType(), True),
     StructField("new_product_id", LongType(), True),
@@ -58,8 +59,8 @@ PRODUCT_HISTORY = StructType([
     StructField("product_id", LongType(), True),
     StructField("product_type", StringType(), True),
     StructField("product_name", StringType(), True),
-    StructField("valid_from", TimestampType(), True),
-    StructField("valid_to", TimestampType(), True),
+    StructField("valid_from", TimestampNTZType(), True),
+    StructField("valid_to", TimestampNTZType(), True),
     StructField("is_current", BooleanType(), True),
 ])
 

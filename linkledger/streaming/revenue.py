@@ -26,17 +26,15 @@ def daily_revenue_updates(tx: DataFrame) -> DataFrame:
                                   F.count(F.lit(1)).alias("rows"))
 
 
-def hourly_ingest_updates(tx: DataFrame, late_days: int = 2,
-                          allowed_delay: str = "1 day") -> DataFrame:
+def hourly_ingest_updates(tx: DataFrame, late_days: int = 2) -> DataFrame:
     """Rows, late rows and revenue per one-hour window of arrival time.
 
-    The feed arrives in load order, so a watermark on ``ingested_at`` only
-    lets Spark forget closed hours; ``allowed_delay`` bounds how much
-    out-of-order arrival is tolerated.
+    Windows are aligned on the stored wall-clock load time. The streaming
+    state holds one row per hour of history, bounded by elapsed time rather
+    than by data volume, so no watermark is needed and nothing is dropped.
     """
     late = F.col("date") <= F.date_sub(F.to_date("ingested_at"), late_days)
-    return (tx.withWatermark("ingested_at", allowed_delay)
-            .groupBy(F.window("ingested_at", "1 hour"))
+    return (tx.groupBy(F.window("ingested_at", "1 hour"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(late, 1)).alias("late_rows"),
                  revenue().alias("ventes"))

@@ -85,3 +85,19 @@ def test_daily_revenue_is_in_date_order(spark):
     root = os.path.join(data_root(), "sf0.01")
     dates = [r["date"] for r in sales.daily_revenue_report(spark, root).collect()]
     assert dates == sorted(dates) and len(dates) > 300
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_load_times_do_not_shift_with_the_session_zone(spark, zone):
+    root = os.path.join(data_root(), "sf0.01")
+    con = duck(root)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for report, sql in [(sales.revenue_as_of_report, sales.REVENUE_AS_OF_SQL),
+                            (sales.late_arrivals_report, sales.LATE_ARRIVALS_SQL),
+                            (quality.transaction_duplicate_keys_report,
+                             quality.TRANSACTION_DUPLICATE_KEYS_SQL)]:
+            assert_same_rows(report(spark, root), con, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
