@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions.money import line_amount, revenue
+from linkledger.operators.merging import merge_totals
 from linkledger.operators.ranking import rank_top_k
 from linkledger.sources.tables import read_table
 
@@ -247,12 +248,6 @@ def _category_totals(spark: SparkSession, root: str):
     return furniture, decoration
 
 
-def merge_totals(left: DataFrame, right: DataFrame, how: str,
-                 on: str = "client_id") -> DataFrame:
-    """Outer-join two per-key aggregates; ``how`` is left, right or full."""
-    return left.join(right, on, how)
-
-
 def furniture_decor_left_merge_report(spark: SparkSession, root: str) -> DataFrame:
     furniture, decoration = _category_totals(spark, root)
     return merge_totals(furniture, decoration, "left").select(

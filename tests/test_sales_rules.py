@@ -83,3 +83,17 @@ def test_basket_pairs_respect_support(spark):
     tx = spark.createDataFrame(rows, TRANSACTIONS)
     got = Counter(tuple(r) for r in sales.basket_product_pairs(tx, min_orders=3).collect())
     assert got == Counter([(1, 2, 3), (1, 3, 3), (2, 3, 3)])
+
+
+def test_pivot_equals_full_merge_equals_union_of_outer_merges(tables):
+    from linkledger.operators.merging import full_merge_as_union, merge_totals
+    tx, products = tables
+    m = sales.category_client_revenue(tx, products, "MEUBLE").withColumnRenamed(
+        "ventes", "ventes_meuble")
+    d = sales.category_client_revenue(tx, products, "DECO").withColumnRenamed(
+        "ventes", "ventes_deco")
+    pivot = Counter(tuple(r) for r in sales.client_category_revenue(tx, products).collect())
+    full = Counter(tuple(r) for r in merge_totals(m, d, "full").collect())
+    union = Counter(tuple(r) for r in full_merge_as_union(
+        m, d, "client_id", "ventes_meuble", "ventes_deco").collect())
+    assert pivot == full == union
