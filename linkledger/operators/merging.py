@@ -31,8 +31,10 @@ def full_merge_as_union(left: DataFrame, right: DataFrame, on: str,
     """The full outer merge written as the union of a left and a right merge
     with the key taken from whichever side has it. Equal to
     ``merge_totals(..., "full")`` when keys are unique and non-null."""
-    l_side = left.join(right, left[on] == right[on], "left").select(
-        F.coalesce(left[on], right[on]).alias(on), left[left_value], right[right_value])
-    r_side = left.join(right, left[on] == right[on], "right").select(
-        F.coalesce(left[on], right[on]).alias(on), left[left_value], right[right_value])
+    a, b = left.alias("a"), right.alias("b")
+    cond = F.col(f"a.{on}") == F.col(f"b.{on}")
+    cols = [F.coalesce(F.col(f"a.{on}"), F.col(f"b.{on}")).alias(on),
+            F.col(f"a.{left_value}"), F.col(f"b.{right_value}")]
+    l_side = a.join(b, cond, "left").select(*cols)
+    r_side = a.join(b, cond, "right").select(*cols)
     return union_distinct(l_side, r_side)
