@@ -56,39 +56,40 @@ def propagate_min_label(edges: DataFrame, labels: DataFrame,
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 300, check_every: int = 5) -> DataFrame:
+             max_rounds: int = 400, rounds_per_job: int = 5) -> DataFrame:
     """PageRank over an undirected simple graph given as (src, dst) in both
     directions (every node has at least one edge).
 
     rank(v) = (1 - damping) / N + damping * sum over neighbours u of
-    rank(u) / degree(u). Power iteration from the uniform vector, stopping
-    once no rank moves by more than ``tol`` between checks.
+    rank(u) / degree(u). Power iteration from the uniform vector:
+    ``rounds_per_job`` rounds are planned lazily and then checkpointed
+    together; iteration stops once no rank moved by more than ``tol`` over
+    those rounds.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     degrees = edges.groupBy(F.col("src").alias("node")).agg(
         F.count(F.lit(1)).cast("double").alias("degree"))
-    links = edges.join(degrees.withColumnRenamed("node", "src"), "src").checkpoint()
+    parts = spark.sparkContext.defaultParallelism
+    links = (edges.join(degrees.withColumnRenamed("node", "src"), "src")
+             .repartition(parts, "src").checkpoint())
     n = degrees.count()
     teleport = (1.0 - damping) / n
     ranks = degrees.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        shares = (links.join(ranks.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node"))
-                  .agg(F.sum(F.col("rank") / F.col("degree")).alias("s")))
-        nxt = shares.select("node", (F.lit(teleport) + damping * F.col("s")).alias("rank"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.cache()
-        if round_no % check_every == 0:
-            moved = (nxt.join(ranks.withColumnRenamed("rank", "old"), "node")
-                     .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
-            ranks.unpersist()
-            ranks = nxt
-            if moved is not None and moved <= tol:
-                break
-        else:
-            ranks.unpersist()
-            ranks = nxt
+    done = 0
+    while done < max_rounds:
+        nxt = ranks
+        for _ in range(rounds_per_job):
+            shares = (links.join(nxt.withColumnRenamed("node", "src"), "src")
+                      .groupBy(F.col("dst").alias("node"))
+                      .agg(F.sum(F.col("rank") / F.col("degree")).alias("s")))
+            nxt = shares.select("node",
+                                (F.lit(teleport) + damping * F.col("s")).alias("rank"))
+        nxt = nxt.checkpoint()
+        done += rounds_per_job
+        moved = (nxt.join(ranks.withColumnRenamed("rank", "old"), "node")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
+        ranks = nxt
+        if moved is not None and moved <= tol:
+            break
     return ranks

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkledger.functions.money import line_amount, revenue
+from linkledger.functions.money import revenue
 from linkledger.schemas import TRANSACTIONS
 from linkledger.sources.tables import read_current
-from linkledger.streaming.sinks import upsert_batches
+from linkledger.streaming.sinks import add_batches
 
 
 def transaction_stream(spark: SparkSession, source: str,
@@ -20,19 +20,16 @@ def transaction_stream(spark: SparkSession, source: str,
 
 
 def daily_revenue_updates(tx: DataFrame) -> DataFrame:
-    """Running revenue and row count per order day; late rows update their
-    own day whenever they arrive."""
+    """Revenue and row count per order day of a batch of rows; merged
+    additively, late rows update their own day whenever they arrive."""
     return tx.groupBy("date").agg(revenue().alias("ventes"),
                                   F.count(F.lit(1)).alias("rows"))
 
 
 def hourly_ingest_updates(tx: DataFrame, late_days: int = 2) -> DataFrame:
-    """Rows, late rows and revenue per one-hour window of arrival time.
-
-    Windows are aligned on the stored wall-clock load time. The streaming
-    state holds one row per hour of history, bounded by elapsed time rather
-    than by data volume, so no watermark is needed and nothing is dropped.
-    """
+    """Rows, late rows and revenue per one-hour window of arrival time, for a
+    batch of rows. Windows are aligned on the stored wall-clock load time;
+    merged additively, so nothing is dropped and no watermark is needed."""
     late = F.col("date") <= F.date_sub(F.to_date("ingested_at"), late_days)
     return (tx.groupBy(F.window("ingested_at", "1 hour"))
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -53,29 +50,30 @@ def finalised_daily_revenue(tx: DataFrame, allowance: str = "3 days") -> DataFra
             .select(F.to_date("day_start").alias("date"), "ventes", "rows"))
 
 
-def run_keyed_updates(updates: DataFrame, keys: list[str], table: str,
-                      checkpoint: str) -> StreamingQuery:
-    """Process everything available and merge the updates into ``table``."""
-    return (updates.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(upsert_batches(table, keys))
+def run_additive(stream: DataFrame, aggregate, keys: list[str], table: str,
+                 checkpoint: str, sums: tuple[str, ...], counts: tuple[str, ...]
+                 ) -> StreamingQuery:
+    """Process everything available; each micro-batch is aggregated as a
+    batch query (adaptive execution applies) and added into ``table``."""
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(add_batches(table, keys, aggregate, sums, counts))
             .trigger(availableNow=True).start())
 
 
 def run_daily_revenue_stream(spark: SparkSession, source: str, table: str,
                              checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    query = run_keyed_updates(
-        daily_revenue_updates(transaction_stream(spark, source, files_per_batch)),
-        ["date"], table, checkpoint)
+    query = run_additive(transaction_stream(spark, source, files_per_batch),
+                         daily_revenue_updates, ["date"], table, checkpoint,
+                         ("ventes",), ("rows",))
     query.awaitTermination()
     return read_current(spark, table)
 
 
 def run_hourly_ingest_stream(spark: SparkSession, source: str, table: str,
                              checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    query = run_keyed_updates(
-        hourly_ingest_updates(transaction_stream(spark, source, files_per_batch)),
-        ["window_start"], table, checkpoint)
+    query = run_additive(transaction_stream(spark, source, files_per_batch),
+                         hourly_ingest_updates, ["window_start"], table, checkpoint,
+                         ("ventes",), ("rows", "late_rows"))
     query.awaitTermination()
     return read_current(spark, table)
 
@@ -83,7 +81,8 @@ def run_hourly_ingest_stream(spark: SparkSession, source: str, table: str,
 def run_finalised_daily_revenue(spark: SparkSession, source: str, output: str,
                                 checkpoint: str, allowance: str = "3 days",
                                 files_per_batch: int = 1) -> DataFrame:
-    """Append finalised days to a Parquet file sink (exactly-once)."""
+    """Append finalised days to a Parquet file sink (exactly-once). The
+    watermark keeps the state to the days still open."""
     query = (finalised_daily_revenue(transaction_stream(spark, source, files_per_batch),
                                      allowance)
              .writeStream.outputMode("append").format("parquet")
