@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkledger.config import spread
 from linkledger.functions.dates import parse_pub_date
 from linkledger.functions.text import match_key
 from linkledger.operators.matching import match_terms
@@ -227,7 +228,7 @@ def journal_drug_timeline_report(spark: SparkSession, root: str) -> DataFrame:
 def drug_title_matches(drugs: DataFrame, pubs: DataFrame) -> DataFrame:
     """Every dictionary row against every publication title, before any null
     filtering or cleaning: only the term and the title must be non-null."""
-    return match_terms(pubs, drugs, "title", "drug").select(
+    return match_terms(spread(pubs), drugs, "title", "drug").select(
         "atccode", "drug", "kind", "id", "title", "date", "journal")
 
 

@@ -99,3 +99,26 @@ def test_partitioned_export_prunes_to_the_period(spark, scratch_dir):
     plan = period._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "date" in plan
     assert len([d for d in os.listdir(path) if d.startswith("date=")]) == 731
+
+
+def test_command_line_job_writes_both_outputs(spark, scratch_dir):
+    # Input files made up for the test.
+    os.makedirs(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/drugs.csv", "w") as f:
+        f.write("atccode,drug\nK1,ZORINE\nK2,Velmax\n")
+    with open(f"{scratch_dir}/in/trials.csv", "w") as f:
+        f.write("id,scientific_title,date,journal\nt1,Zorine and velmax,1 May 2020,J1\n")
+    with open(f"{scratch_dir}/in/pubmed.csv", "w") as f:
+        f.write("id,title,date,journal\na1,More zorine,2020-05-02,J2\n\t\n")
+    with open(f"{scratch_dir}/in/pubmed.json", "w") as f:
+        f.write('[\n {"id": 5, "title": "velmax", "date": "02/05/2020", "journal": "J1"}\n]\n')
+    from linkledger import cli
+    cli.main([f"{scratch_dir}/in/drugs.csv", f"{scratch_dir}/in/trials.csv",
+              f"{scratch_dir}/in/pubmed.csv", f"{scratch_dir}/in/pubmed.json",
+              f"{scratch_dir}/out", "--single-file"])
+    edges = read_json_lines(spark, f"{scratch_dir}/out/publication", EDGES)
+    assert rows(edges) == Counter([
+        ("ZORINE", "J1", "yes", "no", "1 May 2020"), ("Velmax", "J1", "yes", "no", "1 May 2020"),
+        ("ZORINE", "J2", "no", "yes", "2020-05-02"), ("Velmax", "J1", "no", "yes", "02/05/2020")])
+    top = spark.read.json(f"{scratch_dir}/out/top_journals").collect()
+    assert [(r["journal"], r["drugs_count"]) for r in top] == [("J1", 2)]
