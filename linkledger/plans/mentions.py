@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkledger.config import spread
 from linkledger.functions.dates import parse_pub_date
+from linkledger.functions.sketches import approx_distinct
 from linkledger.functions.text import match_key
 from linkledger.operators.matching import match_terms
 from linkledger.operators.publications import (
@@ -24,11 +25,6 @@ from linkledger.operators.ranking import (
 )
 from linkledger.sources.tables import read_table
 
-# Relative standard deviation asked of HyperLogLog++ sketches; 1% keeps every
-# estimate well inside a 5% error bound.
-SKETCH_RSD = 0.01
-
-
 def read_mention_inputs(spark: SparkSession, root: str,
                         extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     drugs = read_table(spark, root, "drugs")
@@ -104,11 +100,9 @@ def journal_drug_ranking_report(spark: SparkSession, root: str,
     return journal_drug_ranking(edges_from_tables(spark, root), ranks)
 
 
-def approx_distinct_drugs_per_journal(edges: DataFrame,
-                                      rsd: float = SKETCH_RSD) -> DataFrame:
-    """Sketch-based distinct drug count per journal (HyperLogLog++)."""
-    return edges.groupBy("journal").agg(
-        F.approx_count_distinct("drug", rsd).cast("double").alias("drugs_estimate"))
+def approx_distinct_drugs_per_journal(edges: DataFrame) -> DataFrame:
+    """Sketch-based distinct drug count per journal (theta sketch)."""
+    return edges.groupBy("journal").agg(approx_distinct("drug").alias("drugs_estimate"))
 
 
 def approx_distinct_drugs_per_journal_report(spark: SparkSession,

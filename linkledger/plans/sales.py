@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions.money import line_amount, revenue
+from linkledger.functions.sketches import approx_distinct
 from linkledger.operators.merging import merge_totals
 from linkledger.operators.ranking import rank_top_k
 from linkledger.sources.tables import read_table
@@ -29,9 +30,8 @@ DECORATION = "DECO"
 # Default load time for reproducing a past report (a wall-clock time, as the
 # load times are stored: without time zone).
 AS_OF_CUTOFF = "2021-01-05 00:00:00"
-# Relative standard deviation of the HyperLogLog++ sketch (1% keeps estimates
-# far inside a 5% bound) and rank accuracy of percentile sketches.
-SKETCH_RSD = 0.01
+# Rank accuracy of percentile sketches: a returned value lies within
+# 1/QUANTILE_ACCURACY of the asked rank.
 QUANTILE_ACCURACY = 10_000
 
 
@@ -114,10 +114,9 @@ def daily_distinct_clients_report(spark: SparkSession, root: str) -> DataFrame:
     return daily_distinct_clients(read_table(spark, root, "transactions"))
 
 
-def approx_daily_distinct_clients(tx: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_daily_distinct_clients(tx: DataFrame) -> DataFrame:
     """Sketch-based distinct client count per day over the whole history."""
-    return tx.groupBy("date").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("clients_estimate"))
+    return tx.groupBy("date").agg(approx_distinct("client_id").alias("clients_estimate"))
 
 
 def approx_daily_distinct_clients_report(spark: SparkSession, root: str) -> DataFrame:
