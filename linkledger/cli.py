@@ -1,6 +1,6 @@
 """Command-line entry point for the file job, for ``spark-submit``:
 
-    spark-submit --py-files linkledger.zip -m linkledger.cli \\
+    spark-submit --py-files linkledger.zip linkledger/cli.py \\
         drugs.csv clinical_trials.csv pubmed.csv pubmed.json out/
 
 writes ``out/publication`` (the dated edge list) and ``out/top_journals``.
