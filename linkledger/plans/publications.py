@@ -110,26 +110,23 @@ def quarantine_reason():
             .when(day.isNull(), "bad_date"))
 
 
-def publication_quarantine_job(pubs: DataFrame, clean_out: str,
-                               quarantine_out: str) -> tuple[str, str]:
+def publication_quarantine_job(pubs: DataFrame, output: str) -> tuple[str, str]:
     """Split publications into a clean table and a quarantine with reasons.
 
-    The reason is computed once; both tables are written from the same
-    checked rows (overwriting earlier output).
+    One pass over the input: rows are written once, partitioned by outcome,
+    so ``<output>/outcome=clean`` and ``<output>/outcome=quarantine`` are the
+    two tables (earlier output is replaced). Returns their paths.
     """
-    checked = pubs.withColumn("reason", quarantine_reason())
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode(
-        "overwrite").parquet(clean_out)
-    checked.where(F.col("reason").isNotNull()).select(
-        "kind", "id", "source_file", "reason").write.mode("overwrite").parquet(quarantine_out)
-    return clean_out, quarantine_out
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    (pubs.withColumn("reason", quarantine_reason()).withColumn("outcome", outcome)
+     .write.mode("overwrite").partitionBy("outcome").parquet(output))
+    return f"{output}/outcome=clean", f"{output}/outcome=quarantine"
 
 
 def publication_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
-    base = scratch_path(spark, "publication-quarantine")
     _, quarantine = publication_quarantine_job(
-        _stored_publications(spark, root), f"{base}/clean", f"{base}/quarantine")
-    return spark.read.parquet(quarantine)
+        _stored_publications(spark, root), scratch_path(spark, "publication-quarantine"))
+    return spark.read.parquet(quarantine).select("kind", "id", "source_file", "reason")
 
 
 def publications_exact_dedup_report(spark: SparkSession, root: str) -> DataFrame:
