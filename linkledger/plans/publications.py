@@ -15,7 +15,7 @@ from linkledger.operators.publications import (
 from linkledger.plans.mentions import (
     SQL_PUBLICATIONS, sql_clean_journal, sql_pub_date, sql_pub_format,
 )
-from linkledger.sources.tables import read_table
+from linkledger.sources.tables import path_exists, read_table
 
 STORED = ("source_file",)
 
@@ -126,6 +126,9 @@ def publication_quarantine_job(pubs: DataFrame, output: str) -> tuple[str, str]:
 def publication_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     _, quarantine = publication_quarantine_job(
         _stored_publications(spark, root), scratch_path(spark, "publication-quarantine"))
+    if not path_exists(spark, quarantine):
+        return spark.createDataFrame(
+            [], "kind string, id string, source_file string, reason string")
     return spark.read.parquet(quarantine).select("kind", "id", "source_file", "reason")
 
 

@@ -122,3 +122,15 @@ def test_command_line_job_writes_both_outputs(spark, scratch_dir):
         ("ZORINE", "J2", "no", "yes", "2020-05-02"), ("Velmax", "J1", "no", "yes", "02/05/2020")])
     top = spark.read.json(f"{scratch_dir}/out/top_journals").collect()
     assert [(r["journal"], r["drugs_count"]) for r in top] == [("J1", 2)]
+
+
+def test_quarantine_with_no_rejects_is_empty(spark, scratch_dir):
+    from linkledger.operators.publications import publications as shape
+    from linkledger.plans import publications
+    from linkledger.schemas import ARTICLES, CLINICAL_TRIALS
+    pubs = shape(spark.createDataFrame([("t", "Zorine", "2020-01-02", "J")], CLINICAL_TRIALS),
+                 spark.createDataFrame([], ARTICLES), ("id",)).withColumnRenamed(
+        "id", "source_file").withColumn("id", F.lit("t"))
+    clean, quarantine = publications.publication_quarantine_job(pubs, f"{scratch_dir}/q")
+    assert spark.read.parquet(clean).count() == 1
+    assert not os.path.exists(quarantine)
