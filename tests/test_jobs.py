@@ -125,12 +125,11 @@ def test_command_line_job_writes_both_outputs(spark, scratch_dir):
 
 
 def test_quarantine_with_no_rejects_is_empty(spark, scratch_dir):
-    from linkledger.operators.publications import publications as shape
     from linkledger.plans import publications
-    from linkledger.schemas import ARTICLES, CLINICAL_TRIALS
-    pubs = shape(spark.createDataFrame([("t", "Zorine", "2020-01-02", "J")], CLINICAL_TRIALS),
-                 spark.createDataFrame([], ARTICLES), ("id",)).withColumnRenamed(
-        "id", "source_file").withColumn("id", F.lit("t"))
+    pubs = spark.createDataFrame(
+        [("trial", "t", "Zorine", "2020-01-02", "J", "f.csv")],
+        "kind string, id string, title string, date string, journal string, "
+        "source_file string")
     clean, quarantine = publications.publication_quarantine_job(pubs, f"{scratch_dir}/q")
     assert spark.read.parquet(clean).count() == 1
     assert not os.path.exists(quarantine)
