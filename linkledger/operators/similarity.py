@@ -20,6 +20,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkledger.config import ensure_checkpoint_dir
+
 
 def _overlaps(candidates: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataFrame:
     """Exact shared count and Jaccard for candidate pairs (a, b)."""
@@ -34,9 +36,18 @@ def _overlaps(candidates: DataFrame, sets: DataFrame, sizes: DataFrame) -> DataF
                                                      - F.col("shared"))))
 
 
+def materialise_sets(sets: DataFrame) -> DataFrame:
+    """The (group, item) relation is read by several branches of the plan;
+    it is written once to the checkpoint folder instead of being derived
+    again in each branch."""
+    ensure_checkpoint_dir(sets.sparkSession)
+    return sets.checkpoint()
+
+
 def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Unordered pairs (a < b) of groups with Jaccard >= ``threshold`` > 0:
     (a, b, shared, jaccard)."""
+    sets = materialise_sets(sets)
     sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     freq = sets.groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
     # One row per distinct item: the global order is a sort of the item
@@ -73,6 +84,7 @@ def approx_jaccard_pairs(sets: DataFrame, threshold: float, report: float | None
     Jaccard is at least ``report`` (default: ``threshold``)."""
     bands = bands or lsh_shape(threshold, rows=rows)
     report = threshold if report is None else report
+    sets = materialise_sets(sets)
     hashes = bands * rows
     sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     signed = (sets.select("group", F.explode(F.sequence(F.lit(0), F.lit(hashes - 1)))

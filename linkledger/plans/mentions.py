@@ -9,7 +9,7 @@ row) match, journal cleaned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.config import spread
@@ -146,15 +146,17 @@ def unmentioned_drugs_report(spark: SparkSession, root: str) -> DataFrame:
 def drug_cooccurrence_pairs(edges_with_row: DataFrame, row_col: str = "_pub") -> DataFrame:
     """Pairs of distinct drug spellings matched in the same publication row.
 
-    The self-join stays within one publication row, whose matches are bounded
-    by its title; pair counts are pre-aggregated before the final shuffle.
+    Each publication row's matched spellings are gathered (bounded by its
+    title) and sorted; pairs are generated from that list, so no self-join is
+    needed, and pair counts are pre-aggregated before the final shuffle.
     """
-    per_row = edges_with_row.select(row_col, "drug").distinct()
-    a = per_row.select(row_col, F.col("drug").alias("drug_a"))
-    b = per_row.select(row_col, F.col("drug").alias("drug_b"))
-    return (a.join(b, row_col).where(F.col("drug_a") < F.col("drug_b"))
-            .groupBy("drug_a", "drug_b")
-            .agg(F.count(F.lit(1)).alias("publications")))
+    per_row = (edges_with_row.groupBy(row_col)
+               .agg(F.array_sort(F.collect_set("drug")).alias("d"))
+               .where(F.size("d") >= 2))
+    firsts = per_row.select("d", F.posexplode("d").alias("i", "drug_a"))
+    pairs = firsts.select("drug_a", F.explode(
+        F.slice("d", F.col("i") + 2, F.size("d"))).alias("drug_b"))
+    return pairs.groupBy("drug_a", "drug_b").agg(F.count(F.lit(1)).alias("publications"))
 
 
 def drug_cooccurrence_pairs_report(spark: SparkSession, root: str) -> DataFrame:
@@ -202,15 +204,20 @@ def drug_mentions_monthly_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def journal_drug_timeline(edges: DataFrame) -> DataFrame:
-    """Per journal and year: distinct drugs, and drugs new to the journal."""
+    """Per journal and year: distinct drugs, and drugs new to the journal.
+
+    A drug's first year in a journal comes from a window over its own
+    (journal, drug) years, so the distinct triples are derived only once.
+    """
     jdy = (dated_edges(edges)
            .select("journal", "drug", F.year("day").alias("year")).distinct())
-    per_year = jdy.groupBy("journal", "year").agg(F.count(F.lit(1)).alias("drugs"))
-    new = (jdy.groupBy("journal", "drug").agg(F.min("year").alias("year"))
-           .groupBy("journal", "year").agg(F.count(F.lit(1)).alias("new_drugs")))
-    return (per_year.join(new, ["journal", "year"], "left")
+    first = F.min("year").over(Window.partitionBy("journal", "drug"))
+    return (jdy.withColumn("first_year", first)
+            .groupBy("journal", "year")
+            .agg(F.count(F.lit(1)).alias("drugs"),
+                 F.count(F.when(F.col("year") == F.col("first_year"), 1)).alias("new_drugs"))
             .select("journal", F.col("year").cast("int").alias("year"), "drugs",
-                    F.coalesce("new_drugs", F.lit(0)).cast("long").alias("new_drugs")))
+                    "new_drugs"))
 
 
 def journal_drug_timeline_report(spark: SparkSession, root: str) -> DataFrame:
