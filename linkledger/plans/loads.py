@@ -16,6 +16,7 @@ from linkledger.schemas import (
 )
 from linkledger.sources.tables import (
     append_rows, commit_version, ensure_table, last_commit, read_current, read_table,
+    read_version,
 )
 
 LOADED_TX = StructType([f for f in TRANSACTIONS.fields if f.name != "ingested_at"])
@@ -194,14 +195,16 @@ def transactions_upsert_job(spark: SparkSession, target: str,
     ``target``. Loads at or before the last committed load id are skipped, so
     a stopped run resumes where it left off and a repeated load changes
     nothing."""
+    marker = last_commit(spark, target)
     for load_id, rows in loads:
-        marker = last_commit(spark, target)
         if marker is not None and marker["load_id"] >= load_id:
             continue
-        current = read_current(spark, target)
         rows = rows.select(*TX_COLUMNS)
-        merged = latest_versions(rows if current is None else current.unionByName(rows))
-        commit_version(spark, target, merged, {"load_id": load_id})
+        if marker is not None:
+            rows = read_version(spark, target, marker["version"]).unionByName(rows)
+        version = commit_version(spark, target, latest_versions(rows),
+                                 {"load_id": load_id}, previous=marker)
+        marker = {"load_id": load_id, "version": version}
     return read_current(spark, target)
 
 

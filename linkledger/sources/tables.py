@@ -71,9 +71,12 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def commit_version(spark: SparkSession, root: str, df: DataFrame,
-                   marker: dict) -> int:
-    """Write ``df`` as the next version, then record it in the log."""
-    row = last_commit(spark, root)
+                   marker: dict, previous: dict | None = None) -> int:
+    """Write ``df`` as the next version, then record it in the log.
+
+    ``previous`` is the last commit when the caller has already read it.
+    """
+    row = previous if previous is not None else last_commit(spark, root)
     version = 1 if row is None else row["version"] + 1
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={version}")
     entry = spark.createDataFrame([(version, json.dumps(marker, default=str))],
