@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.config import scratch_path
+from linkledger.config import ensure_checkpoint_dir, scratch_path
 from linkledger.operators.publications import mention_edges, publications
 from linkledger.plans.mentions import publication_graph, top_journals
 from linkledger.schemas import (
@@ -121,8 +121,20 @@ def landing_csv_scan_report(spark: SparkSession, root: str) -> DataFrame:
     return landing.parse_csv_lines(read_table(spark, root, "landing_lines"))
 
 
+def landing_json_scan_job(spark: SparkSession, lines: DataFrame, invalid_output: str
+                          ) -> DataFrame:
+    """Records of the landed JSON files; the names of files that are not
+    valid JSON are written to ``invalid_output`` (replacing it) rather than
+    failing the job or yielding null rows."""
+    parsed = landing.parse_json_documents(landing.json_documents(lines)).checkpoint()
+    write_json_lines(landing.invalid_files(parsed), invalid_output, single_file=True)
+    return landing.json_records(parsed)
+
+
 def landing_json_scan_report(spark: SparkSession, root: str) -> DataFrame:
-    return landing.parse_json_files(read_table(spark, root, "landing_lines"))
+    ensure_checkpoint_dir(spark)
+    return landing_json_scan_job(spark, read_table(spark, root, "landing_lines"),
+                                 scratch_path(spark, "invalid-json-files"))
 
 
 def article_sources_union(lines: DataFrame) -> DataFrame:

@@ -93,3 +93,10 @@ def test_csv_lines_on_the_landing_table(spark):
     rows = [tuple(r) for r in df.collect()]
     got = Counter(tuple(r) for r in landing.parse_csv_lines(df).collect())
     assert got == brute_force_csv(rows)
+
+
+def test_json_scan_job_lists_invalid_files(spark, lines, scratch_dir):
+    records = jobs.landing_json_scan_job(spark, lines, f"{scratch_dir}/invalid")
+    assert records.count() == 2
+    names = [r["file_name"] for r in spark.read.json(f"{scratch_dir}/invalid").collect()]
+    assert names == ["in/pubmed_c.json"]
