@@ -133,3 +133,22 @@ def test_quarantine_with_no_rejects_is_empty(spark, scratch_dir):
     clean, quarantine = publications.publication_quarantine_job(pubs, f"{scratch_dir}/q")
     assert spark.read.parquet(clean).count() == 1
     assert not os.path.exists(quarantine)
+
+
+def test_command_line_job_with_empty_inputs(spark, scratch_dir):
+    # Header-only input files made up for the test.
+    os.makedirs(f"{scratch_dir}/in")
+    for name, header in [("drugs.csv", "atccode,drug"),
+                         ("trials.csv", "id,scientific_title,date,journal"),
+                         ("pubmed.csv", "id,title,date,journal")]:
+        with open(f"{scratch_dir}/in/{name}", "w") as f:
+            f.write(header + "\n")
+    with open(f"{scratch_dir}/in/pubmed.json", "w") as f:
+        f.write("[]\n")
+    from linkledger import cli
+    cli.main([f"{scratch_dir}/in/drugs.csv", f"{scratch_dir}/in/trials.csv",
+              f"{scratch_dir}/in/pubmed.csv", f"{scratch_dir}/in/pubmed.json",
+              f"{scratch_dir}/out"])
+    assert read_json_lines(spark, f"{scratch_dir}/out/publication", EDGES).count() == 0
+    from linkledger.schemas import TOP_JOURNALS
+    assert read_json_lines(spark, f"{scratch_dir}/out/top_journals", TOP_JOURNALS).count() == 0
