@@ -9,11 +9,15 @@ the term prefixes and the candidates are confirmed with ``contains``.
 
 * Grams are distinct per text and each term has a single anchor, so a pair is
   produced at most once; repeated rows on either side still repeat pairs.
-* ``q`` is at most the shortest term, so every term has an anchor; an empty
-  term anchors on the empty gram that every text carries.
-* The dictionary side is broadcast only after its size has been checked;
-  beyond the limit the join shuffles both sides on the gram and adaptive query
-  execution splits hot grams.
+* Terms of at least ``MIN_ANCHOR`` characters share one anchor length ``q``
+  (at most ``gram``, at most the shortest of them). Shorter terms get their
+  own pass per length, where the gram is the whole term, so one very short
+  term cannot shrink the anchors of all the others. An empty term matches
+  every text.
+* The dictionary side is broadcast only after its size has been checked.
+  Beyond the limit, grams are first filtered against the distinct anchors and
+  only candidates are shuffled to meet their terms; adaptive query execution
+  splits hot grams.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from linkledger.config import BROADCAST_MAX_ROWS
 from linkledger.functions.text import match_key
 
 DEFAULT_GRAM = 4
+# Terms shorter than this are matched by whole-term grams in their own pass.
+MIN_ANCHOR = 3
 # Bytes of term text we accept on the broadcast side.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
@@ -38,8 +44,9 @@ _GRAM = "_gram"
 @dataclass(frozen=True)
 class DictionaryProfile:
     rows: int
-    shortest: int | None  # shortest non-empty key, in characters
+    shortest: int | None  # shortest key of at least MIN_ANCHOR characters
     key_bytes: int
+    short_lengths: tuple[int, ...] = ()  # lengths below MIN_ANCHOR present
     has_empty: bool = False
 
     def fits_broadcast(self) -> bool:
@@ -48,29 +55,45 @@ class DictionaryProfile:
 
 
 def profile_terms(terms: DataFrame, term_col: str) -> DictionaryProfile:
-    """One small aggregate over the dictionary: row count, shortest key, size."""
+    """One small aggregate over the dictionary: row count, key lengths, size."""
     key = match_key(term_col)
     n = F.length(key)
     row = (terms.where(F.col(term_col).isNotNull())
            .agg(F.count(F.lit(1)).alias("rows"),
-                F.min(F.when(n > 0, n)).alias("shortest"),
+                F.min(F.when(n >= MIN_ANCHOR, n)).alias("shortest"),
                 F.sum(F.octet_length(key)).alias("key_bytes"),
-                F.count(F.when(n == 0, 1)).alias("empty"))
+                F.collect_set(F.when(n < MIN_ANCHOR, n)).alias("short"))
            .first())
+    short = sorted(int(x) for x in row["short"])
     return DictionaryProfile(int(row["rows"]),
                              None if row["shortest"] is None else int(row["shortest"]),
-                             int(row["key_bytes"] or 0), int(row["empty"]) > 0)
+                             int(row["key_bytes"] or 0),
+                             tuple(x for x in short if x > 0), 0 in short)
 
 
-def _distinct_grams(text_key: Column, q: int, with_empty: bool) -> Column:
+def _distinct_grams(text_key: Column, q: int) -> Column:
     """Distinct ``q``-character substrings of a text, in one linear regex
     pass: at every character a look-ahead captures the next ``q`` characters
     (whole code points, line breaks included) and one character is consumed."""
-    grams = F.array_distinct(
+    return F.array_distinct(
         F.regexp_extract_all(text_key, F.lit(f"(?s)(?=(.{{{q}}}))."), 1))
-    if with_empty:
-        grams = F.array_union(grams, F.array(F.lit("")))
-    return grams
+
+
+def _anchored_pass(texts: DataFrame, anchors: DataFrame, q: int,
+                   use_broadcast: bool) -> DataFrame:
+    """Candidates of one anchor length: texts exploded into distinct q-grams,
+    equi-joined to the terms whose anchor is their first q characters."""
+    grams = texts.withColumn(_GRAM, F.explode(_distinct_grams(F.col(_TEXT_KEY), q)))
+    anchors = anchors.withColumn(_GRAM, F.substring(F.col(_TERM_KEY), 1, q))
+    if use_broadcast:
+        return grams.join(F.broadcast(anchors), on=_GRAM, how="inner")
+    # Too many terms to broadcast: first drop grams that start no term, using
+    # the distinct anchors (far fewer than terms, and checked), so only
+    # candidate grams are shuffled to meet their terms.
+    keys = anchors.select(_GRAM).distinct()
+    if keys.count() <= BROADCAST_MAX_ROWS:
+        grams = grams.join(F.broadcast(keys), on=_GRAM, how="left_semi")
+    return grams.join(anchors, on=_GRAM, how="inner")
 
 
 def match_terms(corpus: DataFrame, terms: DataFrame, text_col: str,
@@ -85,31 +108,31 @@ def match_terms(corpus: DataFrame, terms: DataFrame, text_col: str,
     dictionary's checked size.
     """
     profile = profile or profile_terms(terms, term_col)
-    q = max(1, min(gram, profile.shortest or gram))
-    with_empty = profile.has_empty
     use_broadcast = profile.fits_broadcast() if broadcast is None else broadcast
-
-    term_key = match_key(term_col)
     anchors = (terms.where(F.col(term_col).isNotNull())
-               .withColumn(_TERM_KEY, term_key)
-               .withColumn(_GRAM, F.substring(F.col(_TERM_KEY), 1, q)))
-
+               .withColumn(_TERM_KEY, match_key(term_col)))
+    key_len = F.length(F.col(_TERM_KEY))
     texts = (corpus.where(F.col(text_col).isNotNull())
-             .withColumn(_TEXT_KEY, match_key(text_col))
-             .withColumn(_GRAM, F.explode(
-                 _distinct_grams(F.col(_TEXT_KEY), q, with_empty))))
-
-    if use_broadcast:
-        candidates = texts.join(F.broadcast(anchors), on=_GRAM, how="inner")
-    else:
-        # Too many terms to broadcast: first drop grams that start no term,
-        # using the distinct anchors (far fewer than terms, and checked), so
-        # only candidate grams are shuffled to meet their terms.
-        keys = anchors.select(_GRAM).distinct()
-        if keys.count() <= BROADCAST_MAX_ROWS:
-            texts = texts.join(F.broadcast(keys), on=_GRAM, how="left_semi")
-        candidates = texts.join(anchors, on=_GRAM, how="inner")
+             .withColumn(_TEXT_KEY, match_key(text_col)))
 
+    passes = []
+    if profile.shortest is not None:
+        q = max(1, min(gram, profile.shortest))
+        passes.append(_anchored_pass(texts, anchors.where(key_len >= MIN_ANCHOR), q,
+                                     use_broadcast))
+    for n in profile.short_lengths:
+        passes.append(_anchored_pass(texts, anchors.where(key_len == n), n,
+                                     use_broadcast))
+    if profile.has_empty:
+        empty = anchors.where(key_len == 0).withColumn(_GRAM, F.lit(""))
+        passes.append(texts.withColumn(_GRAM, F.lit("")).join(
+            F.broadcast(empty) if use_broadcast else empty, on=_GRAM, how="inner"))
+    if not passes:
+        passes.append(_anchored_pass(texts, anchors, gram, use_broadcast))
+
+    candidates = passes[0]
+    for more in passes[1:]:
+        candidates = candidates.unionByName(more)
     return (candidates.where(F.col(_TEXT_KEY).contains(F.col(_TERM_KEY)))
             .drop(_GRAM, _TEXT_KEY, _TERM_KEY))
 

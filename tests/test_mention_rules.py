@@ -158,3 +158,13 @@ def test_cooccurrence_counts_repeated_rows(spark):
         "_pub", F.monotonically_increasing_id())
     got = rows(mentions.drug_cooccurrence_pairs(mention_edges(drugs, pubs, keep=("_pub",))))
     assert got == Counter([("AX", "BY", 2)])
+
+
+def test_short_terms_get_their_own_passes(spark):
+    terms = spark.createDataFrame(TERMS, "term string")
+    profile = profile_terms(terms, "term")
+    assert profile.short_lengths == (1, 2) and profile.shortest == 3
+    corpus = spark.createDataFrame(CORPUS, "cid string, text string")
+    plan = match_terms(corpus, terms, "text", "term")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("regexp_extract_all") == 3
