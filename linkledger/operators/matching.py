@@ -142,8 +142,12 @@ def match_terms_nested(corpus: DataFrame, terms: DataFrame, text_col: str,
     """Same result as :func:`match_terms` by a broadcast nested-loop join.
 
     Compares every pair, so it is only for small dictionaries and for checking
-    the anchored plan; the dictionary is always the broadcast side.
+    the anchored plan; the dictionary is the broadcast side, after the same
+    size check as the anchored join.
     """
+    if not profile_terms(terms, term_col).fits_broadcast():
+        raise ValueError("dictionary too large for a nested-loop match; "
+                         "use match_terms")
     anchors = F.broadcast(terms.where(F.col(term_col).isNotNull())
                           .withColumn(_TERM_KEY, match_key(term_col)))
     texts = (corpus.where(F.col(text_col).isNotNull())

@@ -14,43 +14,52 @@ from linkledger.functions.money import revenue
 from linkledger.sources.tables import read_table
 
 
-def category_key() -> F.Column:
-    """Product type compared loosely: outer spaces and case ignored."""
-    return F.upper(F.trim(F.col("product_type")))
+# Product categories used as segment features; any other type counts as OTHER.
+SEGMENT_CATEGORIES = ("MEUBLE", "DECO", "JARDIN", "LUMINAIRE", "LINGE", "CUISINE")
+OTHER = "OTHER"
 
 
-def client_category_spend(tx: DataFrame, products: DataFrame) -> DataFrame:
+def category_key(categories: tuple[str, ...] = SEGMENT_CATEGORIES) -> F.Column:
+    """Product type compared loosely (outer spaces and case ignored), with
+    types outside ``categories`` folded into one bucket."""
+    key = F.upper(F.trim(F.col("product_type")))
+    return F.when(key.isin(list(categories)), key).otherwise(F.lit(OTHER))
+
+
+def client_category_spend(tx: DataFrame, products: DataFrame,
+                          categories: tuple[str, ...] = SEGMENT_CATEGORIES) -> DataFrame:
     """Long-format spend per (client, category), pre-aggregated per
     (client, product) before the catalogue join."""
     per_product = (tx.where(F.col("client_id").isNotNull())
                    .groupBy("client_id", "prod_id")
                    .agg(F.coalesce(revenue(), F.lit(0.0)).alias("amount")))
     cat = products.select(F.col("product_id").alias("prod_id"),
-                          category_key().alias("category"))
+                          category_key(categories).alias("category"))
     return (per_product.join(cat, "prod_id").groupBy("client_id", "category")
             .agg(F.sum("amount").alias("amount")))
 
 
 def client_spend_segments(tx: DataFrame, products: DataFrame, k: int = 5,
-                          seed: int = 11) -> DataFrame:
+                          seed: int = 11,
+                          categories: tuple[str, ...] = SEGMENT_CATEGORIES) -> DataFrame:
     """K-means segments of clients over their log-scaled spend per category.
 
     Output: client_id, segment, ventes (total spend) and main_category (the
     category holding most of the client's spend).
     """
-    long = client_category_spend(tx, products)
-    categories = sorted(r[0] for r in long.select("category").distinct().collect())
-    wide = (long.groupBy("client_id").pivot("category", categories)
-            .agg(F.sum("amount")).na.fill(0.0))
-    logged = wide.select("client_id", *[F.log1p(F.greatest(F.col(f"`{c}`"), F.lit(0.0)))
-                                        .alias(f"f{i}") for i, c in enumerate(categories)])
-    features = [f"f{i}" for i in range(len(categories))]
+    long = client_category_spend(tx, products, categories)
+    buckets = [*categories, OTHER]
+    features = [f"f{i}" for i in range(len(buckets))]
+    wide = long.groupBy("client_id").agg(*[
+        F.log1p(F.greatest(F.coalesce(F.sum(F.when(F.col("category") == c, F.col("amount"))),
+                                      F.lit(0.0)), F.lit(0.0))).alias(f)
+        for c, f in zip(buckets, features)])
     model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
-    ]).fit(logged)
-    segments = model.transform(logged).select("client_id", "segment")
+    ]).fit(wide)
+    segments = model.transform(wide).select("client_id", "segment")
     main = (long.groupBy("client_id")
             .agg(F.sum("amount").alias("ventes"),
                  F.max(F.struct("amount", "category")).alias("top")))
