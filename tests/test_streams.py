@@ -65,3 +65,25 @@ def test_publication_stream_yields_each_edge_once(spark, scratch_dir):
     mention_streams.run_publication_stream(spark, drugs, *args).awaitTermination()
     want = mentions.publication_graph(mention_edges(drugs, publications(trials, articles)))
     assert rows(spark.read.parquet(args[2])) == rows(want)
+
+
+def test_watermarked_daily_revenue_drops_rows_past_the_allowance(spark, scratch_dir):
+    import datetime as dt
+    d, ts = dt.date, dt.datetime
+    # Transaction rows made up for the test, landed in three files.
+    landings = [
+        [(d(2020, 1, 1), 1, 1, 1, 10.0, 1, ts(2020, 1, 1, 9)),
+         (d(2020, 1, 2), 2, 1, 1, 20.0, 1, ts(2020, 1, 2, 9))],
+        [(d(2020, 1, 10), 3, 1, 1, 30.0, 1, ts(2020, 1, 10, 9)),
+         (d(2020, 1, 5), 4, 1, 1, 5.0, 1, ts(2020, 1, 10, 9))],
+        [(d(2020, 1, 2), 5, 1, 1, 99.0, 1, ts(2020, 1, 11, 9))],
+    ]
+    src, out, ck = (f"{scratch_dir}/{p}" for p in ("src", "out", "ck"))
+    for rows in landings:
+        spark.createDataFrame(rows, TRANSACTIONS).coalesce(1).write.mode("append").parquet(src)
+        result = revenue.run_finalised_daily_revenue(spark, src, out, ck, "3 days")
+    got = {r["date"]: (r["ventes"], r["rows"]) for r in result.collect()}
+    # 2020-01-10 is still open; the second 2020-01-02 row arrived after the
+    # day was final and is dropped.
+    assert got == {d(2020, 1, 1): (10.0, 1), d(2020, 1, 2): (20.0, 1),
+                   d(2020, 1, 5): (5.0, 1)}
