@@ -40,8 +40,9 @@ def product_load_job(spark: SparkSession, products: DataFrame, table: str,
     """Load valid catalogue rows into the typed table at ``table``.
 
     Rows breaking NOT NULL or a width go to ``quarantine`` with the reason;
-    rows whose key is already in the table are skipped (a rerun adds nothing)
-    and quarantined as ``duplicate_key`` when their values differ.
+    rows whose key is already in the table are skipped (a rerun adds nothing
+    to either table) and quarantined as ``duplicate_key`` when their values
+    differ.
     """
     ensure_checkpoint_dir(spark)
     current = ensure_table(spark, table, PRODUCTS)
@@ -54,8 +55,10 @@ def product_load_job(spark: SparkSession, products: DataFrame, table: str,
                            "left_anti")
                 .join(current.select("product_id"), "product_id", "left_semi")
                 .withColumn("reason", F.lit("duplicate_key")))
-    rejected = checked.where(F.col("reason").isNotNull()).unionByName(clashing)
-    # Decide both sets before writing, so the append cannot change them.
+    known = spark.read.schema(PRODUCT_QUARANTINE).parquet(quarantine)
+    rejected = (checked.where(F.col("reason").isNotNull()).unionByName(clashing)
+                .exceptAll(known))
+    # Decide both sets before writing, so the appends cannot change them.
     fresh = fresh.checkpoint()
     rejected = rejected.checkpoint()
     append_rows(fresh, table, PRODUCTS)
@@ -90,33 +93,44 @@ def earliest_unique_versions(tx: DataFrame) -> DataFrame:
 def transaction_load_job(spark: SparkSession, tx: DataFrame, products_table: str,
                          table: str, quarantine: str) -> DataFrame:
     """Load transactions enforcing NOT NULL, the (order_id, prod_id) key and
-    the product foreign key (against the loaded product table)."""
+    the product foreign key (against the loaded product table).
+
+    Every input row is tagged once (loaded, or rejected as ``null``,
+    ``orphan`` or ``duplicate_key``) and the tagged rows are checkpointed, so
+    the input is read and decided in a single pass; both writes then come
+    from the checkpoint. Keys already in the table are skipped, so a rerun
+    adds nothing.
+    """
     ensure_checkpoint_dir(spark)
     current = ensure_table(spark, table, LOADED_TX)
     ensure_table(spark, quarantine, TX_QUARANTINE)
-    products = spark.read.schema(PRODUCTS).parquet(products_table).select(
-        F.col("product_id").alias("prod_id"))
-    tx = tx.select(*TX_COLUMNS)
+    products = (spark.read.schema(PRODUCTS).parquet(products_table)
+                .select(F.col("product_id").alias("prod_id"),
+                        F.lit(True).alias("_known")))
     non_null = F.lit(True)
     for c in TX_REQUIRED:
         non_null = non_null & F.col(c).isNotNull()
-    complete = tx.where(non_null)
-    eligible = complete.join(products, "prod_id", "left_semi").select(*TX_COLUMNS)
-    winners = earliest_unique_versions(eligible)
-    fresh = winners.join(current.select("order_id", "prod_id"),
-                         ["order_id", "prod_id"], "left_anti")
-    nulls = tx.where(~non_null).withColumn("reason", F.lit("null"))
-    orphan = (complete.join(products, "prod_id", "left_anti").select(*TX_COLUMNS)
-              .withColumn("reason", F.lit("orphan")))
-    losers = (eligible.join(winners.select("order_id", "prod_id", "ingested_at",
-                                           F.lit(True).alias("_won")),
-                            ["order_id", "prod_id", "ingested_at"], "left")
-              .where(F.col("_won").isNull()).select(*TX_COLUMNS)
-              .withColumn("reason", F.lit("duplicate_key")))
-    fresh = fresh.checkpoint()
-    rejected = nulls.unionByName(orphan).unionByName(losers).checkpoint()
+    tagged = (tx.select(*TX_COLUMNS).join(products, "prod_id", "left")
+              .withColumn("reason", F.when(~non_null, "null")
+                          .when(F.col("_known").isNull(), "orphan"))
+              .drop("_known"))
+    winners = earliest_unique_versions(tagged.where(F.col("reason").isNull())
+                                       .select(*TX_COLUMNS))
+    won = winners.select("order_id", "prod_id", "ingested_at", F.lit(True).alias("_won"))
+    decided = (tagged.join(won, ["order_id", "prod_id", "ingested_at"], "left")
+               .withColumn("reason", F.when(F.col("reason").isNotNull(), F.col("reason"))
+                           .when(F.col("_won").isNull(), "duplicate_key"))
+               .select(*TX_COLUMNS, "reason")
+               .checkpoint())
+    fresh = (decided.where(F.col("reason").isNull()).select(*TX_COLUMNS).distinct()
+             .join(current.select("order_id", "prod_id"), ["order_id", "prod_id"],
+                   "left_anti"))
+    rejected = decided.where(F.col("reason").isNotNull())
+    known = spark.read.schema(TX_QUARANTINE).parquet(quarantine)
     append_rows(fresh, table, LOADED_TX)
-    append_rows(rejected, quarantine, TX_QUARANTINE)
+    # Multiset difference: rows quarantined by an earlier run are not added
+    # again, while repeated rows of this input are all kept the first time.
+    append_rows(rejected.exceptAll(known), quarantine, TX_QUARANTINE)
     return spark.read.schema(LOADED_TX).parquet(table)
 
 

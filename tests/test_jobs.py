@@ -52,16 +52,30 @@ def test_product_load_rerun_adds_nothing(spark, scratch_dir):
     products = read_table(spark, os.path.join(data_root(), "odd"), "product_nomenclature")
     args = (f"{scratch_dir}/products", f"{scratch_dir}/quarantine")
     first = rows(loads.product_load_job(spark, products, *args))
+    quarantined = spark.read.parquet(args[1]).count()
     second = rows(loads.product_load_job(spark, products, *args))
     assert first == second
     reasons = Counter(r["reason"] for r in spark.read.parquet(args[1]).collect())
     assert reasons and "duplicate_key" not in reasons
+    assert sum(reasons.values()) == quarantined
 
 
-def test_transaction_load_quarantines_with_reasons(spark):
-    root = os.path.join(data_root(), "sf0.01")
-    loaded = loads.transaction_load_report(spark, root)
-    assert loaded.count() == loaded.select("order_id", "prod_id").distinct().count()
+def test_transaction_load_quarantines_with_reasons_and_reruns_add_nothing(
+        spark, scratch_dir):
+    root = os.path.join(data_root(), "odd")
+    products = read_table(spark, root, "product_nomenclature")
+    tx = read_table(spark, root, "transactions")
+    p = f"{scratch_dir}/products"
+    loads.product_load_job(spark, products, p, f"{scratch_dir}/pq")
+    args = (p, f"{scratch_dir}/tx", f"{scratch_dir}/tq")
+    first = rows(loads.transaction_load_job(spark, tx, *args))
+    quarantined = spark.read.parquet(args[2]).count()
+    second = rows(loads.transaction_load_job(spark, tx, *args))
+    assert first == second
+    assert sum(first.values()) == len({(r[1], r[3]) for r in first})
+    reasons = Counter(r["reason"] for r in spark.read.parquet(args[2]).collect())
+    assert set(reasons) == {"null", "orphan", "duplicate_key"}
+    assert sum(reasons.values()) == quarantined
 
 
 def test_upsert_resumes_and_ignores_repeated_loads(spark, scratch_dir):
