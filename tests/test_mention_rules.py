@@ -168,3 +168,22 @@ def test_short_terms_get_their_own_passes(spark):
     plan = match_terms(corpus, terms, "text", "term")._jdf.queryExecution() \
         .executedPlan().toString()
     assert plan.count("regexp_extract_all") == 3
+
+
+def test_random_texts_and_terms_match_brute_force(spark):
+    import random
+    rng = random.Random(20240601)
+    alphabet = ["a", "b", "s", "S", "f", "I", "ß", "ﬁ", "é", "É", " ", "%", "_", ".",
+                "\n", "🙂"]
+    texts = [(f"x{i}", "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))))
+             for i in range(300)]
+    terms = [("".join(rng.choice(alphabet) for _ in range(rng.randint(0, 5))),)
+             for _ in range(60)]
+    corpus = spark.createDataFrame(texts, "cid string, text string")
+    dictionary = spark.createDataFrame(terms, "term string")
+    want = brute_force(texts, terms)
+    for broadcast in (None, False):
+        got = match_terms(corpus, dictionary, "text", "term", broadcast=broadcast)
+        assert rows(got.select("cid", "text", "term")) == want
+    assert rows(match_terms_nested(corpus, dictionary, "text", "term")
+                .select("cid", "text", "term")) == want
