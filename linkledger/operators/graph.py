@@ -52,7 +52,8 @@ def propagate_min_label(edges: DataFrame, labels: DataFrame,
         current = nxt.drop("changed")
         if changed == 0:
             break
-    return current
+    # Hand back a checkpointed result, not the chain of rounds behind it.
+    return current.checkpoint()
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.money import line_amount, revenue
 from linkledger.functions.sketches import approx_distinct
-from linkledger.operators.merging import merge_totals
 from linkledger.operators.ranking import rank_top_k
 from linkledger.sources.tables import read_table
 
@@ -162,18 +161,21 @@ def basket_product_pairs(tx: DataFrame, min_orders: int = 10) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders.
 
     A-priori pruning: a pair can only be frequent when both products are, so
-    baskets are first reduced to frequent products; pairs are then formed
-    within an order (baskets are bounded by the order size) and counted with
-    map-side partial aggregation.
+    each product's order count is taken first (a two-level aggregate) and
+    baskets keep only frequent products. Each basket is then gathered as a
+    sorted list and its pairs generated from the list (no self-join); pair
+    counts are combined map-side before the final shuffle.
     """
-    baskets = tx.select("order_id", "prod_id").distinct()
-    frequent = (baskets.groupBy("prod_id").agg(F.count(F.lit(1)).alias("n"))
+    lines = tx.select("order_id", "prod_id")
+    frequent = (lines.groupBy("prod_id").agg(F.count_distinct("order_id").alias("n"))
                 .where(F.col("n") >= min_orders).select("prod_id"))
-    kept = baskets.join(frequent, "prod_id", "left_semi")
-    a = kept.select("order_id", F.col("prod_id").alias("prod_a"))
-    b = kept.select("order_id", F.col("prod_id").alias("prod_b"))
-    return (a.join(b, "order_id").where(F.col("prod_a") < F.col("prod_b"))
-            .groupBy("prod_a", "prod_b").agg(F.count(F.lit(1)).alias("orders"))
+    baskets = (lines.join(frequent, "prod_id", "left_semi")
+               .groupBy("order_id").agg(F.array_sort(F.collect_set("prod_id")).alias("b"))
+               .where(F.size("b") >= 2))
+    firsts = baskets.select("b", F.posexplode("b").alias("i", "prod_a"))
+    pairs = firsts.select("prod_a", F.explode(
+        F.slice("b", F.col("i") + 2, F.size("b"))).alias("prod_b"))
+    return (pairs.groupBy("prod_a", "prod_b").agg(F.count(F.lit(1)).alias("orders"))
             .where(F.col("orders") >= min_orders))
 
 
@@ -186,11 +188,12 @@ def basket_product_pairs_report(spark: SparkSession, root: str,
 
 def client_product_amounts(tx: DataFrame, products: DataFrame, start=PERIOD_START,
                            end=PERIOD_END, categories: list[str] | None = None) -> DataFrame:
-    """(client_id, product_type, amount) for the period, pre-aggregated per
-    (client, product) before the catalogue join; rows without a product or a
-    client are dropped, categories compare exactly."""
+    """(client_id, product_type, amount, lines) for the period, pre-aggregated
+    per (client, product) before the catalogue join; rows without a product
+    or a client are dropped, categories compare exactly."""
     lines = (in_period(tx, start, end).where(F.col("client_id").isNotNull())
-             .groupBy("client_id", "prod_id").agg(revenue().alias("amount")))
+             .groupBy("client_id", "prod_id")
+             .agg(revenue().alias("amount"), F.count(F.lit(1)).alias("lines")))
     cat = products.select(F.col("product_id").alias("prod_id"), "product_type")
     if categories is not None:
         cat = cat.where(F.col("product_type").isin(categories))
@@ -238,25 +241,38 @@ def client_category_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     return client_category_revenue(*_tables(spark, root))
 
 
-def _category_totals(spark: SparkSession, root: str):
-    tx, products = _tables(spark, root)
-    furniture = category_client_revenue(tx, products, FURNITURE).withColumnRenamed(
-        "ventes", "ventes_meuble")
-    decoration = category_client_revenue(tx, products, DECORATION).withColumnRenamed(
-        "ventes", "ventes_deco")
-    return furniture, decoration
+def furniture_decor_totals(tx: DataFrame, products: DataFrame, start=PERIOD_START,
+                           end=PERIOD_END) -> DataFrame:
+    """Per client: furniture and decoration sums and line counts, in one pass.
+
+    The counts tell a client without rows in a category (null sum, 0 lines)
+    from one whose rows are all unpriced (null sum, some lines).
+    """
+    amounts = client_product_amounts(tx, products, start, end, [FURNITURE, DECORATION])
+
+    def part(category: str, col: str) -> F.Column:
+        return F.sum(F.when(F.col("product_type") == category, F.col(col)))
+
+    return amounts.groupBy("client_id").agg(
+        part(FURNITURE, "amount").alias("ventes_meuble"),
+        part(DECORATION, "amount").alias("ventes_deco"),
+        F.coalesce(part(FURNITURE, "lines"), F.lit(0)).alias("meuble_lines"),
+        F.coalesce(part(DECORATION, "lines"), F.lit(0)).alias("deco_lines"))
+
+
+def furniture_decor_merge(totals: DataFrame, keep: str) -> DataFrame:
+    """The left merge (``keep="meuble"``: furniture buyers with their
+    decoration total, if any) or the right merge (``keep="deco"``)."""
+    side = "meuble_lines" if keep == "meuble" else "deco_lines"
+    return totals.where(F.col(side) > 0).select("client_id", "ventes_meuble", "ventes_deco")
 
 
 def furniture_decor_left_merge_report(spark: SparkSession, root: str) -> DataFrame:
-    furniture, decoration = _category_totals(spark, root)
-    return merge_totals(furniture, decoration, "left").select(
-        "client_id", "ventes_meuble", "ventes_deco")
+    return furniture_decor_merge(furniture_decor_totals(*_tables(spark, root)), "meuble")
 
 
 def furniture_decor_right_merge_report(spark: SparkSession, root: str) -> DataFrame:
-    furniture, decoration = _category_totals(spark, root)
-    return merge_totals(furniture, decoration, "right").select(
-        "client_id", "ventes_meuble", "ventes_deco")
+    return furniture_decor_merge(furniture_decor_totals(*_tables(spark, root)), "deco")
 
 
 def client_category_share(tx: DataFrame, products: DataFrame, start=PERIOD_START,

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from linkledger.operators.merging import merge_totals
 from linkledger.plans import sales
 from linkledger.schemas import PRODUCTS, TRANSACTIONS
 
@@ -48,10 +49,15 @@ def test_merges_keep_their_side(tables, spark):
     tx, products = tables
     m = sales.category_client_revenue(tx, products, "MEUBLE")
     d = sales.category_client_revenue(tx, products, "DECO")
-    left = Counter(tuple(r) for r in sales.merge_totals(m, d, "left").collect())
-    right = Counter(tuple(r) for r in sales.merge_totals(m, d, "right").collect())
+    left = Counter(tuple(r) for r in merge_totals(m, d, "left").collect())
+    right = Counter(tuple(r) for r in merge_totals(m, d, "right").collect())
     assert left == Counter([(10, 200.0, 7.5), (40, 0.0, None)])
     assert right == Counter([(10, 200.0, 7.5), (20, None, 0.0), (50, None, None)])
+    totals = sales.furniture_decor_totals(tx, products)
+    assert Counter(tuple(r) for r in sales.furniture_decor_merge(totals, "meuble")
+                   .collect()) == left
+    assert Counter(tuple(r) for r in sales.furniture_decor_merge(totals, "deco")
+                   .collect()) == right
 
 
 def test_share_is_null_without_spend(tables):
@@ -86,7 +92,7 @@ def test_basket_pairs_respect_support(spark):
 
 
 def test_pivot_equals_full_merge_equals_union_of_outer_merges(tables):
-    from linkledger.operators.merging import full_merge_as_union, merge_totals
+    from linkledger.operators.merging import full_merge_as_union
     tx, products = tables
     m = sales.category_client_revenue(tx, products, "MEUBLE").withColumnRenamed(
         "ventes", "ventes_meuble")
