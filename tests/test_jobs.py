@@ -166,3 +166,33 @@ def test_command_line_job_with_empty_inputs(spark, scratch_dir):
     assert read_json_lines(spark, f"{scratch_dir}/out/publication", EDGES).count() == 0
     from linkledger.schemas import TOP_JOURNALS
     assert read_json_lines(spark, f"{scratch_dir}/out/top_journals", TOP_JOURNALS).count() == 0
+
+
+def test_change_log_edge_cases(spark):
+    import datetime as dt
+
+    from linkledger.schemas import NOMENCLATURE_CHANGES, PRODUCTS
+    t = [dt.datetime(2020, 1, d) for d in range(1, 8)]
+    # Catalogue rows and changes made up for the test.
+    products = [(1, "DECO", "Vase"), (2, "MEUBLE", "Desk"), (3, "LINGE", "Towel")]
+    changes = [
+        (10, t[0], "update", 1, 1, None, None),       # nothing new: no version
+        (11, t[1], "UPDATE", 1, 4, None, "Big vase"),  # renumber 1 -> 4
+        (12, t[2], "UPDATE", 4, 5, "DECO", None),      # chain 4 -> 5
+        (13, t[3], "INSERT", 2, 2, "MEUBLE", "Desk"),  # insert over id 2
+        (14, t[4], "DELETE", 3, None, None, None),
+        (15, t[5], "UPDATE", 3, 3, "X", None),         # absent: ignored
+        (16, t[6], "UPDATE", 5, 5, None, "A"),         # two changes at
+        (17, t[6], "UPDATE", 5, 5, None, "B"),         # the same instant
+    ]
+    cols = [f.name for f in NOMENCLATURE_CHANGES.fields]
+    change_rows = [dict(zip(cols, c)) for c in changes]
+    change_df = spark.createDataFrame(changes, NOMENCLATURE_CHANGES)
+    product_df = spark.createDataFrame(products, PRODUCTS)
+    final, history = replay(products, change_rows)
+    got = rows(changelog.product_history(product_df, change_df))
+    assert got == Counter(history)
+    assert rows(changelog.apply_changes(product_df, change_df)) == Counter(final)
+    assert Counter((p, n) for p, _, n in final) == Counter([(2, "Desk"), (5, "B")])
+    # The version opened and closed at the same instant is not listed.
+    assert not any(h[2] == "A" for h in history)
