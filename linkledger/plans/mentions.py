@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from linkledger.config import spread
 from linkledger.functions.dates import parse_pub_date
 from linkledger.functions.sketches import approx_distinct
-from linkledger.functions.text import match_key
 from linkledger.operators.matching import match_terms
 from linkledger.operators.publications import (
     ARTICLE, TRIAL, mention_edges, publications, source_flags,
