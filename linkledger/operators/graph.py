@@ -94,3 +94,50 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         if moved is not None and moved <= tol:
             break
     return ranks
+
+
+def pagerank_bipartite(links: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+                       max_sweeps: int = 300, sweeps_per_job: int = 5) -> DataFrame:
+    """PageRank of an undirected bipartite graph given as distinct (left,
+    right) links; returns (side, node, rank) with side 'left' or 'right'.
+
+    Same fixed point as :func:`pagerank`, reached by block Gauss-Seidel:
+    each sweep updates the right side from the left ranks, then the left
+    side from the fresh right ranks. A sweep reads every link once, like one
+    power-iteration round, but shrinks the error by ``damping`` squared.
+    """
+    spark = links.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = spark.sparkContext.defaultParallelism
+    links = links.select("left", "right").repartition(parts, "left").checkpoint()
+    left_deg = links.groupBy("left").agg(F.count(F.lit(1)).cast("double").alias("ld"))
+    right_deg = links.groupBy("right").agg(F.count(F.lit(1)).cast("double").alias("rd"))
+    weighted = (links.join(left_deg, "left").join(right_deg, "right")
+                .repartition(parts, "left").checkpoint())
+    n = left_deg.count() + right_deg.count()
+    teleport = (1.0 - damping) / n
+    left = left_deg.select("left", F.lit(1.0 / n).alias("rank")).checkpoint()
+    right = right_deg.select("right", F.lit(1.0 / n).alias("rank")).checkpoint()
+    done = 0
+    while done < max_sweeps:
+        new_left = left
+        for _ in range(sweeps_per_job):
+            new_right = (weighted.join(new_left, "left")
+                         .groupBy("right").agg(F.sum(F.col("rank") / F.col("ld")).alias("s"))
+                         .select("right", (F.lit(teleport) + damping * F.col("s")).alias("rank")))
+            new_left = (weighted.join(new_right, "right")
+                        .groupBy("left").agg(F.sum(F.col("rank") / F.col("rd")).alias("s"))
+                        .select("left", (F.lit(teleport) + damping * F.col("s")).alias("rank")))
+        new_left = new_left.checkpoint()
+        done += sweeps_per_job
+        moved = (new_left.join(left.withColumnRenamed("rank", "old"), "left")
+                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
+        left = new_left
+        if moved is not None and moved <= tol:
+            break
+    right = (weighted.join(left, "left").groupBy("right")
+             .agg(F.sum(F.col("rank") / F.col("ld")).alias("s"))
+             .select("right", (F.lit(teleport) + damping * F.col("s")).alias("rank")))
+    return (left.select(F.lit("left").alias("side"), F.col("left").alias("node"), "rank")
+            .unionByName(right.select(F.lit("right").alias("side"),
+                                      F.col("right").alias("node"), "rank")))

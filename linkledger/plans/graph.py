@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.operators.graph import pagerank, propagate_min_label, undirected
+from linkledger.operators.graph import pagerank_bipartite, propagate_min_label, undirected
 from linkledger.operators.similarity import approx_jaccard_pairs, jaccard_pairs
 from linkledger.plans.mentions import SQL_EDGES, edges_from_tables
 
@@ -49,8 +49,14 @@ def drug_journal_components_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drug_journal_pagerank(edges: DataFrame) -> DataFrame:
-    ranks = pagerank(adjacency(edges))
-    return ranks.select(*_split_vertex(), F.col("rank").alias("pagerank"))
+    """PageRank of every drug and journal; the graph is bipartite, so the
+    block Gauss-Seidel form converges in about half the passes."""
+    links = edges.select(F.col("drug").alias("left"),
+                         F.col("journal").alias("right")).distinct()
+    ranks = pagerank_bipartite(links)
+    kind = F.when(F.col("side") == "left", "drug").otherwise("journal")
+    return ranks.select(kind.alias("type"), F.col("node").alias("name"),
+                        F.col("rank").alias("pagerank"))
 
 
 def drug_journal_pagerank_report(spark: SparkSession, root: str) -> DataFrame:

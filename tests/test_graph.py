@@ -65,3 +65,17 @@ def test_lsh_similarity_within_bounds(spark):
            for r in graph.approx_journal_similarity_report(spark, root).collect()}
     assert all(k in got for k, v in exact.items() if v >= 0.6)
     assert all(exact.get(k, 0.0) >= 0.4 and abs(exact[k] - v) <= 0.1 for k, v in got.items())
+
+
+def test_generic_and_bipartite_pagerank_agree(spark, small_graph):
+    from linkledger.operators.graph import pagerank
+    root, _, _ = small_graph
+    edges = mentions.edges_from_tables(spark, root)
+    generic = {tuple(r[:2]): r[2] for r in graph.drug_journal_pagerank(edges).collect()}
+    undirected_ranks = pagerank(graph.adjacency(edges)).collect()
+    other = {}
+    for r in undirected_ranks:
+        kind, name = r["node"].split("\u0000", 1)
+        other[(kind, name)] = r["rank"]
+    assert generic.keys() == other.keys()
+    assert max(abs(generic[k] - other[k]) / other[k] for k in generic) < 1e-8
