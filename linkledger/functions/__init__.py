@@ -6,3 +6,6 @@ from linkledger.functions.text import (
 from linkledger.functions.dates import parse_pub_date
 from linkledger.functions.money import line_amount
 from linkledger.functions.sketches import approx_distinct
+
+__all__ = ["approx_distinct", "canonical_spelling", "clean_journal", "is_blank",
+           "line_amount", "match_key", "parse_pub_date"]
