@@ -100,3 +100,39 @@ def test_json_scan_job_lists_invalid_files(spark, lines, scratch_dir):
     assert records.count() == 2
     names = [r["file_name"] for r in spark.read.json(f"{scratch_dir}/invalid").collect()]
     assert names == ["in/pubmed_c.json"]
+
+
+def brute_force_json(rows):
+    import json
+    files = {}
+    for f, no, line in rows:
+        if f.endswith(".json"):
+            files.setdefault(f, []).append((no, line))
+    out = Counter()
+    for f, lines in files.items():
+        try:
+            objects = json.loads("\n".join(line for _, line in sorted(lines)))
+        except ValueError:
+            continue
+        for obj in objects:
+            vals = [obj.get(k) for k in ("id", "title", "date", "journal")]
+            out[(f, *[v if v is None or isinstance(v, str) else json.dumps(v)
+                      for v in vals])] += 1
+    return out
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_article_union_on_the_landing_table(spark, scale):
+    import os
+
+    from tests.conftest import data_root
+    df = spark.read.parquet(os.path.join(data_root(), scale, "landing_lines.parquet"))
+    rows = [tuple(r) for r in df.collect()]
+    article = [r for r in rows if os.path.basename(r[0]).startswith("pubmed_")]
+    want = Counter()
+    for (f, _, *vals), n in brute_force_csv(article).items():
+        want[(*vals, "csv")] += n
+    for (f, *vals), n in brute_force_json(article).items():
+        want[(*vals, "json")] += n
+    got = Counter(tuple(r) for r in jobs.article_sources_union(df).collect())
+    assert got == want and sum(want.values()) > 0
