@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkledger.config import spread
 from linkledger.functions.dates import parse_pub_date
 from linkledger.functions.sketches import approx_distinct
+from linkledger.functions.text import canonical_spelling
 from linkledger.operators.matching import match_terms
 from linkledger.operators.publications import (
     ARTICLE, TRIAL, mention_edges, publications, source_flags,
@@ -223,6 +224,52 @@ def journal_drug_timeline_report(spark: SparkSession, root: str) -> DataFrame:
     return journal_drug_timeline(edges_from_tables(spark, root))
 
 
+def journal_counts_after_merge(edges: DataFrame) -> DataFrame:
+    """Distinct drugs per journal once spelling variants are merged.
+
+    Journals whose cleaned spellings differ only in case or white space are
+    grouped under their canonical form; the result shows the merged count
+    beside the largest count of any single spelling, for every canonical
+    form reached by two or more spellings.
+    """
+    canon = edges.withColumn("canonical", canonical_spelling("journal"))
+    per_spelling = (canon.groupBy("canonical", "journal")
+                    .agg(F.count_distinct("drug").alias("n")))
+    spellings = per_spelling.groupBy("canonical").agg(
+        F.count(F.lit(1)).alias("spellings"), F.max("n").alias("best_spelling_count"))
+    merged = canon.groupBy("canonical").agg(F.count_distinct("drug").alias("drugs_count"))
+    return (spellings.where(F.col("spellings") >= 2).join(merged, "canonical")
+            .select("canonical", "spellings", "drugs_count", "best_spelling_count"))
+
+
+def journal_counts_after_merge_report(spark: SparkSession, root: str) -> DataFrame:
+    return journal_counts_after_merge(edges_from_tables(spark, root))
+
+
+def drug_mention_spikes(edges: DataFrame, factor: float = 3.0,
+                        trailing: int = 6) -> DataFrame:
+    """Drug-months whose edge count is at least ``factor`` times the drug's
+    average over the ``trailing`` preceding calendar months (months without
+    edges count as 0); months with no history before them are skipped.
+
+    The window runs per drug over its months, so each window partition holds
+    one drug's monthly counts, not its edges.
+    """
+    monthly = drug_mentions_monthly(edges).select("drug", "month", "edges")
+    index = F.year("month") * 12 + F.month("month")
+    w = (Window.partitionBy("drug").orderBy(index)
+         .rangeBetween(-trailing, -1))
+    return (monthly.withColumn("history", F.sum("edges").over(w))
+            .where(F.col("history").isNotNull())
+            .withColumn("trailing_avg", F.col("history") / F.lit(float(trailing)))
+            .where(F.col("edges") >= F.lit(factor) * F.col("trailing_avg"))
+            .select("drug", "month", "edges", "trailing_avg"))
+
+
+def drug_mention_spikes_report(spark: SparkSession, root: str) -> DataFrame:
+    return drug_mention_spikes(edges_from_tables(spark, root))
+
+
 # --- raw matching ------------------------------------------------------------------
 
 def drug_title_matches(drugs: DataFrame, pubs: DataFrame) -> DataFrame:
@@ -380,3 +427,24 @@ WITH s AS (SELECT DISTINCT drug FROM drugs WHERE drug IS NOT NULL)
 SELECT i.drug AS inner_drug, o.drug AS outer_drug
 FROM s i JOIN s o ON i.drug <> o.drug
   AND contains(""" + sql_full_upper("o.drug") + ", " + sql_full_upper("i.drug") + ")"
+
+JOURNAL_COUNTS_AFTER_MERGE_SQL = SQL_EDGES + """,
+c AS (SELECT *, trim(regexp_replace(lower(journal), '\\s+', ' ', 'g'), ' ') AS canonical
+      FROM edges),
+per AS (SELECT canonical, journal, count(DISTINCT drug) AS n FROM c GROUP BY ALL),
+sp AS (SELECT canonical, count(*) AS spellings, max(n) AS best_spelling_count
+       FROM per GROUP BY canonical HAVING count(*) >= 2)
+SELECT sp.canonical, sp.spellings, m.drugs_count, sp.best_spelling_count
+FROM sp JOIN (SELECT canonical, count(DISTINCT drug) AS drugs_count FROM c GROUP BY 1) m
+  ON m.canonical = sp.canonical"""
+
+DRUG_MENTION_SPIKES_SQL = SQL_EDGES + """,
+m AS (SELECT drug, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS edges
+      FROM dated GROUP BY ALL),
+h AS (SELECT a.drug, a.month, a.edges, sum(b.edges) AS history
+      FROM m a JOIN m b ON a.drug = b.drug
+       AND (year(b.month) * 12 + month(b.month)) BETWEEN
+           (year(a.month) * 12 + month(a.month)) - 6 AND (year(a.month) * 12 + month(a.month)) - 1
+      GROUP BY ALL)
+SELECT drug, month, edges, history / 6.0 AS trailing_avg FROM h
+WHERE edges >= 3.0 * (history / 6.0)"""

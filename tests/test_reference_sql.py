@@ -24,6 +24,8 @@ CASES = [
     (mentions.drug_title_matches_report, mentions.DRUG_TITLE_MATCHES_SQL),
     (mentions.dictionary_overlaps_report, mentions.DICTIONARY_OVERLAPS_SQL),
     (mentions.publication_graph_report, mentions.PUBLICATION_GRAPH_SQL),
+    (mentions.journal_counts_after_merge_report, mentions.JOURNAL_COUNTS_AFTER_MERGE_SQL),
+    (mentions.drug_mention_spikes_report, mentions.DRUG_MENTION_SPIKES_SQL),
     (graph.journal_similarity_report, graph.JOURNAL_SIMILARITY_SQL),
     (sales.daily_revenue_report, sales.DAILY_REVENUE_SQL),
     (sales.cumulative_daily_revenue_report, sales.CUMULATIVE_DAILY_REVENUE_SQL),
