@@ -238,13 +238,21 @@ def transactions_upsert_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- partitioned export --------------------------------------------------------------
 
-def export_by_date(tx: DataFrame, path: str, files_per_day: int = 4) -> None:
+def export_by_date(tx: DataFrame, path: str, partitions: int | None = None,
+                   max_records_per_file: int = 0) -> None:
     """Write transactions as Parquet partitioned by ``date`` (replacing any
-    earlier output). Rows of one day are spread over up to ``files_per_day``
-    writer tasks so a heavy day is not written by a single task."""
-    spread_key = F.pmod(F.xxhash64("order_id", "prod_id"), F.lit(files_per_day))
-    (tx.repartition("date", spread_key)
-     .write.mode("overwrite").partitionBy("date").parquet(path))
+    earlier output).
+
+    Rows are range-partitioned on (date, order_id, prod_id) into
+    ``partitions`` writer tasks (default: the session's shuffle partitions),
+    so tasks carry equal shares of rows: a heavy day is split over several
+    tasks and light days share one, which keeps file sizes even.
+    ``max_records_per_file`` caps file size further when set.
+    """
+    n = partitions or int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (tx.repartitionByRange(n, "date", "order_id", "prod_id")
+     .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy("date").parquet(path))
 
 
 def read_exported(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
