@@ -115,9 +115,12 @@ def pagerank_bipartite(links: DataFrame, damping: float = 0.85, tol: float = 1e-
     weighted = (links.join(left_deg, "left").join(right_deg, "right")
                 .repartition(parts, "left").checkpoint())
     n = left_deg.count() + right_deg.count()
+    edges_n = links.count()
     teleport = (1.0 - damping) / n
-    left = left_deg.select("left", F.lit(1.0 / n).alias("rank")).checkpoint()
-    right = right_deg.select("right", F.lit(1.0 / n).alias("rank")).checkpoint()
+    # Start from the teleport share plus the degree share (the exact answer
+    # when there is no teleport), which is close to the fixed point.
+    left = left_deg.select("left", (F.lit(teleport) + damping * F.col("ld")
+                                    / F.lit(2.0 * edges_n)).alias("rank")).checkpoint()
     done = 0
     while done < max_sweeps:
         new_left = left
