@@ -42,19 +42,27 @@ def product_load_job(spark: SparkSession, products: DataFrame, table: str,
     Rows breaking NOT NULL or a width go to ``quarantine`` with the reason;
     rows whose key is already in the table are skipped (a rerun adds nothing
     to either table) and quarantined as ``duplicate_key`` when their values
-    differ.
+    differ, as are differing rows sharing an id within the batch. Identical
+    repeated rows load once.
     """
     ensure_checkpoint_dir(spark)
     current = ensure_table(spark, table, PRODUCTS)
     ensure_table(spark, quarantine, PRODUCT_QUARANTINE)
     checked = products.select(*[f.name for f in PRODUCTS.fields]).withColumn(
         "reason", product_rejection())
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    valid = checked.where(F.col("reason").isNull()).drop("reason").distinct()
+    # Two different rows for one id in the same batch: neither is loaded.
+    repeated = (valid.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("product_id"))
+    in_batch = (valid.join(repeated, "product_id", "left_semi")
+                .withColumn("reason", F.lit("duplicate_key")))
+    valid = valid.join(repeated, "product_id", "left_anti")
     fresh = valid.join(current.select("product_id"), "product_id", "left_anti")
     clashing = (valid.join(current, ["product_id", "product_type", "product_name"],
                            "left_anti")
                 .join(current.select("product_id"), "product_id", "left_semi")
-                .withColumn("reason", F.lit("duplicate_key")))
+                .withColumn("reason", F.lit("duplicate_key"))
+                .unionByName(in_batch))
     known = spark.read.schema(PRODUCT_QUARANTINE).parquet(quarantine)
     rejected = (checked.where(F.col("reason").isNotNull()).unionByName(clashing)
                 .exceptAll(known))

@@ -196,3 +196,17 @@ def test_change_log_edge_cases(spark):
     assert Counter((p, n) for p, _, n in final) == Counter([(2, "Desk"), (5, "B")])
     # The version opened and closed at the same instant is not listed.
     assert not any(h[2] == "A" for h in history)
+
+
+def test_product_load_rejects_conflicting_rows_of_one_batch(spark, scratch_dir):
+    from linkledger.schemas import PRODUCTS
+    # Catalogue rows made up for the test.
+    batch = spark.createDataFrame(
+        [(1, "DECO", "Vase"), (1, "DECO", "Vase"), (2, "DECO", "A"), (2, "DECO", "B"),
+         (3, "MEUBLE", None), (4, "DECORATION_X", "Long type")], PRODUCTS)
+    loaded = rows(loads.product_load_job(spark, batch, f"{scratch_dir}/p", f"{scratch_dir}/q"))
+    assert loaded == Counter([(1, "DECO", "Vase")])
+    reasons = Counter((r["product_id"], r["reason"])
+                      for r in spark.read.parquet(f"{scratch_dir}/q").collect())
+    assert reasons == Counter([(2, "duplicate_key"), (2, "duplicate_key"),
+                               (3, "null_product_name"), (4, "product_type_too_long")])
