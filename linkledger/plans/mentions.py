@@ -232,13 +232,19 @@ def journal_counts_after_merge(edges: DataFrame) -> DataFrame:
     beside the largest count of any single spelling, for every canonical
     form reached by two or more spellings.
     """
-    canon = edges.withColumn("canonical", canonical_spelling("journal"))
-    per_spelling = (canon.groupBy("canonical", "journal")
-                    .agg(F.count_distinct("drug").alias("n")))
-    spellings = per_spelling.groupBy("canonical").agg(
-        F.count(F.lit(1)).alias("spellings"), F.max("n").alias("best_spelling_count"))
-    merged = canon.groupBy("canonical").agg(F.count_distinct("drug").alias("drugs_count"))
-    return (spellings.where(F.col("spellings") >= 2).join(merged, "canonical")
+    links = (edges.select(canonical_spelling("journal").alias("canonical"), "journal",
+                          "drug").distinct())
+    # Both counts come from the same distinct links in one pass; a window
+    # partition holds one canonical journal's links (at most its spellings
+    # times the dictionary).
+    per_spelling = F.count(F.lit(1)).over(Window.partitionBy("canonical", "journal"))
+    merged = F.size(F.collect_set("drug").over(Window.partitionBy("canonical")))
+    return (links.withColumn("n", per_spelling).withColumn("m", merged)
+            .groupBy("canonical")
+            .agg(F.count_distinct("journal").alias("spellings"),
+                 F.max("m").cast("long").alias("drugs_count"),
+                 F.max("n").alias("best_spelling_count"))
+            .where(F.col("spellings") >= 2)
             .select("canonical", "spellings", "drugs_count", "best_spelling_count"))
 
 
