@@ -50,6 +50,12 @@ def finalised_daily_revenue(tx: DataFrame, allowance: str = "3 days") -> DataFra
             .select(F.to_date("day_start").alias("date"), "ventes", "rows"))
 
 
+def _current_or_empty(spark: SparkSession, table: str, ddl: str) -> DataFrame:
+    """The merged table, or an empty one when no batch has been merged yet."""
+    current = read_current(spark, table)
+    return spark.createDataFrame([], ddl) if current is None else current
+
+
 def run_additive(stream: DataFrame, aggregate, keys: list[str], table: str,
                  checkpoint: str, sums: tuple[str, ...], counts: tuple[str, ...]
                  ) -> StreamingQuery:
@@ -66,7 +72,7 @@ def run_daily_revenue_stream(spark: SparkSession, source: str, table: str,
                          daily_revenue_updates, ["date"], table, checkpoint,
                          ("ventes",), ("rows",))
     query.awaitTermination()
-    return read_current(spark, table)
+    return _current_or_empty(spark, table, "date date, ventes double, rows bigint")
 
 
 def run_hourly_ingest_stream(spark: SparkSession, source: str, table: str,
@@ -75,7 +81,8 @@ def run_hourly_ingest_stream(spark: SparkSession, source: str, table: str,
                          hourly_ingest_updates, ["window_start"], table, checkpoint,
                          ("ventes",), ("rows", "late_rows"))
     query.awaitTermination()
-    return read_current(spark, table)
+    return _current_or_empty(
+        spark, table, "window_start timestamp_ntz, rows bigint, late_rows bigint, ventes double")
 
 
 def run_finalised_daily_revenue(spark: SparkSession, source: str, output: str,

@@ -87,3 +87,12 @@ def test_watermarked_daily_revenue_drops_rows_past_the_allowance(spark, scratch_
     # day was final and is dropped.
     assert got == {d(2020, 1, 1): (10.0, 1), d(2020, 1, 2): (20.0, 1),
                    d(2020, 1, 5): (5.0, 1)}
+
+
+def test_revenue_stream_without_files_is_empty(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/src")
+    # An empty Parquet file with the table schema, so the source has a schema.
+    spark.createDataFrame([], TRANSACTIONS).write.parquet(f"{scratch_dir}/src/empty")
+    out = revenue.run_daily_revenue_stream(spark, f"{scratch_dir}/src/empty",
+                                           f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert out.count() == 0 and out.columns == ["date", "ventes", "rows"]
