@@ -75,6 +75,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     links = (edges.join(degrees.withColumnRenamed("node", "src"), "src")
              .repartition(parts, "src").checkpoint())
     n = degrees.count()
+    if n == 0:
+        return degrees.select("node", F.lit(0.0).alias("rank"))
     teleport = (1.0 - damping) / n
     ranks = degrees.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     done = 0
@@ -115,6 +117,8 @@ def pagerank_bipartite(links: DataFrame, damping: float = 0.85, tol: float = 1e-
     weighted = (links.join(left_deg, "left").join(right_deg, "right")
                 .repartition(parts, "left").checkpoint())
     n = left_deg.count() + right_deg.count()
+    if n == 0:
+        return spark.createDataFrame([], "side string, node string, rank double")
     edges_n = links.count()
     teleport = (1.0 - damping) / n
     # Start from the teleport share plus the degree share (the exact answer

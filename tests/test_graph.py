@@ -79,3 +79,10 @@ def test_generic_and_bipartite_pagerank_agree(spark, small_graph):
         other[(kind, name)] = r["rank"]
     assert generic.keys() == other.keys()
     assert max(abs(generic[k] - other[k]) / other[k] for k in generic) < 1e-8
+
+
+def test_empty_graph(spark):
+    from linkledger.schemas import EDGES
+    edges = spark.createDataFrame([], EDGES).select("drug", "journal")
+    assert graph.drug_journal_pagerank(edges).count() == 0
+    assert graph.drug_journal_components(edges).count() == 0
