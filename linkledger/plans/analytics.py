@@ -54,6 +54,9 @@ def client_spend_segments(tx: DataFrame, products: DataFrame, k: int = 5,
         F.log1p(F.greatest(F.coalesce(F.sum(F.when(F.col("category") == c, F.col("amount"))),
                                       F.lit(0.0)), F.lit(0.0))).alias(f)
         for c, f in zip(buckets, features)])
+    if wide.isEmpty():
+        return tx.sparkSession.createDataFrame(
+            [], "client_id bigint, segment int, ventes double, main_category string")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
@@ -83,6 +86,9 @@ def daily_revenue_forecast(tx: DataFrame, horizon_days: int = 28) -> DataFrame:
     """
     daily = tx.groupBy("date").agg(F.coalesce(revenue(), F.lit(0.0)).alias("ventes"))
     d0, d1 = daily.agg(F.min("date"), F.max("date")).first()
+    if d0 is None:
+        return tx.sparkSession.createDataFrame(
+            [], "date date, forecast double, lower double, upper double")
 
     def design(df: DataFrame) -> DataFrame:
         return (df.withColumn("t", F.datediff("date", F.lit(d0)).cast("double"))

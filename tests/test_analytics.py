@@ -53,3 +53,11 @@ def test_segments_cover_each_buyer_once_with_exact_spend(spark, root):
     assert all(abs(got[c]["ventes"] - v) <= 1e-6 * max(1.0, abs(v)) for c, v in want.items())
     assert {r["segment"] for r in got.values()} <= set(range(4))
     assert len({r["segment"] for r in got.values()}) > 1
+
+
+def test_empty_history(spark):
+    from linkledger.schemas import PRODUCTS, TRANSACTIONS
+    tx = spark.createDataFrame([], TRANSACTIONS)
+    products = spark.createDataFrame([], PRODUCTS)
+    assert analytics.daily_revenue_forecast(tx).count() == 0
+    assert analytics.client_spend_segments(tx, products).count() == 0
