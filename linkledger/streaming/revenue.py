@@ -87,13 +87,27 @@ def run_hourly_ingest_stream(spark: SparkSession, source: str, table: str,
 
 def run_finalised_daily_revenue(spark: SparkSession, source: str, output: str,
                                 checkpoint: str, allowance: str = "3 days",
-                                files_per_batch: int = 1) -> DataFrame:
+                                files_per_batch: int = 1,
+                                state_partitions: int | None = None) -> DataFrame:
     """Append finalised days to a Parquet file sink (exactly-once). The
-    watermark keeps the state to the days still open."""
-    query = (finalised_daily_revenue(transaction_stream(spark, source, files_per_batch),
-                                     allowance)
-             .writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", checkpoint).option("path", output)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    watermark keeps the state to the days still open.
+
+    The number of state partitions is fixed by the session's shuffle
+    partitions when the query first runs and kept in its checkpoint;
+    ``state_partitions`` sets it for this run only (the session setting is
+    restored afterwards).
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = (finalised_daily_revenue(transaction_stream(spark, source, files_per_batch),
+                                         allowance)
+                 .writeStream.outputMode("append").format("parquet")
+                 .option("checkpointLocation", checkpoint).option("path", output)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
     return spark.read.parquet(output)
