@@ -187,3 +187,18 @@ def test_random_texts_and_terms_match_brute_force(spark):
         assert rows(got.select("cid", "text", "term")) == want
     assert rows(match_terms_nested(corpus, dictionary, "text", "term")
                 .select("cid", "text", "term")) == want
+
+
+def test_random_journal_cleaning(spark):
+    import random
+    import re
+
+    from linkledger.functions.text import clean_journal
+    rng = random.Random(3)
+    pieces = ["\\x", "c3", "A9", "a9", "x", "\\", " ", "\t", "J", "é", "\\xff", "\\xG1"]
+    values = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 8)))
+              for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "j string")
+    got = [r[0] for r in df.select(clean_journal("j")).collect()]
+    want = [re.sub(r"\\x[0-9a-f]{2}", "", v).strip(" ") for v in values]
+    assert got == want
