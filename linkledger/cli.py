@@ -27,11 +27,16 @@ def main(argv: list[str] | None = None) -> None:
                         help="write each output as one part file")
     parser.add_argument("--multiline-csv", action="store_true",
                         help="allow quoted CSV fields that span lines")
+    parser.add_argument("--strict-json", action="store_true",
+                        help="fail on a malformed JSON file instead of reading it "
+                             "as one empty record")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("linkledger-mentions").getOrCreate()
     csv_options = {"multiLine": True} if args.multiline_csv else None
+    json_options = {"mode": "FAILFAST"} if args.strict_json else None
     run_mention_job(spark, args.drugs, args.clinical_trials, args.pubmed_csv,
-                    args.pubmed_json, args.output, args.single_file, csv_options)
+                    args.pubmed_json, args.output, args.single_file, csv_options,
+                    json_options)
 
 
 if __name__ == "__main__":

@@ -210,3 +210,21 @@ def test_product_load_rejects_conflicting_rows_of_one_batch(spark, scratch_dir):
                       for r in spark.read.parquet(f"{scratch_dir}/q").collect())
     assert reasons == Counter([(2, "duplicate_key"), (2, "duplicate_key"),
                                (3, "null_product_name"), (4, "product_type_too_long")])
+
+
+def test_strict_json_fails_on_a_trailing_comma(spark, scratch_dir):
+    # Input files made up for the test; the JSON array has a trailing comma.
+    os.makedirs(f"{scratch_dir}/in")
+    for name, text in [("drugs.csv", "atccode,drug\nK1,ZORINE\n"),
+                       ("trials.csv", "id,scientific_title,date,journal\n"),
+                       ("pubmed.csv", "id,title,date,journal\n"),
+                       ("pubmed.json", '[\n {"id": "1", "title": "zorine"},\n]\n')]:
+        with open(f"{scratch_dir}/in/{name}", "w") as f:
+            f.write(text)
+    from linkledger import cli
+    args = [f"{scratch_dir}/in/{n}" for n in ("drugs.csv", "trials.csv", "pubmed.csv",
+                                              "pubmed.json")] + [f"{scratch_dir}/out"]
+    cli.main(args)  # lenient: the broken file yields no edge
+    assert read_json_lines(spark, f"{scratch_dir}/out/publication", EDGES).count() == 0
+    with pytest.raises(Exception):
+        cli.main(args + ["--strict-json"])
