@@ -70,3 +70,16 @@ def cascade_delete(child: DataFrame, removed_keys: DataFrame, child_key: str) ->
     ``ON DELETE CASCADE``."""
     keys = removed_keys.select(child_key).distinct()
     return child.join(keys, child_key, "left_anti").select(*child.columns)
+
+
+def restricted_updates(changes: DataFrame, child: DataFrame, old_key: str,
+                       new_key: str, child_key: str) -> DataFrame:
+    """Key changes that ``ON UPDATE RESTRICT`` blocks: changes whose old key
+    differs from the new one while child rows still refer to the old key.
+    Adds ``referencing_rows``; child references are counted per key before
+    the join, so a heavily referenced key is combined map-side."""
+    refs = (child.groupBy(F.col(child_key).alias(old_key))
+            .agg(F.count(F.lit(1)).alias("referencing_rows")))
+    moving = changes.where(F.col(new_key).isNotNull()
+                           & (F.col(new_key) != F.col(old_key)))
+    return moving.join(refs, old_key, "inner")

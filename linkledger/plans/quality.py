@@ -82,14 +82,11 @@ def cascade_delete_transactions_report(spark: SparkSession, root: str) -> DataFr
 
 def restricted_product_updates(tx: DataFrame, changes: DataFrame) -> DataFrame:
     """Renumberings blocked by ``ON UPDATE RESTRICT``: the old id is still
-    referenced. References are counted per product before the join."""
-    renumbered = (changes_with_op(changes, "UPDATE")
-                  .where(F.col("new_product_id").isNotNull()
-                         & (F.col("new_product_id") != F.col("product_id")))
-                  .select("change_id", "product_id", "new_product_id"))
-    refs = (tx.groupBy(F.col("prod_id").alias("product_id"))
-            .agg(F.count(F.lit(1)).alias("referencing_rows")))
-    return renumbered.join(refs, "product_id", "inner").select(
+    referenced by transactions."""
+    updates = changes_with_op(changes, "UPDATE").select(
+        "change_id", "product_id", "new_product_id")
+    return integrity.restricted_updates(updates, tx, "product_id", "new_product_id",
+                                        "prod_id").select(
         "change_id", "product_id", "new_product_id", "referencing_rows")
 
 
