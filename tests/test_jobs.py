@@ -228,3 +228,13 @@ def test_strict_json_fails_on_a_trailing_comma(spark, scratch_dir):
     assert read_json_lines(spark, f"{scratch_dir}/out/publication", EDGES).count() == 0
     with pytest.raises(Exception):
         cli.main(args + ["--strict-json"])
+
+
+def test_loaded_table_is_queryable_by_name(spark, scratch_dir):
+    from linkledger.sources.tables import register_table
+    products = read_table(spark, os.path.join(data_root(), "sf0.001"), "product_nomenclature")
+    loaded = loads.product_load_job(spark, products, f"{scratch_dir}/p", f"{scratch_dir}/q")
+    name = "loaded_products_" + os.path.basename(scratch_dir).replace("-", "_")
+    register_table(spark, name, f"{scratch_dir}/p")
+    register_table(spark, name, f"{scratch_dir}/p")  # a second call changes nothing
+    assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == loaded.count()
