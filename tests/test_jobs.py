@@ -238,3 +238,14 @@ def test_loaded_table_is_queryable_by_name(spark, scratch_dir):
     register_table(spark, name, f"{scratch_dir}/p")
     register_table(spark, name, f"{scratch_dir}/p")  # a second call changes nothing
     assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == loaded.count()
+
+
+def test_report_command_line(spark, scratch_dir):
+    from linkledger import report_cli
+    root = os.path.join(data_root(), "sf0.001")
+    report_cli.main(["mentions.journal_drug_counts", root, f"{scratch_dir}/out"])
+    from linkledger.plans import mentions
+    assert (rows(spark.read.parquet(f"{scratch_dir}/out"))
+            == rows(mentions.journal_drug_counts_report(spark, root)))
+    with pytest.raises(SystemExit):
+        report_cli.main(["nowhere.thing", root, f"{scratch_dir}/x"])
