@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.operators.graph import pagerank_bipartite, propagate_min_label, undirected
+from linkledger.config import ensure_checkpoint_dir
+from linkledger.operators.graph import pagerank_bipartite, undirected
 from linkledger.operators.similarity import approx_jaccard_pairs, jaccard_pairs
 from linkledger.plans.mentions import SQL_EDGES, edges_from_tables
 
@@ -32,16 +33,39 @@ def adjacency(edges: DataFrame) -> DataFrame:
     return undirected(links, "d", "j")
 
 
-def drug_journal_components(edges: DataFrame) -> DataFrame:
+def drug_journal_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(type, name, component): component is the smallest journal name in
-    the vertex's connected component."""
-    adj = adjacency(edges)
-    nodes = adj.select(F.col("src").alias("node")).distinct()
-    is_journal = F.col("node").startswith("journal" + _SEP)
-    labels = nodes.withColumn(
-        "label", F.when(is_journal, F.split(F.col("node"), _SEP, 2)[1]))
-    comp = propagate_min_label(adj, labels)
-    return comp.select(*_split_vertex(), F.col("label").alias("component"))
+    the vertex's connected component.
+
+    Each round moves labels two hops over the bipartite graph: every drug
+    takes the smallest label of its journals, then every journal the
+    smallest label of its drugs (or keeps its own). Rounds are checkpointed
+    and stop when no journal label changes.
+    """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    links = edges.select("drug", "journal").distinct().checkpoint()
+    journals = links.select("journal").distinct().withColumn("label", F.col("journal"))
+    journals = journals.checkpoint()
+    for _ in range(max_rounds):
+        drugs = (links.join(journals, "journal").groupBy("drug")
+                 .agg(F.min("label").alias("label")))
+        offers = (links.join(drugs, "drug").groupBy("journal")
+                  .agg(F.min("label").alias("offer")))
+        nxt = (journals.join(offers, "journal")
+               .select("journal", F.least("label", "offer").alias("label"),
+                       (F.col("offer") < F.col("label")).alias("changed"))
+               .checkpoint())
+        changed = nxt.where(F.col("changed")).limit(1).count()
+        journals = nxt.drop("changed")
+        if changed == 0:
+            break
+    drugs = (links.join(journals, "journal").groupBy("drug")
+             .agg(F.min("label").alias("component")))
+    return (journals.select(F.lit("journal").alias("type"), F.col("journal").alias("name"),
+                            F.col("label").alias("component"))
+            .unionByName(drugs.select(F.lit("drug").alias("type"),
+                                      F.col("drug").alias("name"), "component")))
 
 
 def drug_journal_components_report(spark: SparkSession, root: str) -> DataFrame:
