@@ -212,18 +212,28 @@ def latest_versions(tx: DataFrame) -> DataFrame:
 
 
 def transactions_upsert_job(spark: SparkSession, target: str,
-                            loads: list[tuple[str, DataFrame]]) -> DataFrame:
+                            loads: list[tuple[str, DataFrame]],
+                            loads_per_commit: int = 1) -> DataFrame:
     """Merge ``loads`` (load id, rows) in order into the versioned table at
     ``target``. Loads at or before the last committed load id are skipped, so
     a stopped run resumes where it left off and a repeated load changes
-    nothing."""
+    nothing.
+
+    The winner of a key does not depend on the order rows arrive in, so
+    ``loads_per_commit`` > 1 merges that many pending loads per rewrite (for
+    catching up after an outage) with the same final table.
+    """
     marker = last_commit(spark, target)
-    for load_id, rows in loads:
-        if marker is not None and marker["load_id"] >= load_id:
-            continue
-        rows = rows.select(*TX_COLUMNS)
+    pending = [(i, rows) for i, rows in loads
+               if marker is None or i > marker["load_id"]]
+    for start in range(0, len(pending), max(1, loads_per_commit)):
+        chunk = pending[start:start + max(1, loads_per_commit)]
+        rows = chunk[0][1].select(*TX_COLUMNS)
+        for _, more in chunk[1:]:
+            rows = rows.unionByName(more.select(*TX_COLUMNS))
         if marker is not None:
             rows = read_version(spark, target, marker["version"]).unionByName(rows)
+        load_id = chunk[-1][0]
         version = commit_version(spark, target, latest_versions(rows),
                                  {"load_id": load_id}, previous=marker)
         marker = {"load_id": load_id, "version": version}

@@ -249,3 +249,13 @@ def test_report_command_line(spark, scratch_dir):
             == rows(mentions.journal_drug_counts_report(spark, root)))
     with pytest.raises(SystemExit):
         report_cli.main(["nowhere.thing", root, f"{scratch_dir}/x"])
+
+
+def test_upsert_catch_up_in_larger_commits_gives_the_same_table(spark, scratch_dir):
+    root = os.path.join(data_root(), "odd")
+    tx = read_table(spark, root, "transactions")
+    batches = loads.loads_by_quarter(tx)
+    one = rows(loads.transactions_upsert_job(spark, f"{scratch_dir}/a", batches))
+    three = rows(loads.transactions_upsert_job(spark, f"{scratch_dir}/b", batches,
+                                               loads_per_commit=3))
+    assert one == three == rows(loads.latest_versions(tx))
