@@ -78,8 +78,8 @@ def run_mention_job(spark: SparkSession, drugs_path: str, trials_path: str,
 
 # --- landing zone ------------------------------------------------------------------
 
-TRIAL_FILE = r"(^|/)clinical_trials_[^/]*$"
-ARTICLE_FILE = r"(^|/)pubmed_[^/]*$"
+TRIAL_FILE = landing.TRIAL_FILE
+ARTICLE_FILE = landing.ARTICLE_FILE
 
 
 def landed_publications(spark: SparkSession, landing_root: str) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +88,8 @@ def landed_publications(spark: SparkSession, landing_root: str) -> tuple[DataFra
     csv = landing.read_landed_csv(spark, landing_root)
     parsed = landing.read_landed_json(spark, landing_root)
     records = csv.unionByName(landing.json_records(parsed).drop("position"))
-    kind = (F.when(F.col("file_name").rlike(TRIAL_FILE), "trial")
-            .when(F.col("file_name").rlike(ARTICLE_FILE), "article"))
-    pubs = (records.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    pubs = (records.withColumn("kind", landing.file_kind())
+            .where(F.col("kind").isNotNull())
             .select("kind", "id", "title", "date", "journal"))
     return pubs, landing.invalid_files(parsed)
 

@@ -24,6 +24,9 @@ from linkledger.schemas import ARTICLES
 RECORD = ARTICLES
 RECORD_DDL = ", ".join(f"{f.name} STRING" for f in RECORD.fields)
 RECORD_ARRAY = ArrayType(StructType(RECORD.fields))
+# Landed files are trials or articles by the start of their base name.
+TRIAL_FILE = r"(^|/)clinical_trials_[^/]*$"
+ARTICLE_FILE = r"(^|/)pubmed_[^/]*$"
 # A line holding only characters up to U+0020 carries no record.
 _EMPTY_LINE = r"^[\x00-\x20]*$"
 
@@ -71,6 +74,12 @@ def json_records(parsed: DataFrame) -> DataFrame:
             .select("file_name", (F.col("pos") + 1).cast("long").alias("position"), "r.*"))
 
 
+def file_kind(col: str = "file_name") -> F.Column:
+    """'trial', 'article' or null from a landed file's name or path."""
+    return (F.when(F.col(col).rlike(TRIAL_FILE), "trial")
+            .when(F.col(col).rlike(ARTICLE_FILE), "article"))
+
+
 def invalid_files(parsed: DataFrame) -> DataFrame:
     """Names of the documents that could not be parsed."""
     return parsed.where(F.col("records").isNull()).select("file_name")

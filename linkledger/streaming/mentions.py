@@ -46,24 +46,22 @@ def run_publication_stream(spark: SparkSession, drugs: DataFrame, trials_source:
 def landed_file_stream(spark: SparkSession, csv_dir: str, json_dir: str,
                        files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
     """Records of newly landed CSV and JSON files as (file_name, kind, id,
-    title, date, journal), plus the stream of invalid JSON file names. The
+    title, date, journal), plus the stream of invalid JSON file paths. The
     watched folders are created when missing."""
     ensure_dir(spark, csv_dir)
     ensure_dir(spark, json_dir)
     csv = (spark.readStream.schema(landing.RECORD).option("header", True)
            .option("recursiveFileLookup", True)
            .option("maxFilesPerTrigger", files_per_batch).csv(csv_dir)
-           .select(F.col("_metadata.file_name").alias("file_name"), "*"))
+           .select(F.col("_metadata.file_path").alias("file_name"), "*"))
     docs = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", True)
             .text(json_dir, wholetext=True)
-            .select(F.col("_metadata.file_name").alias("file_name"),
+            .select(F.col("_metadata.file_path").alias("file_name"),
                     F.col("value").alias("text")))
     parsed = landing.parse_json_documents(docs)
     records = csv.unionByName(landing.json_records(parsed).drop("position"))
-    kind = (F.when(F.col("file_name").startswith("clinical_trials_"), "trial")
-            .when(F.col("file_name").startswith("pubmed_"), "article"))
-    pubs = records.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    pubs = records.withColumn("kind", landing.file_kind()).where(F.col("kind").isNotNull())
     return pubs, landing.invalid_files(parsed)
 
 
