@@ -96,3 +96,28 @@ def test_revenue_stream_without_files_is_empty(spark, scratch_dir):
     out = revenue.run_daily_revenue_stream(spark, f"{scratch_dir}/src/empty",
                                            f"{scratch_dir}/out", f"{scratch_dir}/ck")
     assert out.count() == 0 and out.columns == ["date", "ventes", "rows"]
+
+
+def test_landing_stream_reports_invalid_files(spark, scratch_dir):
+    from linkledger.schemas import DRUGS
+    drugs = spark.createDataFrame([("K1", "ZORINE")], DRUGS)
+    csv_dir, json_dir = f"{scratch_dir}/csv", f"{scratch_dir}/json"
+    os.makedirs(f"{csv_dir}/day1")
+    os.makedirs(f"{json_dir}/day1")
+    # Landed files made up for the test; the second JSON file is invalid.
+    with open(f"{csv_dir}/day1/clinical_trials_a.csv", "w") as f:
+        f.write("id,scientific_title,date,journal\nt1,Zorine trial,2020-01-01,J1\n")
+    with open(f"{json_dir}/day1/pubmed_b.json", "w") as f:
+        f.write('[\n {"id": 7, "title": "zorine", "date": "2020-01-02", "journal": "J2"}\n]\n')
+    with open(f"{json_dir}/day1/pubmed_c.json", "w") as f:
+        f.write('[\n {"id": "8", "title": "zorine", "date": "x", "journal": "J3"},\n]\n')
+    args = (csv_dir, json_dir, f"{scratch_dir}/edges", f"{scratch_dir}/invalid",
+            f"{scratch_dir}/ck")
+    for _ in range(2):  # the second run finds nothing new
+        for q in mention_streams.run_landing_stream(spark, drugs, *args):
+            q.awaitTermination()
+    edges = rows(spark.read.parquet(args[2]))
+    assert edges == Counter([("ZORINE", "J1", "yes", "no", "2020-01-01"),
+                             ("ZORINE", "J2", "no", "yes", "2020-01-02")])
+    invalid = [r["file_name"] for r in spark.read.parquet(args[3]).collect()]
+    assert len(invalid) == 1 and invalid[0].endswith("day1/pubmed_c.json")
