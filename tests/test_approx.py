@@ -50,3 +50,18 @@ def test_order_value_quantiles_pick_values_near_the_rank(spark, root):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_all_null_clients_give_zero(spark):
+    import datetime as dt
+
+    from linkledger.schemas import TRANSACTIONS
+    ts = dt.datetime(2020, 1, 1, 10)
+    # Rows made up for the test: one day with only null clients.
+    tx = spark.createDataFrame(
+        [(dt.date(2020, 1, 1), 1, None, 1, 1.0, 1, ts),
+         (dt.date(2020, 1, 1), 2, None, 1, 1.0, 1, ts),
+         (dt.date(2020, 1, 2), 3, 7, 1, 1.0, 1, ts)], TRANSACTIONS)
+    got = {r["date"]: r["clients_estimate"] for r in sales.approx_daily_distinct_clients(tx)
+           .collect()}
+    assert got == {dt.date(2020, 1, 1): 0.0, dt.date(2020, 1, 2): 1.0}
