@@ -10,7 +10,8 @@ all pairs of groups:
   and each candidate's overlap is then counted exactly.
 * :func:`approx_jaccard_pairs` uses MinHash signatures with banded locality
   sensitive hashing (``bands`` bands of ``rows`` hashes): pairs sharing a
-  band become candidates, whose Jaccard is then computed exactly.
+  band become candidates, whose Jaccard is then computed exactly. Each
+  group's signature is folded from its items with higher-order functions.
 """
 
 from __future__ import annotations
@@ -87,13 +88,25 @@ def approx_jaccard_pairs(sets: DataFrame, threshold: float, report: float | None
     sets = materialise_sets(sets)
     hashes = bands * rows
     sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    signed = (sets.select("group", F.explode(F.sequence(F.lit(0), F.lit(hashes - 1)))
-                          .alias("h"), "item")
-              .groupBy("group", "h")
-              .agg(F.min(F.xxhash64(F.col("item"), F.col("h"), F.lit(seed))).alias("v")))
-    banded = (signed.groupBy("group", (F.col("h") / rows).cast("int").alias("band"))
-              .agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("h", "v"))))
-                   .alias("key")))
+    seeds = F.sequence(F.lit(0), F.lit(hashes - 1))
+
+    def item_hashes(item):
+        return F.transform(seeds, lambda h: F.xxhash64(item, h, F.lit(seed)))
+
+    # One signature per group: an element-wise minimum folded over the
+    # group's items with higher-order functions (no per-hash explode). A
+    # group's item list is bounded by the item vocabulary.
+    signatures = (sets.groupBy("group").agg(F.collect_list("item").alias("items"))
+                  .select("group", F.aggregate(
+                      F.slice("items", 2, F.size("items")),
+                      item_hashes(F.col("items")[0]),
+                      lambda acc, x: F.zip_with(acc, item_hashes(x),
+                                                lambda u, v: F.least(u, v)))
+                      .alias("sig")))
+    banded = signatures.select(
+        "group", F.posexplode(F.transform(
+            F.sequence(F.lit(0), F.lit(bands - 1)),
+            lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "key"))
     a = banded.select(F.col("group").alias("a"), "band", "key")
     b = banded.select(F.col("group").alias("b"), "band", "key")
     candidates = (a.join(b, ["band", "key"]).where(F.col("a") < F.col("b"))
