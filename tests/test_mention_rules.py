@@ -202,3 +202,17 @@ def test_random_journal_cleaning(spark):
     got = [r[0] for r in df.select(clean_journal("j")).collect()]
     want = [re.sub(r"\\x[0-9a-f]{2}", "", v).strip(" ") for v in values]
     assert got == want
+
+
+def test_empty_journal_counts_and_short_leaderboard(spark):
+    drugs = spark.createDataFrame([("K1", "AXO"), ("K2", "BEXO"), ("K3", "CYRO")], DRUGS)
+    # Publications made up for the test; the first journal cleans to "".
+    trials = spark.createDataFrame([
+        ("t1", "axo bexo cyro", "2020-01-01", " \\xab "),
+        ("t2", "axo", "2020-01-01", "J"),
+        ("t3", "bexo", "2020-01-01", "K"),
+    ], CLINICAL_TRIALS)
+    edges = mention_edges(drugs, publications(trials, spark.createDataFrame([], ARTICLES)))
+    assert rows(mentions.top_journals(edges)) == Counter([("", 3)])
+    ranking = rows(mentions.journal_drug_ranking(edges))
+    assert ranking == Counter([("", 3, 1), ("J", 1, 2), ("K", 1, 2)])

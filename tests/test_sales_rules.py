@@ -103,3 +103,11 @@ def test_pivot_equals_full_merge_equals_union_of_outer_merges(tables):
     union = Counter(tuple(r) for r in full_merge_as_union(
         m, d, "client_id", "ventes_meuble", "ventes_deco").collect())
     assert pivot == full == union
+
+
+def test_top_k_puts_null_revenue_last(spark):
+    rows = [(D(2020, 1, 1), 1, 1, 1, 5.0, 1, TS), (D(2020, 1, 1), 2, 2, 1, None, 1, TS),
+            (D(2020, 1, 1), 3, 3, 1, 1.0, 1, TS)]
+    tx = spark.createDataFrame(rows, TRANSACTIONS)
+    got = sorted(tuple(r) for r in sales.client_revenue_top_k(tx, k=3).collect())
+    assert got == [(1, 5.0, 1), (2, None, 3), (3, 1.0, 2)]
