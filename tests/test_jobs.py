@@ -13,7 +13,7 @@ from linkledger.schemas import EDGES
 from linkledger.sources.files import read_json_lines, write_json_lines
 from linkledger.sources.tables import read_table
 from tests.conftest import data_root
-from tests.replay_reference import replay
+from tests.plain_replay import replay
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
