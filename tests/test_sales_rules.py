@@ -111,3 +111,23 @@ def test_top_k_puts_null_revenue_last(spark):
     tx = spark.createDataFrame(rows, TRANSACTIONS)
     got = sorted(tuple(r) for r in sales.client_revenue_top_k(tx, k=3).collect())
     assert got == [(1, 5.0, 1), (2, None, 3), (3, 1.0, 2)]
+
+
+def test_running_total_and_as_of_cutoff(spark):
+    import datetime as dt
+    t0 = dt.datetime(2021, 1, 5, 0, 0, 0)
+    # Rows made up for the test.
+    tx = spark.createDataFrame([
+        (D(2020, 3, 1), 1, 1, 1, 2.0, 2, t0),
+        (D(2020, 3, 2), 2, None, 1, None, 1, t0),
+        (D(2020, 3, 3), 3, 2, 1, 1.5, 2, t0 + dt.timedelta(microseconds=1)),
+    ], TRANSACTIONS)
+    cumulative = [tuple(r) for r in sales.cumulative_daily_revenue(tx).orderBy("date")
+                  .collect()]
+    assert cumulative == [(D(2020, 3, 1), 4.0, 4.0), (D(2020, 3, 2), None, 4.0),
+                          (D(2020, 3, 3), 3.0, 7.0)]
+    as_of = {r["date"]: (r["ventes"], r["rows"]) for r in sales.revenue_as_of(tx).collect()}
+    assert as_of == {D(2020, 3, 1): (4.0, 1), D(2020, 3, 2): (None, 1)}
+    clients = {r["date"]: (r["clients"], r["orders"])
+               for r in sales.daily_distinct_clients(tx).collect()}
+    assert clients[D(2020, 3, 2)] == (0, 1)
