@@ -1,5 +1,6 @@
 """Rules of the mention graph on small invented rows (all values made up)."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -216,3 +217,27 @@ def test_empty_journal_counts_and_short_leaderboard(spark):
     assert rows(mentions.top_journals(edges)) == Counter([("", 3)])
     ranking = rows(mentions.journal_drug_ranking(edges))
     assert ranking == Counter([("", 3, 1), ("J", 1, 2), ("K", 1, 2)])
+
+
+def test_dated_reports(spark):
+    drugs = spark.createDataFrame([("K1", "AXO"), ("K2", "BEXO")], DRUGS)
+    # Publications made up for the test.
+    trials = spark.createDataFrame([
+        ("t1", "axo", "3 March 2020", "J2"),
+        ("t2", "axo", "03/03/2020", "J1"),
+        ("t3", "axo bexo", "2021-01-09", "J1"),
+        ("t4", "bexo", "31/02/2020", "J1"),
+    ], CLINICAL_TRIALS)
+    articles = spark.createDataFrame([("a1", "bexo", "2021-02-01", "J1")], ARTICLES)
+    edges = mention_edges(drugs, publications(trials, articles))
+    D = dt.date
+    first = rows(mentions.drug_first_mention(edges))
+    assert first == Counter([("AXO", D(2020, 3, 3), "J1", 2),
+                             ("BEXO", D(2021, 1, 9), "J1", 1)])
+    monthly = rows(mentions.drug_mentions_monthly(edges))
+    assert monthly == Counter([("AXO", D(2020, 3, 1), 2, 2, 0), ("AXO", D(2021, 1, 1), 1, 1, 0),
+                               ("BEXO", D(2021, 1, 1), 1, 1, 0),
+                               ("BEXO", D(2021, 2, 1), 1, 0, 1)])
+    timeline = rows(mentions.journal_drug_timeline(edges))
+    assert timeline == Counter([("J1", 2020, 1, 1), ("J1", 2021, 2, 1), ("J2", 2020, 1, 1)])
+
