@@ -259,3 +259,28 @@ def test_upsert_catch_up_in_larger_commits_gives_the_same_table(spark, scratch_d
     three = rows(loads.transactions_upsert_job(spark, f"{scratch_dir}/b", batches,
                                                loads_per_commit=3))
     assert one == three == rows(loads.latest_versions(tx))
+
+
+def test_transaction_load_rules_on_invented_rows(spark, scratch_dir):
+    import datetime as dt
+
+    from linkledger.schemas import PRODUCTS, TRANSACTIONS
+    d, t = dt.date(2020, 1, 1), dt.datetime(2020, 1, 1, 12)
+    later = t + dt.timedelta(hours=1)
+    # Catalogue and transaction rows made up for the test.
+    products = spark.createDataFrame([(1, "DECO", "Vase"), (2, "DECO", "Cup")], PRODUCTS)
+    tx = spark.createDataFrame([
+        (d, 10, 5, 1, 2.0, 1, t), (d, 10, 5, 1, 2.0, 1, t),      # copies: load once
+        (d, 10, 5, 1, 2.0, 3, later),                            # later version
+        (d, 11, 5, 1, 2.0, 1, t), (d, 11, 5, 1, 2.5, 1, t),      # tie: key rejected
+        (d, 12, 5, 9, 2.0, 1, t),                                # orphan
+        (d, 13, None, 2, 2.0, 1, t),                             # null client
+    ], TRANSACTIONS)
+    loads.product_load_job(spark, products, f"{scratch_dir}/p", f"{scratch_dir}/pq")
+    loaded = rows(loads.transaction_load_job(spark, tx, f"{scratch_dir}/p",
+                                             f"{scratch_dir}/t", f"{scratch_dir}/tq"))
+    assert loaded == Counter([(d, 10, 5, 1, 2.0, 1)])
+    reasons = Counter((r["order_id"], r["reason"])
+                      for r in spark.read.parquet(f"{scratch_dir}/tq").collect())
+    assert reasons == Counter([(10, "duplicate_key"), (11, "duplicate_key"),
+                               (11, "duplicate_key"), (12, "orphan"), (13, "null")])
