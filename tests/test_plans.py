@@ -36,3 +36,12 @@ def test_top_journals_limits_before_the_global_window(spark):
     root = os.path.join(data_root(), "sf0.01")
     plan = plan_of(mentions.top_journals_report(spark, root))
     assert "WindowGroupLimit" in plan
+
+
+def test_spread_only_repartitions_narrow_inputs(spark):
+    from linkledger.config import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert "RoundRobinPartitioning" in plan_of(spread(narrow))
+    assert spread(wide) is wide
