@@ -284,3 +284,12 @@ def test_transaction_load_rules_on_invented_rows(spark, scratch_dir):
                       for r in spark.read.parquet(f"{scratch_dir}/tq").collect())
     assert reasons == Counter([(10, "duplicate_key"), (11, "duplicate_key"),
                                (11, "duplicate_key"), (12, "orphan"), (13, "null")])
+
+
+def test_report_command_line_json(spark, scratch_dir):
+    from linkledger import report_cli
+    from linkledger.plans import sales
+    root = os.path.join(data_root(), "sf0.001")
+    report_cli.main(["sales.daily_revenue", root, f"{scratch_dir}/out", "--format", "json"])
+    back = spark.read.schema("date date, ventes double").json(f"{scratch_dir}/out")
+    assert rows(back) == rows(sales.daily_revenue_report(spark, root))
