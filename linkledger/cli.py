@@ -18,11 +18,12 @@ from linkledger.plans.jobs import run_mention_job
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="linkledger",
                                      description="Drug-journal mention job")
-    parser.add_argument("drugs")
-    parser.add_argument("clinical_trials")
-    parser.add_argument("pubmed_csv")
-    parser.add_argument("pubmed_json")
-    parser.add_argument("output")
+    parser.add_argument("drugs", help="dictionary CSV (atccode, drug)")
+    parser.add_argument("clinical_trials",
+                        help="trials CSV (id, scientific_title, date, journal)")
+    parser.add_argument("pubmed_csv", help="articles CSV (id, title, date, journal)")
+    parser.add_argument("pubmed_json", help="articles as JSON array files")
+    parser.add_argument("output", help="root folder for publication/ and top_journals/")
     parser.add_argument("--single-file", action="store_true",
                         help="write each output as one part file")
     parser.add_argument("--multiline-csv", action="store_true",
