@@ -293,3 +293,10 @@ def test_report_command_line_json(spark, scratch_dir):
     report_cli.main(["sales.daily_revenue", root, f"{scratch_dir}/out", "--format", "json"])
     back = spark.read.schema("date date, ventes double").json(f"{scratch_dir}/out")
     assert rows(back) == rows(sales.daily_revenue_report(spark, root))
+
+
+def test_register_table_rejects_odd_names(spark, scratch_dir):
+    from linkledger.sources.tables import register_table
+    for bad in ("x; DROP TABLE y", "1abc", "a.b.c", ""):
+        with pytest.raises(ValueError):
+            register_table(spark, bad, scratch_dir)
