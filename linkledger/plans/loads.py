@@ -106,8 +106,9 @@ def transaction_load_job(spark: SparkSession, tx: DataFrame, products_table: str
     Every input row is tagged once (loaded, or rejected as ``null``,
     ``orphan`` or ``duplicate_key``) and the tagged rows are checkpointed, so
     the input is read and decided in a single pass; both writes then come
-    from the checkpoint. Keys already in the table are skipped, so a rerun
-    adds nothing.
+    from the checkpoint. A row whose key an earlier run loaded is rejected as
+    ``duplicate_key`` unless it equals the loaded row, so a rerun adds nothing
+    and a later correction is found in the quarantine.
     """
     ensure_checkpoint_dir(spark)
     current = ensure_table(spark, table, LOADED_TX)
@@ -130,10 +131,14 @@ def transaction_load_job(spark: SparkSession, tx: DataFrame, products_table: str
                            .when(F.col("_won").isNull(), "duplicate_key"))
                .select(*TX_COLUMNS, "reason")
                .checkpoint())
-    fresh = (decided.where(F.col("reason").isNull()).select(*TX_COLUMNS).distinct()
-             .join(current.select("order_id", "prod_id"), ["order_id", "prod_id"],
-                   "left_anti"))
-    rejected = decided.where(F.col("reason").isNotNull())
+    accepted = decided.where(F.col("reason").isNull()).select(*TX_COLUMNS).distinct()
+    key = ["order_id", "prod_id"]
+    loaded = current.select(*key, F.struct(*LOADED_TX.names).alias("_row"))
+    against = accepted.join(loaded, key, "left").checkpoint()
+    fresh = against.where(F.col("_row").isNull())
+    late = (against.where(F.col("_row") != F.struct(*LOADED_TX.names))
+            .select(*TX_COLUMNS, F.lit("duplicate_key").alias("reason")))
+    rejected = decided.where(F.col("reason").isNotNull()).unionByName(late)
     known = spark.read.schema(TX_QUARANTINE).parquet(quarantine)
     append_rows(fresh, table, LOADED_TX)
     # Multiset difference: rows quarantined by an earlier run are not added
@@ -215,9 +220,10 @@ def transactions_upsert_job(spark: SparkSession, target: str,
                             loads: list[tuple[str, DataFrame]],
                             loads_per_commit: int = 1) -> DataFrame:
     """Merge ``loads`` (load id, rows) in order into the versioned table at
-    ``target``. Loads at or before the last committed load id are skipped, so
-    a stopped run resumes where it left off and a repeated load changes
-    nothing.
+    ``target``. Each commit records its load id and the latest ``ingested_at``
+    that it merged. A later run takes the rows at or after that time from the
+    last load on, so a load that was merged while still arriving is completed,
+    a stopped run resumes where it left off, and a repeated one changes nothing.
 
     The winner of a key does not depend on the order rows arrive in, so
     ``loads_per_commit`` > 1 merges that many pending loads per rewrite (for
@@ -225,18 +231,24 @@ def transactions_upsert_job(spark: SparkSession, target: str,
     """
     marker = last_commit(spark, target)
     pending = [(i, rows) for i, rows in loads
-               if marker is None or i > marker["load_id"]]
+               if marker is None or i >= marker["load_id"]]
     for start in range(0, len(pending), max(1, loads_per_commit)):
         chunk = pending[start:start + max(1, loads_per_commit)]
         rows = chunk[0][1].select(*TX_COLUMNS)
         for _, more in chunk[1:]:
             rows = rows.unionByName(more.select(*TX_COLUMNS))
         if marker is not None:
-            rows = read_version(spark, target, marker["version"]).unionByName(rows)
-        load_id = chunk[-1][0]
-        version = commit_version(spark, target, latest_versions(rows),
-                                 {"load_id": load_id}, previous=marker)
-        marker = {"load_id": load_id, "version": version}
+            current = read_version(spark, target, marker["version"])
+            if chunk[0][0] == marker["load_id"]:
+                seen = F.lit(marker["ingested_at"]).cast(rows.schema["ingested_at"].dataType)
+                rows = rows.where(F.col("ingested_at") >= seen)
+                if latest_versions(rows).subtract(current.select(*TX_COLUMNS)).isEmpty():
+                    continue
+            rows = current.unionByName(rows)
+        rows = latest_versions(rows)
+        last = rows.agg(F.date_format(F.max("ingested_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        state = {"load_id": chunk[-1][0], "ingested_at": last}
+        marker = state | {"version": commit_version(spark, target, rows, state, previous=marker)}
     return read_current(spark, target)
 
 
