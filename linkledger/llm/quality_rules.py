@@ -114,7 +114,10 @@ def passing(docs: DataFrame, version: str = "v2", id_col: str = "doc_id",
     """The documents that a policy keeps, with all their columns."""
     whole = docs.select(id_col, text_col, F.struct(*docs.columns).alias("whole_row"))
     judged = apply_policy(quality_ledger(whole, id_col, text_col, "whole_row"), version)
-    return judged.filter("kept").select("whole_row.*")
+    # The row number ties the filter to this place: pushed below the
+    # measurements, it would repeat their expressions many times over.
+    return (judged.withColumn("place", F.monotonically_increasing_id())
+            .filter("kept and place >= 0").select("whole_row.*"))
 
 
 def ablation(ledger: DataFrame) -> DataFrame:
