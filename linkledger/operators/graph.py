@@ -7,6 +7,8 @@ a lost executor only recomputes from the last checkpoint.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,7 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return fwd.unionByName(back).distinct()
 
 
-def propagate_min_label(edges: DataFrame, labels: DataFrame,
-                        max_rounds: int = 1000) -> DataFrame:
+def propagate_min_label(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Connected-component labelling by repeated min-propagation.
 
     ``edges`` holds (src, dst) in both directions; ``labels`` holds
@@ -36,7 +37,7 @@ def propagate_min_label(edges: DataFrame, labels: DataFrame,
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
     current = labels.checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offers = (edges.join(current.withColumnRenamed("node", "src"), "src")
                   .where(F.col("label").isNotNull())
                   .groupBy(F.col("dst").alias("node"))

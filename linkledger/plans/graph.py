@@ -21,11 +21,6 @@ def _vertex(kind: str, col: str) -> F.Column:
     return F.concat(F.lit(kind + _SEP), F.col(col))
 
 
-def _split_vertex(col: str = "node") -> list[F.Column]:
-    parts = F.split(F.col(col), _SEP, 2)
-    return [parts[0].alias("type"), parts[1].alias("name")]
-
-
 def adjacency(edges: DataFrame) -> DataFrame:
     """Distinct drug-journal links as vertex ids, in both directions."""
     links = edges.select(_vertex("drug", "drug").alias("d"),
@@ -33,7 +28,7 @@ def adjacency(edges: DataFrame) -> DataFrame:
     return undirected(links, "d", "j")
 
 
-def drug_journal_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def drug_journal_components(edges: DataFrame) -> DataFrame:
     """(type, name, component): component is the smallest journal name in
     the vertex's connected component.
 
@@ -47,7 +42,7 @@ def drug_journal_components(edges: DataFrame, max_rounds: int = 1000) -> DataFra
     links = edges.select("drug", "journal").distinct().checkpoint()
     journals = links.select("journal").distinct().withColumn("label", F.col("journal"))
     journals = journals.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         drugs = (links.join(journals, "journal").groupBy("drug")
                  .agg(F.min("label").alias("label")))
         offers = (links.join(drugs, "drug").groupBy("journal")
