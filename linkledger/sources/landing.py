@@ -1,41 +1,53 @@
 """Raw landed files, given as a table of lines (file_name, line_no, line).
 
-Two ways in:
+Two ways in, with the same parsers:
 
 * :func:`parse_csv_lines` / :func:`parse_json_files` parse straight from the
-  lines table. A CSV record is one line, so CSV parsing is a per-row
-  ``from_csv`` with no grouping at all; a JSON file is one array document, so
-  its lines are gathered per file (a file is the unit the format allows) and
-  parsed with ``from_json``.
+  lines table. A CSV record is one line, so CSV parsing needs no grouping; a
+  JSON file is one array document, so its lines are gathered per file (a file
+  is the unit the format allows).
 * :func:`materialise` writes every landed file back out as a real file (one
-  folder per file name) so that Spark's own CSV and text readers can read the
-  landing zone as they would in production.
+  folder per file name), and :func:`read_landed_csv` / :func:`read_landed_json`
+  read such a landing zone as they would in production.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
+from linkledger.config import ship_by_value
 from linkledger.schemas import ARTICLES
 
 # Fields of a landed record, bound by position (CSV) or by key (JSON).
 RECORD = ARTICLES
-RECORD_DDL = ", ".join(f"{f.name} STRING" for f in RECORD.fields)
-RECORD_ARRAY = ArrayType(StructType(RECORD.fields))
 # Landed files are trials or articles by the start of their base name.
 TRIAL_FILE = r"(^|/)clinical_trials_[^/]*$"
 ARTICLE_FILE = r"(^|/)pubmed_[^/]*$"
 # A line holding only characters up to U+0020 carries no record.
 _EMPTY_LINE = r"^[\x00-\x20]*$"
+# One field after its comma: plain text and quoted parts, the last of which may
+# lack its closing quote. Possessive, so long fields need no backtracking.
+_CSV_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+# Reads a CSV file as whole lines without its header: no quotes, and a
+# separator that is no character.
+CSV_LINES = {"header": True, "sep": "\uffff", "quote": ""}
 
 
 def csv_records(line_col: str = "line") -> F.Column:
     """Parse one CSV line into the four fields: commas split outside double
-    quotes, enclosing quotes are removed, empty fields are null, missing
-    trailing fields are null and extra fields are dropped."""
-    return F.from_csv(F.col(line_col), RECORD_DDL, {"mode": "PERMISSIVE"})
+    quotes, one pair of enclosing quotes is removed and the text inside kept as
+    it is, empty fields are null, missing trailing fields are null and extra
+    fields are dropped."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col(line_col)), F.lit(_CSV_FIELD), F.lit(1))
+    quoted = lambda x: (F.length(x) > 1) & x.startswith('"') & x.endswith('"')
+    bare = F.transform(fields, lambda x: F.nullif(
+        F.when(quoted(x), F.substring(x, F.lit(2), F.length(x) - 2)).otherwise(x), F.lit("")))
+    return F.struct(*[F.get(bare, i).alias(name) for i, name in enumerate(RECORD.names)])
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
@@ -57,14 +69,52 @@ def json_documents(lines: DataFrame) -> DataFrame:
                            F.array_join(F.col("l.line"), "\n").alias("text"))
 
 
+class _Number(str):
+    """A JSON number as written."""
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _field_text(value) -> str | None:
+    if value is None:
+        return None
+    if not isinstance(value, str):
+        value = json.dumps(value, ensure_ascii=False)
+    # An escaped half of a surrogate pair is no character.
+    return value.encode("utf-8", "replace").decode("utf-8")
+
+
+def decode_records(text: str | None) -> list[dict] | None:
+    """The records of one JSON document, or None unless it is one array of
+    objects in strict JSON. Numbers keep their text; a nested value gives its
+    JSON text, in which numbers stand as strings."""
+    try:
+        found = json.loads(text or "", parse_int=_Number, parse_float=_Number,
+                           parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(found, list) or not all(isinstance(x, dict) for x in found):
+        return None
+    return [{name: _field_text(x.get(name)) for name in RECORD.names} for x in found]
+
+
 def parse_json_documents(docs: DataFrame) -> DataFrame:
     """Parse (file_name, text) documents holding one array of objects.
 
     Returns (file_name, records) where records is null for a document that
-    is not valid JSON as a whole.
+    is not valid as a whole. Spark's own JSON parser accepts text after the
+    array and rewrites numbers, so Python's strict one decodes each batch.
     """
-    return docs.select("file_name", F.from_json("text", RECORD_ARRAY,
-                                                {"mode": "PERMISSIVE"}).alias("records"))
+    ship_by_value(__name__)
+    kind = pa.list_(pa.struct([(name, pa.string()) for name in RECORD.names]))
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: string' for name in RECORD.names)}>>")
+    def records(texts: pa.Array) -> pa.Array:
+        return pa.array([decode_records(t) for t in texts.to_pylist()], kind)
+
+    return docs.select("file_name", records("text").alias("records"))
 
 
 def json_records(parsed: DataFrame) -> DataFrame:
@@ -100,19 +150,17 @@ def materialise(lines: DataFrame, root: str) -> None:
 
 
 def read_landed_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Records of every landed CSV file, read by Spark's CSV reader with a
-    header and the fixed all-string schema: (file_name, id, title, date,
-    journal)."""
-    df = (spark.read.schema(StructType(RECORD.fields)).option("header", True)
-          .option("enforceSchema", True).option("basePath", root)
-          .csv(f"{root.rstrip('/')}/file_name=*.csv"))
-    return df.select("file_name", *[f.name for f in RECORD.fields])
+    """Records of every landed CSV file, without its header: (file_name, id,
+    title, date, journal)."""
+    lines = (spark.read.schema("line string, file_name string").options(**CSV_LINES).csv(root)
+             .where(F.col("file_name").endswith(".csv") & ~F.col("line").rlike(_EMPTY_LINE)))
+    return lines.select("file_name", csv_records().alias("r")).select("file_name", "r.*")
 
 
 def read_landed_json(spark: SparkSession, root: str) -> DataFrame:
     """Every landed JSON file as one document: (file_name, records), with
     null records for an invalid file."""
-    docs = (spark.read.option("basePath", root)
-            .text(f"{root.rstrip('/')}/file_name=*.json", wholetext=True)
+    docs = (spark.read.schema("value string, file_name string").text(root, wholetext=True)
+            .where(F.col("file_name").endswith(".json"))
             .select("file_name", F.col("value").alias("text")))
     return parse_json_documents(docs)

@@ -136,3 +136,44 @@ def test_article_union_on_the_landing_table(spark, scale):
         want[(*vals, "json")] += n
     got = Counter(tuple(r) for r in jobs.article_sources_union(df).collect())
     assert got == want and sum(want.values()) > 0
+
+
+# Documents made up for the test; None marks those that are not one array of objects.
+DOCUMENTS = {
+    '[{"id": 1.10, "title": 1e3, "date": -0, "journal": true}]': [("1.10", "1e3", "-0", "true")],
+    '[{"id": "a\\ud800", "title": {"x": [1]}}]': [("a?", '{"x": ["1"]}', None, None)],
+    "[]": [], '{"id": "1"}': None, '[{"id": "1"}] junk': None, '[{"id": "1"}][{"id": "2"}]': None,
+    "[{'id': '1'}]": None, '[null, {"id": "1"}]': None, '[{"id": 012}]': None, '[{"id": NaN}]': None,
+    '[{"id": "1"}, ]': None, '[{"id": "1"': None, "": None,
+}
+CSV_FIELDS = {
+    r'"a \xe9\",2020,J': (r"a \xe9" + "\\", "2020", "J", None),
+    '"say ""hi"" now",b': ('say ""hi"" now', "b", None, None),
+    r"a\\b,,c": (r"a\\b", None, "c", None),
+    ',x, y ,"",z': (None, "x", " y ", None),
+    'a,"open, to the end': ("a", '"open, to the end', None, None),
+    "x" * 50_000 + ",y": ("x" * 50_000, "y", None, None),
+}
+
+
+def test_strict_documents_and_exact_fields(spark, scratch_dir):
+    docs = list(DOCUMENTS)
+    rows = [(f"in/pubmed_{i}.json", 1, d) for i, d in enumerate(docs)]
+    rows += [("in/pubmed_x.csv", i + 1, line) for i, line in enumerate(["id", *CSV_FIELDS])]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    landing.materialise(lines, f"{scratch_dir}/landing")
+    for parsed in (landing.parse_json_documents(landing.json_documents(lines)),
+                   landing.read_landed_json(spark, f"{scratch_dir}/landing")):
+        got = {r[0]: None if r[1] is None else [tuple(x) for x in r[1]] for r in parsed.collect()}
+        assert got == {f"in/pubmed_{i}.json": DOCUMENTS[d] for i, d in enumerate(docs)}
+    for records in (landing.parse_csv_lines(lines).drop("line_no"),
+                    landing.read_landed_csv(spark, f"{scratch_dir}/landing")):
+        assert Counter(tuple(r)[1:] for r in records.collect()) == Counter(CSV_FIELDS.values())
+
+
+def test_landing_zone_with_one_format_or_none(spark, lines, scratch_dir):
+    for name, part in (("csv", lines.where("file_name like '%.csv'")), ("none", lines.limit(0))):
+        root = f"{scratch_dir}/{name}"
+        landing.materialise(part, root)
+        assert landing.read_landed_json(spark, root).count() == 0
+        assert landing.read_landed_csv(spark, root).count() == (3 if name == "csv" else 0)
