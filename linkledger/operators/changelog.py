@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.config import ship_by_value
-from linkledger.operators.graph import propagate_min_label, undirected
+from linkledger.operators.graph import component_labels, undirected
 from linkledger.schemas import PRODUCT_HISTORY
 
 _REPLAY_INPUT = ("component", "is_change", "change_id", "changed_at", "op",
@@ -44,8 +44,7 @@ def replay_changes(rows: pd.DataFrame) -> pd.DataFrame:
         op = (c.op or "").upper()
         at = c.changed_at
         pid = int(c.product_id)
-        new_id = _value(c.new_product_id)
-        new_id = pid if new_id is None else int(new_id)
+        new_id = int(c.new_product_id)
         if op == "INSERT":
             if new_id in state:
                 close(new_id, at)
@@ -81,9 +80,8 @@ def _components(changes: DataFrame) -> DataFrame:
     links = changes.where(F.col("new_product_id").isNotNull()
                           & (F.col("new_product_id") != F.col("product_id")))
     edges = undirected(links, "product_id", "new_product_id")
-    labels = propagate_min_label(edges, ids.withColumn("label", F.col("node")))
-    return labels.select(F.col("node").alias("product_id"),
-                         F.col("label").alias("component"))
+    return ids.join(component_labels(edges), "node", "left").select(
+        F.col("node").alias("product_id"), F.coalesce("label", "node").alias("component"))
 
 
 def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
@@ -93,19 +91,21 @@ def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
     version each and are not replayed.
     """
     ship_by_value(__name__)
+    # Id columns hold no nulls on their way to pandas, which would turn them
+    # into floats and lose digits of large ids.
     comp = _components(changes)
     start = products.select("product_id", "product_type", "product_name")
     untouched = start.join(comp, "product_id", "left_anti")
     touched_start = start.join(comp, "product_id").select(
         "component", F.lit(False).alias("is_change"),
-        F.lit(None).cast("long").alias("change_id"),
+        F.lit(0).cast("long").alias("change_id"),
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("string").alias("op"), "product_id",
-        F.lit(None).cast("long").alias("new_product_id"),
+        F.col("product_id").alias("new_product_id"),
         "product_type", "product_name")
     change_rows = changes.join(comp, "product_id").select(
         "component", F.lit(True).alias("is_change"), "change_id", "changed_at", "op",
-        "product_id", "new_product_id",
+        "product_id", F.coalesce("new_product_id", "product_id").alias("new_product_id"),
         F.col("new_product_type").alias("product_type"),
         F.col("new_product_name").alias("product_name"))
     replayed = (touched_start.unionByName(change_rows)

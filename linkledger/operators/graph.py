@@ -1,20 +1,15 @@
 """Iterative graph operators written as repeated joins and aggregates.
 
-Each iteration is one Spark job; lineage is cut with a reliable
-``checkpoint()`` every few rounds (written under ``spark.checkpoint.dir``), so
-a lost executor only recomputes from the last checkpoint.
+Lineage is cut between rounds by results written under
+``spark.checkpoint.dir``, so a lost executor only costs the work since then.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.config import ensure_checkpoint_dir
-
-CHECKPOINT_EVERY = 5
+from linkledger.config import ensure_checkpoint_dir, scratch_path
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -24,90 +19,51 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return fwd.unionByName(back).distinct()
 
 
-def propagate_min_label(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Connected-component labelling by repeated min-propagation.
-
-    ``edges`` holds (src, dst) in both directions; ``labels`` holds
-    (node, label) with a null label for nodes that only inherit one. Each round
-    every node takes the smallest label among itself and its neighbours; the
-    loop stops when no label changes, so every node ends with the smallest
-    initial label of its component.
-    """
-    spark = labels.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    current = labels.checkpoint()
-    for round_no in count(1):
-        offers = (edges.join(current.withColumnRenamed("node", "src"), "src")
-                  .where(F.col("label").isNotNull())
-                  .groupBy(F.col("dst").alias("node"))
-                  .agg(F.min("label").alias("offer")))
-        changed_col = ((F.col("offer") < F.col("label"))
-                       | (F.col("label").isNull() & F.col("offer").isNotNull()))
-        nxt = (current.join(offers, "node", "left")
-               .select("node", F.least("label", "offer").alias("label"),
-                       F.coalesce(changed_col, F.lit(False)).alias("changed")))
-        nxt = nxt.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else nxt.cache()
-        changed = nxt.where(F.col("changed")).limit(1).count()
-        current.unpersist()
-        current = nxt.drop("changed")
-        if changed == 0:
-            break
-    # Hand back a checkpointed result, not the chain of rounds behind it.
-    return current.checkpoint()
+def _written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back. Unlike a checkpoint,
+    a table has a measured size; estimates carried from round to round would
+    multiply without bound."""
+    path = scratch_path(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 400, rounds_per_job: int = 5) -> DataFrame:
-    """PageRank over an undirected simple graph given as (src, dst) in both
-    directions (every node has at least one edge).
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Connected components: (node, label), label being the smallest node of
+    the component. ``edges`` holds (src, dst) in both directions.
 
-    rank(v) = (1 - damping) / N + damping * sum over neighbours u of
-    rank(u) / degree(u). Power iteration from the uniform vector:
-    ``rounds_per_job`` rounds are planned lazily and then checkpointed
-    together; iteration stops once no rank moved by more than ``tol`` over
-    those rounds.
+    Each round every node takes the smallest label among its neighbours, then
+    the label of the node that its own label names. That second step doubles
+    the distance a label travels, so long chains need few rounds; the loop ends
+    when no label changes.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    degrees = edges.groupBy(F.col("src").alias("node")).agg(
-        F.count(F.lit(1)).cast("double").alias("degree"))
-    parts = spark.sparkContext.defaultParallelism
-    links = (edges.join(degrees.withColumnRenamed("node", "src"), "src")
-             .repartition(parts, "src").checkpoint())
-    n = degrees.count()
-    if n == 0:
-        return degrees.select("node", F.lit(0.0).alias("rank"))
-    teleport = (1.0 - damping) / n
-    ranks = degrees.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    done = 0
-    while done < max_rounds:
-        nxt = ranks
-        for _ in range(rounds_per_job):
-            shares = (links.join(nxt.withColumnRenamed("node", "src"), "src")
-                      .groupBy(F.col("dst").alias("node"))
-                      .agg(F.sum(F.col("rank") / F.col("degree")).alias("s")))
-            nxt = shares.select("node",
-                                (F.lit(teleport) + damping * F.col("s")).alias("rank"))
-        nxt = nxt.checkpoint()
-        done += rounds_per_job
-        moved = (nxt.join(ranks.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks = nxt
-        if moved is not None and moved <= tol:
-            break
-    return ranks
-
-
-def pagerank_bipartite(links: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                       max_sweeps: int = 300, sweeps_per_job: int = 5) -> DataFrame:
+    edges = _written(edges)
+    current = _written(edges.groupBy(F.col("src").alias("node"))
+                       .agg(F.least(F.min("dst"), F.col("src")).alias("label")))
+    while True:
+        offers = (edges.join(current.withColumnRenamed("node", "src"), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
+        moved = current.join(offers, "node").select(
+            "node", F.least("label", "offer").alias("label"), F.col("label").alias("before"))
+        named = moved.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        current = _written(moved.join(named, "label").select(
+            "node", F.least("label", "further").alias("label"), "before"))
+        done = current.where(F.col("label") != F.col("before")).isEmpty()
+        current = current.drop("before")
+        if done:
+            return current
+
+
+def pagerank_bipartite(links: DataFrame, damping: float = 0.85, tol: float = 1e-8,
+                       sweeps_per_job: int = 5) -> DataFrame:
     """PageRank of an undirected bipartite graph given as distinct (left,
     right) links; returns (side, node, rank) with side 'left' or 'right'.
 
-    Same fixed point as :func:`pagerank`, reached by block Gauss-Seidel:
-    each sweep updates the right side from the left ranks, then the left
-    side from the fresh right ranks. A sweep reads every link once, like one
-    power-iteration round, but shrinks the error by ``damping`` squared.
+    rank(v) = (1 - damping) / N + damping * sum over neighbours u of
+    rank(u) / degree(u), reached by block Gauss-Seidel: each sweep updates the
+    right side from the left ranks, then the left side from the fresh right
+    ranks, which shrinks the error by ``damping`` squared. Sweeps go on until
+    no rank moves by more than its ``tol``-th part, whatever the graph's size.
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
@@ -126,8 +82,7 @@ def pagerank_bipartite(links: DataFrame, damping: float = 0.85, tol: float = 1e-
     # when there is no teleport), which is close to the fixed point.
     left = left_deg.select("left", (F.lit(teleport) + damping * F.col("ld")
                                     / F.lit(2.0 * edges_n)).alias("rank")).checkpoint()
-    done = 0
-    while done < max_sweeps:
+    while True:
         new_left = left
         for _ in range(sweeps_per_job):
             new_right = (weighted.join(new_left, "left")
@@ -137,11 +92,10 @@ def pagerank_bipartite(links: DataFrame, damping: float = 0.85, tol: float = 1e-
                         .groupBy("left").agg(F.sum(F.col("rank") / F.col("rd")).alias("s"))
                         .select("left", (F.lit(teleport) + damping * F.col("s")).alias("rank")))
         new_left = new_left.checkpoint()
-        done += sweeps_per_job
         moved = (new_left.join(left.withColumnRenamed("rank", "old"), "left")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
+                 .agg(F.max(F.abs(F.col("rank") / F.col("old") - 1))).first()[0])
         left = new_left
-        if moved is not None and moved <= tol:
+        if moved <= tol:
             break
     right = (weighted.join(left, "left").groupBy("right")
              .agg(F.sum(F.col("rank") / F.col("ld")).alias("s"))

@@ -1,23 +1,15 @@
-"""Set similarity between groups (Jaccard), exact and approximate.
-
-Input is a relation of distinct (group, item) pairs. Neither operator forms
-all pairs of groups:
-
-* :func:`jaccard_pairs` is exact. It uses prefix filtering: items are
-  ordered globally from rarest to most common, and two sets with Jaccard at
-  least ``t`` must share an item among the first ``|s| - ceil(t |s|) + 1`` of
-  each. Common items are therefore rarely in a prefix, candidates stay few,
-  and each candidate's overlap is then counted exactly.
-* :func:`approx_jaccard_pairs` uses MinHash signatures with banded locality
-  sensitive hashing (``bands`` bands of ``rows`` hashes): pairs sharing a
-  band become candidates, whose Jaccard is then computed exactly. Each
-  group's signature is folded from its items with higher-order functions.
+"""Set similarity between groups (Jaccard).
+
+Input is a relation of distinct (group, item) pairs. :func:`jaccard_pairs` never
+forms all pairs of groups. It uses prefix filtering: items are ordered from
+rarest to most common, and two sets with Jaccard at least ``t`` must share an
+item among the first ``|s| - ceil(t |s|) + 1`` of each. Common items are
+therefore rarely in a prefix, candidates stay few, and each candidate's overlap
+is then counted exactly.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,65 +43,17 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     sets = materialise_sets(sets)
     sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     freq = sets.groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
-    # One row per distinct item: the global order is a sort of the item
-    # vocabulary, not of the data.
-    order = freq.select("item", F.row_number().over(
-        Window.orderBy("freq", "item")).alias("item_rank"))
-    ranked = sets.join(order, "item").join(sizes, "group")
-    pos = F.row_number().over(Window.partitionBy("group").orderBy("item_rank"))
-    prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size")) + 1
+    ranked = sets.join(freq, "item").join(sizes, "group")
+    pos = F.row_number().over(Window.partitionBy("group").orderBy("freq", "item"))
+    # Rounding must not shorten a prefix, so products are taken a little lower.
+    prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size") - 1e-9) + 1
     prefixes = (ranked.withColumn("pos", pos).where(F.col("pos") <= prefix_len)
                 .select("group", "item", "size"))
     pa = prefixes.select(F.col("group").alias("a"), "item", F.col("size").alias("sa"))
     pb = prefixes.select(F.col("group").alias("b"), "item", F.col("size").alias("sb"))
     candidates = (pa.join(pb, "item").where(F.col("a") < F.col("b"))
-                  .where((F.col("sb") >= threshold * F.col("sa"))
-                         & (F.col("sa") >= threshold * F.col("sb")))
+                  .where((F.col("sb") >= threshold * F.col("sa") - 1e-9)
+                         & (F.col("sa") >= threshold * F.col("sb") - 1e-9))
                   .select("a", "b").distinct())
     return (_overlaps(candidates, sets, sizes)
             .where(F.col("jaccard") >= threshold).select("a", "b", "shared", "jaccard"))
-
-
-def lsh_shape(threshold: float, recall: float = 0.99999, rows: int = 3) -> int:
-    """Bands needed so a pair at ``threshold`` collides with probability
-    ``recall`` when each band holds ``rows`` MinHash values."""
-    p = threshold ** rows
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - p)))
-
-
-def approx_jaccard_pairs(sets: DataFrame, threshold: float, report: float | None = None,
-                         rows: int = 3, bands: int | None = None,
-                         seed: int = 17) -> DataFrame:
-    """Pairs whose Jaccard is at least ``threshold`` with high probability;
-    candidates found by MinHash LSH are verified exactly and kept when their
-    Jaccard is at least ``report`` (default: ``threshold``)."""
-    bands = bands or lsh_shape(threshold, rows=rows)
-    report = threshold if report is None else report
-    sets = materialise_sets(sets)
-    hashes = bands * rows
-    sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
-    seeds = F.sequence(F.lit(0), F.lit(hashes - 1))
-
-    def item_hashes(item):
-        return F.transform(seeds, lambda h: F.xxhash64(item, h, F.lit(seed)))
-
-    # One signature per group: an element-wise minimum folded over the
-    # group's items with higher-order functions (no per-hash explode). A
-    # group's item list is bounded by the item vocabulary.
-    signatures = (sets.groupBy("group").agg(F.collect_list("item").alias("items"))
-                  .select("group", F.aggregate(
-                      F.slice("items", 2, F.size("items")),
-                      item_hashes(F.col("items")[0]),
-                      lambda acc, x: F.zip_with(acc, item_hashes(x),
-                                                lambda u, v: F.least(u, v)))
-                      .alias("sig")))
-    banded = signatures.select(
-        "group", F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.lit(bands - 1)),
-            lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "key"))
-    a = banded.select(F.col("group").alias("a"), "band", "key")
-    b = banded.select(F.col("group").alias("b"), "band", "key")
-    candidates = (a.join(b, ["band", "key"]).where(F.col("a") < F.col("b"))
-                  .select("a", "b").distinct())
-    return (_overlaps(candidates, sets, sizes)
-            .where(F.col("jaccard") >= report).select("a", "b", "shared", "jaccard"))

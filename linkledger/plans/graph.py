@@ -9,58 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.config import ensure_checkpoint_dir
-from linkledger.operators.graph import pagerank_bipartite, undirected
-from linkledger.operators.similarity import approx_jaccard_pairs, jaccard_pairs
+from linkledger.operators.graph import component_labels, pagerank_bipartite, undirected
+from linkledger.operators.similarity import jaccard_pairs
 from linkledger.plans.mentions import SQL_EDGES, edges_from_tables
 
-_SEP = "\u0000"
-
-
-def _vertex(kind: str, col: str) -> F.Column:
-    return F.concat(F.lit(kind + _SEP), F.col(col))
-
-
-def adjacency(edges: DataFrame) -> DataFrame:
-    """Distinct drug-journal links as vertex ids, in both directions."""
-    links = edges.select(_vertex("drug", "drug").alias("d"),
-                         _vertex("journal", "journal").alias("j")).distinct()
-    return undirected(links, "d", "j")
-
 
 def drug_journal_components(edges: DataFrame) -> DataFrame:
     """(type, name, component): component is the smallest journal name in
-    the vertex's connected component.
-
-    Each round moves labels two hops over the bipartite graph: every drug
-    takes the smallest label of its journals, then every journal the
-    smallest label of its drugs (or keeps its own). Rounds are checkpointed
-    and stop when no journal label changes.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select("drug", "journal").distinct().checkpoint()
-    journals = links.select("journal").distinct().withColumn("label", F.col("journal"))
-    journals = journals.checkpoint()
-    while True:
-        drugs = (links.join(journals, "journal").groupBy("drug")
-                 .agg(F.min("label").alias("label")))
-        offers = (links.join(drugs, "drug").groupBy("journal")
-                  .agg(F.min("label").alias("offer")))
-        nxt = (journals.join(offers, "journal")
-               .select("journal", F.least("label", "offer").alias("label"),
-                       (F.col("offer") < F.col("label")).alias("changed"))
-               .checkpoint())
-        changed = nxt.where(F.col("changed")).limit(1).count()
-        journals = nxt.drop("changed")
-        if changed == 0:
-            break
-    drugs = (links.join(journals, "journal").groupBy("drug")
-             .agg(F.min("label").alias("component")))
-    return (journals.select(F.lit("journal").alias("type"), F.col("journal").alias("name"),
-                            F.col("label").alias("component"))
-            .unionByName(drugs.select(F.lit("drug").alias("type"),
-                                      F.col("drug").alias("name"), "component")))
+    the vertex's connected component."""
+    # A leading digit tells the two kinds of vertex apart and makes the
+    # smallest vertex of a component a journal.
+    links = edges.select(F.concat(F.lit("0"), "journal").alias("journal"),
+                         F.concat(F.lit("1"), "drug").alias("drug")).distinct()
+    name = lambda col: F.expr(f"substring({col}, 2)")
+    return component_labels(undirected(links, "journal", "drug")).select(
+        F.when(F.col("node").startswith("0"), "journal").otherwise("drug").alias("type"),
+        name("node").alias("name"), name("label").alias("component"))
 
 
 def drug_journal_components_report(spark: SparkSession, root: str) -> DataFrame:
@@ -98,13 +62,15 @@ def journal_similarity_report(spark: SparkSession, root: str) -> DataFrame:
     return journal_similarity(edges_from_tables(spark, root))
 
 
-def approx_journal_similarity(edges: DataFrame, threshold: float = 0.6,
-                              report: float = 0.5) -> DataFrame:
-    """Journal pairs found by MinHash LSH (near-certain for Jaccard >=
-    ``threshold``), reported when their Jaccard is at least ``report``."""
-    pairs = approx_jaccard_pairs(journal_drug_sets(edges), threshold, report)
-    return pairs.select(F.col("a").alias("journal_a"), F.col("b").alias("journal_b"),
-                        F.col("jaccard").cast("double").alias("jaccard_estimate"))
+def approx_journal_similarity(edges: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """Journal pairs with strongly overlapping drug sets, none missed.
+
+    The higher threshold shortens the prefixes that propose candidates, which
+    keeps this cheaper than :func:`journal_similarity` on large catalogues.
+    """
+    return jaccard_pairs(journal_drug_sets(edges), threshold).select(
+        F.col("a").alias("journal_a"), F.col("b").alias("journal_b"),
+        F.col("jaccard").cast("double").alias("jaccard_estimate"))
 
 
 def approx_journal_similarity_report(spark: SparkSession, root: str) -> DataFrame:

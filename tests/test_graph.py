@@ -57,7 +57,7 @@ def test_pagerank_solves_the_linear_system(spark, small_graph):
     assert max(abs(got[nodes[i]] - want[i]) / want[i] for i in range(n)) < 1e-8
 
 
-def test_lsh_similarity_within_bounds(spark):
+def test_approximate_similarity_misses_no_pair(spark):
     root = os.path.join(data_root(), "sf0.01")
     exact = {(a, b): j for a, b, _, j in duck(root).execute(
         graph.JOURNAL_SIMILARITY_SQL.replace(">= 0.5", ">= 0.0")).fetchall()}
@@ -67,18 +67,12 @@ def test_lsh_similarity_within_bounds(spark):
     assert all(exact.get(k, 0.0) >= 0.4 and abs(exact[k] - v) <= 0.1 for k, v in got.items())
 
 
-def test_generic_and_bipartite_pagerank_agree(spark, small_graph):
-    from linkledger.operators.graph import pagerank
-    root, _, _ = small_graph
-    edges = mentions.edges_from_tables(spark, root)
-    generic = {tuple(r[:2]): r[2] for r in graph.drug_journal_pagerank(edges).collect()}
-    undirected_ranks = pagerank(graph.adjacency(edges)).collect()
-    other = {}
-    for r in undirected_ranks:
-        kind, name = r["node"].split("\u0000", 1)
-        other[(kind, name)] = r["rank"]
-    assert generic.keys() == other.keys()
-    assert max(abs(generic[k] - other[k]) / other[k] for k in generic) < 1e-8
+def test_long_chain_is_one_component(spark):
+    from linkledger.operators.graph import component_labels, undirected
+    order = np.random.default_rng(1).permutation(300).tolist()
+    links = spark.createDataFrame([*zip(order, order[1:]), (1000, 1001)], "src long, dst long")
+    got = {r.node: r.label for r in component_labels(undirected(links)).collect()}
+    assert got == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000}
 
 
 def test_empty_graph(spark):
