@@ -150,6 +150,31 @@ def article_sources_union_report(spark: SparkSession, root: str) -> DataFrame:
     return article_sources_union(read_table(spark, root, "landing_lines"))
 
 
+def landing_file_audit(lines: DataFrame) -> DataFrame:
+    """Per landed file: kind, number of lines, records parsed, and whether it
+    was set aside as an invalid JSON document."""
+    is_csv, is_json = (F.col("file_name").endswith(end) for end in (".csv", ".json"))
+    files = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if((F.col("line_no") > 1) & ~landing.is_blank("line")).alias("body"))
+    parsed = landing.parse_json_documents(landing.json_documents(lines)).select(
+        "file_name", F.col("records").isNull().alias("invalid"),
+        F.coalesce(F.size("records"), F.lit(0)).alias("objects"))
+    return files.join(parsed, "file_name", "left").select(
+        "file_name", F.when(is_csv, "csv").when(is_json, "json").otherwise("other").alias("kind"),
+        "lines", F.when(is_csv, F.col("body")).when(is_json, F.greatest("objects", F.lit(0)))
+        .otherwise(0).cast("long").alias("records"),
+        F.coalesce("invalid", F.lit(False)).alias("invalid"))
+
+
+def landing_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of first deliveries and of files that suppliers sent again."""
+    first, resent = (landing_file_audit(read_table(spark, root, name)).select(
+        F.lit(delivery).alias("delivery"), "*")
+        for name, delivery in (("landing_lines", "first"), ("landing_resends", "resend")))
+    return first.unionByName(resent)
+
+
 # --- JSON Lines export ------------------------------------------------------------------
 
 def export_json_lines(spark: SparkSession, df: DataFrame, path: str,

@@ -10,13 +10,17 @@ from pyspark.sql.types import StructField, StructType, StringType
 
 from linkledger.config import ensure_checkpoint_dir, scratch_path
 from linkledger.operators import changelog
+from linkledger.operators.merging import full_merge_as_union
 from linkledger.plans.quality import TX_COLUMNS, TX_REQUIRED
+from linkledger.plans.sales import (
+    DECORATION, FURNITURE, PERIOD_END, PERIOD_START, category_client_revenue, daily_revenue,
+)
 from linkledger.schemas import (
     PRODUCT_NAME_WIDTH, PRODUCT_TYPE_WIDTH, PRODUCTS, TRANSACTIONS,
 )
 from linkledger.sources.tables import (
     append_rows, commit_version, ensure_table, last_commit, read_current, read_table,
-    read_version,
+    read_version, register_table,
 )
 
 LOADED_TX = StructType([f for f in TRANSACTIONS.fields if f.name != "ingested_at"])
@@ -156,6 +160,45 @@ def transaction_load_report(spark: SparkSession, root: str) -> DataFrame:
                                 f"{base}/quarantine")
 
 
+# --- both sales tables --------------------------------------------------------------
+
+def sales_tables_job(spark: SparkSession, tx: DataFrame, products: DataFrame, base: str,
+                     database: str, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
+    """Load both typed tables under ``base``, make them addressable in SQL as
+    ``<database>.PRODUCT_NOMENCLATURE`` and ``<database>.TRANSACTION``, and
+    report from them: daily revenue of the period to ``<base>/daily_revenue``,
+    and each client's furniture and decoration totals as the result.
+
+    A total is null where the client has no row of that category, and 0 where
+    its purchases are worth nothing. A rerun with the same input adds nothing.
+    """
+    paths = {name: f"{base}/{name}" for name in ("PRODUCT_NOMENCLATURE", "TRANSACTION")}
+    product_load_job(spark, products, paths["PRODUCT_NOMENCLATURE"], f"{base}/product_quarantine")
+    transaction_load_job(spark, tx, paths["PRODUCT_NOMENCLATURE"], paths["TRANSACTION"],
+                         f"{base}/transaction_quarantine")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, path in paths.items():
+        register_table(spark, f"{database}.{name}", path)
+        spark.catalog.refreshTable(f"{database}.{name}")
+    catalogue, sold = (spark.table(f"{database}.{name}") for name in paths)
+    daily_revenue(sold, start, end).write.mode("overwrite").parquet(f"{base}/daily_revenue")
+
+    def totals(category: str, name: str) -> DataFrame:
+        # Kept, so that both merges see the same sums to the last digit.
+        return (category_client_revenue(sold, catalogue, category, start, end)
+                .withColumnRenamed("ventes", name).checkpoint())
+
+    return full_merge_as_union(totals(FURNITURE, "ventes_meuble"), totals(DECORATION, "ventes_deco"),
+                               "client_id", "ventes_meuble", "ventes_deco")
+
+
+def sales_tables_report(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "sales_tables")
+    database = base.rsplit("/", 1)[-1].replace("-", "_")
+    return sales_tables_job(spark, read_table(spark, root, "transactions"),
+                            read_table(spark, root, "product_nomenclature"), base, database)
+
+
 # --- catalogue change log -----------------------------------------------------------
 
 def nomenclature_merge_job(spark: SparkSession, catalogue: str, changes: DataFrame,
@@ -321,6 +364,13 @@ k AS (SELECT order_id, prod_id FROM w GROUP BY ALL HAVING count(*) = 1)
 SELECT w.date, w.order_id, w.client_id, w.prod_id, w.prod_price, w.prod_qty
 FROM w JOIN k ON w.order_id = k.order_id AND w.prod_id = k.prod_id"""
 
+SALES_TABLES_SQL = "WITH t AS (" + TRANSACTION_LOAD_SQL + "), p AS (" + PRODUCT_LOAD_SQL + """)
+SELECT client_id, sum(prod_price * prod_qty) FILTER (product_type = 'MEUBLE') AS ventes_meuble,
+       sum(prod_price * prod_qty) FILTER (product_type = 'DECO') AS ventes_deco
+FROM t JOIN p ON t.prod_id = p.product_id
+WHERE date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31' AND product_type IN ('MEUBLE', 'DECO')
+GROUP BY client_id"""
+
 TRANSACTIONS_UPSERT_SQL = """
 SELECT date, order_id, client_id, prod_id, prod_price, prod_qty, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id, prod_id

@@ -25,6 +25,12 @@ from linkledger.operators.ranking import (
 )
 from linkledger.sources.tables import read_table
 
+# A classification code spells nested classes by its first 1, 3, 4, 5 and 7
+# characters and may end after any of them.
+CLASS_CODE = r"[A-Z]([0-9]{2}([A-Z]([A-Z]([0-9]{2})?)?)?)?"
+CLASS_LENGTHS = (1, 3, 4, 5, 7)
+
+
 def read_mention_inputs(spark: SparkSession, root: str,
                         extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     drugs = read_table(spark, root, "drugs")
@@ -234,18 +240,13 @@ def journal_counts_after_merge(edges: DataFrame) -> DataFrame:
     """
     links = (edges.select(canonical_spelling("journal").alias("canonical"), "journal",
                           "drug").distinct())
-    # Both counts come from the same distinct links in one pass; a window
-    # partition holds one canonical journal's links (at most its spellings
-    # times the dictionary).
-    per_spelling = F.count(F.lit(1)).over(Window.partitionBy("canonical", "journal"))
-    merged = F.size(F.collect_set("drug").over(Window.partitionBy("canonical")))
-    return (links.withColumn("n", per_spelling).withColumn("m", merged)
-            .groupBy("canonical")
-            .agg(F.count_distinct("journal").alias("spellings"),
-                 F.max("m").cast("long").alias("drugs_count"),
-                 F.max("n").alias("best_spelling_count"))
-            .where(F.col("spellings") >= 2)
-            .select("canonical", "spellings", "drugs_count", "best_spelling_count"))
+    spellings = (links.groupBy("canonical", "journal").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("canonical").agg(F.count(F.lit(1)).alias("spellings"),
+                                           F.max("n").alias("best_spelling_count"))
+                 .where(F.col("spellings") >= 2))
+    merged = distinct_counts(links, "canonical", "drug", "drugs_count")
+    return spellings.join(merged, "canonical").select(
+        "canonical", "spellings", "drugs_count", "best_spelling_count")
 
 
 def journal_counts_after_merge_report(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +257,7 @@ def drug_mention_spikes(edges: DataFrame, factor: float = 3.0,
                         trailing: int = 6) -> DataFrame:
     """Drug-months whose edge count is at least ``factor`` times the drug's
     average over the ``trailing`` preceding calendar months (months without
-    edges count as 0); months with no history before them are skipped.
+    edges count as 0); a drug's first month has no history and is skipped.
 
     The window runs per drug over its months, so each window partition holds
     one drug's monthly counts, not its edges.
@@ -265,8 +266,9 @@ def drug_mention_spikes(edges: DataFrame, factor: float = 3.0,
     index = F.year("month") * 12 + F.month("month")
     w = (Window.partitionBy("drug").orderBy(index)
          .rangeBetween(-trailing, -1))
-    return (monthly.withColumn("history", F.sum("edges").over(w))
-            .where(F.col("history").isNotNull())
+    first = F.min("month").over(Window.partitionBy("drug"))
+    return (monthly.withColumn("history", F.coalesce(F.sum("edges").over(w), F.lit(0)))
+            .withColumn("first", first).where(F.col("month") > F.col("first"))
             .withColumn("trailing_avg", F.col("history") / F.lit(float(trailing)))
             .where(F.col("edges") >= F.lit(factor) * F.col("trailing_avg"))
             .select("drug", "month", "edges", "trailing_avg"))
@@ -276,6 +278,29 @@ def drug_mention_spikes_report(spark: SparkSession, root: str) -> DataFrame:
     return drug_mention_spikes(edges_from_tables(spark, root))
 
 
+def drug_class_mentions(drugs: DataFrame, pubs: DataFrame) -> DataFrame:
+    """Distinct drugs and journals, and edges, per therapeutic class.
+
+    Titles are matched once per spelling and summed per journal before the
+    classes come in, so a drug held by many codes costs no further matching.
+    """
+    held = drugs.where(F.col("drug").isNotNull() & F.col("atccode").rlike(rf"\A{CLASS_CODE}\z"))
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), F.substring("atccode", 1, n).alias("class"),
+                                (F.length("atccode") >= n).alias("spelled"))
+                       for level, n in enumerate(CLASS_LENGTHS, 1)])
+    classes = (held.select("drug", F.inline(levels)).where("spelled")
+               .groupBy("drug", "level", "class").agg(F.count(F.lit(1)).alias("codes")))
+    spellings = held.select("drug").distinct().withColumn("atccode", F.lit(""))
+    return (drug_journal_pairs(mention_edges(spellings, pubs)).join(classes, "drug")
+            .groupBy("class", "level")
+            .agg(F.count_distinct("drug").alias("drugs"), F.count_distinct("journal").alias("journals"),
+                 F.sum(F.col("edges") * F.col("codes")).alias("edges")))
+
+
+def drug_class_mentions_report(spark: SparkSession, root: str) -> DataFrame:
+    return drug_class_mentions(*read_mention_inputs(spark, root))
+
+
 # --- raw matching ------------------------------------------------------------------
 
 def drug_title_matches(drugs: DataFrame, pubs: DataFrame) -> DataFrame:
@@ -447,10 +472,21 @@ FROM sp JOIN (SELECT canonical, count(DISTINCT drug) AS drugs_count FROM c GROUP
 DRUG_MENTION_SPIKES_SQL = SQL_EDGES + """,
 m AS (SELECT drug, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS edges
       FROM dated GROUP BY ALL),
-h AS (SELECT a.drug, a.month, a.edges, sum(b.edges) AS history
-      FROM m a JOIN m b ON a.drug = b.drug
+h AS (SELECT a.drug, a.month, a.edges, coalesce(sum(b.edges), 0) AS history
+      FROM m a LEFT JOIN m b ON a.drug = b.drug
        AND (year(b.month) * 12 + month(b.month)) BETWEEN
            (year(a.month) * 12 + month(a.month)) - 6 AND (year(a.month) * 12 + month(a.month)) - 1
-      GROUP BY ALL)
+      WHERE a.month > (SELECT min(c.month) FROM m c WHERE c.drug = a.drug)
+      GROUP BY a.drug, a.month, a.edges)
 SELECT drug, month, edges, history / 6.0 AS trailing_avg FROM h
 WHERE edges >= 3.0 * (history / 6.0)"""
+
+DRUG_CLASS_MENTIONS_SQL = SQL_EDGES + """,
+c AS (SELECT drug, level, substr(atccode, 1, n) AS class, count(*) AS codes
+      FROM drugs, (VALUES (1, 1), (2, 3), (3, 4), (4, 5), (5, 7)) v(level, n)
+      WHERE regexp_full_match(atccode, '""" + CLASS_CODE + """') AND length(atccode) >= n
+      GROUP BY ALL),
+m AS (SELECT DISTINCT drug, journal, kind, pub_row FROM edges)
+SELECT class, level, count(DISTINCT drug) AS drugs, count(DISTINCT journal) AS journals,
+       sum(codes) AS edges
+FROM m JOIN c USING (drug) GROUP BY class, level"""

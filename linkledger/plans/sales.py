@@ -184,6 +184,25 @@ def basket_product_pairs_report(spark: SparkSession, root: str,
     return basket_product_pairs(read_table(spark, root, "transactions"), min_orders)
 
 
+def client_cohort_retention(tx: DataFrame) -> DataFrame:
+    """Of the clients who first bought in a month, how many bought again in
+    each later month. A client is reduced to its set of months first, which
+    the calendar bounds however often it buys."""
+    months = (tx.where(F.col("client_id").isNotNull()).groupBy("client_id")
+              .agg(F.collect_set(F.trunc("date", "month")).alias("months")))
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    after = F.months_between("month", "cohort").cast("int")
+    counts = active.groupBy("cohort", after.alias("months_after")).agg(
+        F.count(F.lit(1)).alias("clients"))
+    whole = F.max("clients").over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_clients", whole)
+            .withColumn("retention", F.col("clients") / F.col("cohort_clients")))
+
+
+def client_cohort_retention_report(spark: SparkSession, root: str) -> DataFrame:
+    return client_cohort_retention(read_table(spark, root, "transactions"))
+
+
 # --- catalogue joins -----------------------------------------------------------------
 
 def client_product_amounts(tx: DataFrame, products: DataFrame, start=PERIOD_START,
@@ -307,7 +326,8 @@ def monthly_category_rollup(tx: DataFrame, products: DataFrame, start=PERIOD_STA
     """Revenue by (month, type) with month subtotals and a grand total.
 
     ``rollup`` produces all three levels in one aggregation; ``grouping_id``
-    tells a subtotal apart from a genuinely null key.
+    tells a subtotal apart from a genuinely null key. An empty period still
+    has its grand total, of no lines.
     """
     per_product = (in_period(tx, start, end)
                    .groupBy(F.trunc("date", "month").alias("month"), "prod_id")
@@ -319,7 +339,12 @@ def monthly_category_rollup(tx: DataFrame, products: DataFrame, start=PERIOD_STA
         F.grouping_id().alias("_g"))
     level = (F.when(F.col("_g") == 0, "detail").when(F.col("_g") == 1, "month")
              .otherwise("all"))
-    return rolled.select(level.alias("level"), "month", "product_type", "ventes", "lines")
+    none = tx.sparkSession.range(1).selectExpr(
+        "'all' AS level", "date(null) AS month", "string(null) AS product_type",
+        "double(null) AS ventes", "0L AS lines")
+    keys = ["level", "month", "product_type"]
+    return (rolled.select(level.alias("level"), *keys[1:], "ventes", "lines").unionByName(none)
+            .groupBy(*keys).agg(F.sum("ventes").alias("ventes"), F.sum("lines").alias("lines")))
 
 
 def monthly_category_rollup_report(spark: SparkSession, root: str) -> DataFrame:
@@ -460,3 +485,13 @@ SELECT * FROM (
   FROM (SELECT client_id, sum(prod_price * prod_qty) AS ventes FROM transactions
         WHERE {SQL_PERIOD} AND client_id IS NOT NULL GROUP BY client_id))
 WHERE rank <= 20"""
+
+CLIENT_COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT client_id, date_trunc('month', date) AS month FROM transactions
+           WHERE client_id IS NOT NULL),
+f AS (SELECT client_id, min(month) AS cohort FROM m GROUP BY client_id),
+n AS (SELECT cohort, count(*) AS cohort_clients FROM f GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, date_diff('month', cohort, month) AS months_after,
+       count(*) AS clients, cohort_clients, count(*) / cohort_clients AS retention
+FROM m JOIN f USING (client_id) JOIN n USING (cohort)
+GROUP BY cohort, month, cohort_clients"""

@@ -38,6 +38,10 @@ _CSV_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 CSV_LINES = {"header": True, "sep": "\uffff", "quote": ""}
 
 
+def is_blank(col: str) -> F.Column:
+    return F.col(col).rlike(_EMPTY_LINE)
+
+
 def csv_records(line_col: str = "line") -> F.Column:
     """Parse one CSV line into the four fields: commas split outside double
     quotes, one pair of enclosing quotes is removed and the text inside kept as
@@ -55,7 +59,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     journal). The first line of a file is its header; blank lines are skipped;
     a record broken over two lines gives two partial records."""
     body = (lines.where(F.col("file_name").endswith(".csv") & (F.col("line_no") > 1)
-                        & ~F.col("line").rlike(_EMPTY_LINE)))
+                        & ~is_blank("line")))
     return body.select("file_name", "line_no", csv_records().alias("r")).select(
         "file_name", "line_no", "r.*")
 
@@ -153,7 +157,7 @@ def read_landed_csv(spark: SparkSession, root: str) -> DataFrame:
     """Records of every landed CSV file, without its header: (file_name, id,
     title, date, journal)."""
     lines = (spark.read.schema("line string, file_name string").options(**CSV_LINES).csv(root)
-             .where(F.col("file_name").endswith(".csv") & ~F.col("line").rlike(_EMPTY_LINE)))
+             .where(F.col("file_name").endswith(".csv") & ~is_blank("line")))
     return lines.select("file_name", csv_records().alias("r")).select("file_name", "r.*")
 
 

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from linkledger.plans.loads import product_load_job, transaction_load_job, transactions_upsert_job
+from linkledger.plans.loads import (
+    product_load_job, sales_tables_job, transaction_load_job, transactions_upsert_job,
+)
 
 TX = ("date date, order_id long, client_id long, prod_id long, prod_price double, prod_qty int, "
       "ingested_at timestamp_ntz")
@@ -40,3 +42,17 @@ def test_correction_of_a_loaded_key_is_quarantined(spark, scratch_dir):
     got = transaction_load_job(spark, tx(spark, (1, 9, 50)), *paths)
     assert sorted((r.order_id, r.prod_qty) for r in got.collect()) == [(1, 1), (2, 1)]
     assert [(r.prod_qty, r.reason) for r in spark.read.parquet(paths[2]).collect()] == [(9, "duplicate_key")]
+
+
+def test_sales_tables_keep_null_and_zero_apart_and_answer_sql(spark, scratch_dir):
+    products = spark.createDataFrame([(1, "DECO", "Vase"), (2, "MEUBLE", "Table")],
+                                     "product_id long, product_type string, product_name string")
+    day, at = dt.date(2020, 1, 1), dt.datetime(2020, 1, 2)
+    rows = spark.createDataFrame([(day, 1, 5, 1, 0.0, 1, at), (day, 2, 6, 2, 3.0, 2, at),
+                                  (day, 3, 7, 1, 1.0, 1, at), (day, 3, 7, 2, 0.0, 1, at)], TX)
+    for _ in range(2):
+        got = sales_tables_job(spark, rows, products, scratch_dir, "made_up_sales")
+        assert sorted(tuple(r) for r in got.collect()) == [(5, None, 0.0), (6, 6.0, None), (7, 0.0, 1.0)]
+        assert spark.sql("SELECT count(*) FROM made_up_sales.TRANSACTION").first()[0] == 4
+        assert spark.sql("SELECT count(*) FROM made_up_sales.PRODUCT_NOMENCLATURE").first()[0] == 2
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/daily_revenue").collect()] == [(day, 7.0)]

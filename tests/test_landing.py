@@ -177,3 +177,29 @@ def test_landing_zone_with_one_format_or_none(spark, lines, scratch_dir):
         landing.materialise(part, root)
         assert landing.read_landed_json(spark, root).count() == 0
         assert landing.read_landed_csv(spark, root).count() == (3 if name == "csv" else 0)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_file_audit_matches_the_parsed_records(spark, scale):
+    import json
+    import os
+
+    from tests.conftest import data_root
+    root = os.path.join(data_root(), scale)
+    want = {}
+    for table, delivery in (("landing_lines", "first"), ("landing_resends", "resend")):
+        rows = [tuple(r) for r in spark.read.parquet(f"{root}/{table}.parquet").collect()]
+        csv = Counter(f for f, *_ in brute_force_csv(rows).elements())
+        for name in {r[0] for r in rows}:
+            lines = [line for _, _, line in sorted(r for r in rows if r[0] == name)]
+            records, invalid = csv[name], False
+            if name.endswith(".json"):
+                try:
+                    found = json.loads("\n".join(lines))
+                    invalid = not isinstance(found, list) or any(not isinstance(x, dict) for x in found)
+                except ValueError:
+                    invalid = True
+                records = 0 if invalid else len(found)
+            want[(delivery, name)] = (name.rsplit(".", 1)[-1], len(lines), records, invalid)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in jobs.landing_file_report(spark, root).collect()}
+    assert got == want

@@ -241,3 +241,10 @@ def test_dated_reports(spark):
     timeline = rows(mentions.journal_drug_timeline(edges))
     assert timeline == Counter([("J1", 2020, 1, 1), ("J1", 2021, 2, 1), ("J2", 2020, 1, 1)])
 
+
+
+def test_mentions_after_a_silent_half_year_are_a_spike(spark):
+    edges = spark.createDataFrame([("z", "J", "article", d) for d in ["2019-01-05"] + ["2020-01-05"] * 50],
+                                  "drug string, journal string, kind string, date string")
+    got = mentions.drug_mention_spikes(edges).collect()
+    assert [(r.month.isoformat(), r.edges, r.trailing_avg) for r in got] == [("2020-01-01", 50, 0.0)]

@@ -26,6 +26,9 @@ CASES = [
     (mentions.publication_graph_report, mentions.PUBLICATION_GRAPH_SQL),
     (mentions.journal_counts_after_merge_report, mentions.JOURNAL_COUNTS_AFTER_MERGE_SQL),
     (mentions.drug_mention_spikes_report, mentions.DRUG_MENTION_SPIKES_SQL),
+    (mentions.drug_class_mentions_report, mentions.DRUG_CLASS_MENTIONS_SQL),
+    (sales.client_cohort_retention_report, sales.CLIENT_COHORT_RETENTION_SQL),
+    (loads.sales_tables_report, loads.SALES_TABLES_SQL),
     (graph.journal_similarity_report, graph.JOURNAL_SIMILARITY_SQL),
     (sales.daily_revenue_report, sales.DAILY_REVENUE_SQL),
     (sales.cumulative_daily_revenue_report, sales.CUMULATIVE_DAILY_REVENUE_SQL),

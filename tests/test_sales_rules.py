@@ -131,3 +131,10 @@ def test_running_total_and_as_of_cutoff(spark):
     clients = {r["date"]: (r["clients"], r["orders"])
                for r in sales.daily_distinct_clients(tx).collect()}
     assert clients[D(2020, 3, 2)] == (0, 1)
+
+
+def test_empty_period_still_has_a_grand_total(spark):
+    from linkledger.schemas import PRODUCTS, TRANSACTIONS
+    got = sales.monthly_category_rollup(spark.createDataFrame([], TRANSACTIONS),
+                                        spark.createDataFrame([], PRODUCTS)).collect()
+    assert [tuple(r) for r in got] == [("all", None, None, None, 0)]
