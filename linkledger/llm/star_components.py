@@ -32,6 +32,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(smallest.select("a", F.col("m").alias("b"))).filter("a <> b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs directly on a node that hangs on none."""
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return (roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+            .filter("up + down > 1 and up > 0").isEmpty())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge.
 
@@ -40,14 +48,10 @@ def components(edges: DataFrame) -> DataFrame:
     smallest node id of each component; no edges give no rows.
     """
     a, b = edges.columns[:2]
-    current = kept(edges.select(F.col(a).alias("a"), F.col(b).alias("b"))
-                   .filter("a <> b").distinct(), "edges")
-    state = None
-    while True:
+    current = kept(edges.filter(F.col(a) != F.col(b))
+                   .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                   .distinct(), "edges")
+    while not _settled(current):
         current = kept(_small_star(_large_star(current)), "stars")
-        now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
