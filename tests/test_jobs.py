@@ -300,3 +300,17 @@ def test_register_table_rejects_odd_names(spark, scratch_dir):
     for bad in ("x; DROP TABLE y", "1abc", "a.b.c", ""):
         with pytest.raises(ValueError):
             register_table(spark, bad, scratch_dir)
+
+
+def test_change_log_keeps_ids_above_two_to_the_53(spark):
+    import datetime as dt
+
+    from linkledger.schemas import NOMENCLATURE_CHANGES, PRODUCTS
+    big, at = 2**53 + 1, dt.datetime(2020, 1, 1)
+    # Catalogue and changes made up for the test.
+    products = spark.createDataFrame([(big, "DECO", "Vase"), (7, "DECO", "Lamp")], PRODUCTS)
+    changes = spark.createDataFrame([
+        (big, at, "UPDATE", big, big, None, "Tall vase"),
+        (big + 1, at, "UPDATE", big, None, None, "Small vase"),
+        (big + 2, at, "DELETE", 7, None, None, None)], NOMENCLATURE_CHANGES)
+    assert rows(changelog.apply_changes(products, changes)) == Counter([(big, "DECO", "Small vase")])
