@@ -31,6 +31,7 @@ BANDS, ROWS = 28, 4       # a pair at similarity 0.75 shares no band once in 40,
 BLOCK = 2048              # members compared with each other in one group, at most
 BLOCK_SHINGLES = 1 << 21  # and the shingles that they may have together
 KEYS = ["bucket", "low", "high"]
+SMALL_BUCKET = 32         # members; buckets up to this size are compared many at a time
 PARTNERS = 2              # similar members that each member proposes first
 MARGIN = 0.16             # four standard errors of a 112-value signature
 
@@ -89,12 +90,34 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, hashes array<long>")
 
 
-def _alike(sig: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
-    """Estimated similarity of signatures ``rows`` with signatures ``cols``."""
-    same = np.zeros((len(rows), len(cols)), np.uint16)
-    for k in range(sig.shape[1]):
-        same += sig[rows, k][:, None] == sig[cols, k][None, :]
-    return same / np.float32(sig.shape[1])
+def _similar(table: pa.Table, floor: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Members of one bucket whose signatures agree in ``floor`` of their places
+    at least: their rows in ``table`` and that share. All partners of a row in
+    the first array come together. Small buckets are compared all at once."""
+    ends, side = _cuts(table), table.column("side").to_numpy()
+    sig = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u2").reshape(len(side), -1)
+    width = np.diff(ends)
+    rows = np.flatnonzero(np.repeat(width <= SMALL_BUCKET, width))
+    for part in np.array_split(rows, len(rows) // 2048 + 1):
+        bucket = np.searchsorted(ends, part, "right") - 1
+        size = width[bucket]
+        i = np.repeat(part, size)
+        j = np.arange(len(i)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(ends[bucket], size)
+        fit = (i != j) & ((side[i] < 0) | (side[i] < side[j]))
+        i, j = i[fit], j[fit]
+        alike = (sig[i] == sig[j]).mean(1, dtype=np.float32)
+        near = alike >= floor
+        yield i[near], j[near], alike[near]
+    for k in np.flatnonzero(width > SMALL_BUCKET):
+        everything = np.arange(ends[k], ends[k + 1])
+        rows, cols = _sides(side[everything])
+        for part in np.array_split(everything[rows], len(rows) // 64 + 1):
+            same = np.zeros((len(part), len(cols)), np.uint16)
+            for place in sig.T:
+                same += place[part][:, None] == place[everything[cols]][None, :]
+            same[part[:, None] == everything[cols][None, :]] = 0
+            i, j = np.nonzero(same >= max(floor * sig.shape[1], 1))
+            yield part[i], everything[cols[j]], same[i, j] / np.float32(sig.shape[1])
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -115,26 +138,36 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole groups of equal (bucket, low, high) from batches sorted by them."""
+def _cuts(table: pa.Table) -> np.ndarray:
+    """Where each group of equal keys begins in a sorted table, and its end."""
+    keys = np.stack([table.column(c).to_numpy() for c in KEYS])
+    return np.array([0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1), table.num_rows])
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that split no group of equal keys, from batches sorted by them."""
     rest = None
-    def cuts(table):
-        keys = np.stack([table.column(c).to_numpy() for c in ("bucket", "low", "high")])
-        return [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1), table.num_rows]
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table]).combine_chunks()
-        ends = cuts(table)
-        for a, b in zip(ends[:-2], ends[1:-1]):
-            yield table.slice(a, b - a)
-        rest = table.slice(ends[-2])
+        if table.num_rows:
+            last = int(_cuts(table)[-2])
+            if last:
+                yield table.slice(0, last)
+            rest = table.slice(last)
     if rest is not None and rest.num_rows:
         yield rest
 
 
-def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for table in _whole_buckets(batches):
+        ends = _cuts(table)
+        for a, b in zip(ends[:-1], ends[1:]):
+            yield table.slice(a, b - a)
+
+
+def _sides(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows to compare with each other: a block with itself, or two blocks."""
-    side = table.column("side").to_numpy()
     everything = np.arange(len(side))
     return (everything, everything) if side[0] < 0 else (everything[side == 0], everything[side == 1])
 
@@ -142,17 +175,13 @@ def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _propose(partners: int, floor: float):
     """Pair each member of a bucket with its most similar fellow members."""
     def run(batches):
-        for table in _by_bucket(batches):
-            rows, cols = _sides(table)
+        for table in _whole_buckets(batches):
             doc = table.column("doc_id").to_numpy()
-            sig = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u2")
-            sig = sig.reshape(len(doc), -1)
-            for r in np.array_split(rows, len(rows) // 64 + 1):
-                alike = _alike(sig, r, cols)
-                alike[r[:, None] == cols[None, :]] = 0
-                best = np.argsort(-alike, axis=1, kind="stable")[:, :partners]
-                i, j = np.nonzero(np.take_along_axis(alike, best, 1) >= floor)
-                a, b = doc[r[i]], doc[cols[best[i, j]]]
+            for i, j, alike in _similar(table, floor):
+                order = np.lexsort([j, -alike, i])
+                i, j = i[order], j[order]
+                best = np.arange(len(i)) - np.searchsorted(i, i) < partners
+                a, b = doc[i[best]], doc[j[best]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
     return run
@@ -161,16 +190,12 @@ def _propose(partners: int, floor: float):
 def _unsettled(floor: float):
     """Members that may be similar to a fellow member of another component."""
     def run(batches):
-        for table in _by_bucket(batches):
-            rows, cols = _sides(table)
+        for table in _whole_buckets(batches):
             home = table.column("component").to_numpy()
-            sig = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u2")
-            sig = sig.reshape(len(home), -1)
             open_ = np.zeros(len(home), bool)
-            for r in np.array_split(rows, len(rows) // 64 + 1):
-                near = (_alike(sig, r, cols) >= floor) & (home[r][:, None] != home[cols][None, :])
-                open_[r] |= near.any(1)
-                open_[cols] |= near.any(0)
+            for i, j, _ in _similar(table, floor):
+                apart = home[i] != home[j]
+                open_[i[apart]] = open_[j[apart]] = True
             if open_.any():
                 yield from (table.drop_columns(["signature"])
                             .filter(pa.array(open_)).combine_chunks().to_batches())
@@ -181,8 +206,8 @@ def _confirm(threshold: float):
     """Links between members of different components, by their full sets; one
     link is enough for each pair of components in a bucket."""
     def run(batches):
-        for table in _by_bucket(batches):
-            rows, cols = _sides(table)
+        for table in _each_bucket(batches):
+            rows, cols = _sides(table.column("side").to_numpy())
             home, doc = (table.column(c).to_numpy() for c in ("component", "doc_id"))
             sets = [s.values.to_numpy() for s in table.column("hashes")]
             size = np.array([len(s) for s in sets])
