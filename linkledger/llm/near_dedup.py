@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from linkledger.llm.star_components import components
 from linkledger.llm.storage import kept
@@ -51,7 +51,8 @@ def _list(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Per row of ``(id, text)``: set size, set fingerprint, signature and bands."""
+    """Per row of ``(id, text)``: set size, set fingerprint and signature, which
+    holds 16 bits for each minimum, those of a band side by side."""
     def run(batches):
         rng = np.random.default_rng(8)
         scale = rng.integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -63,20 +64,21 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
             minima = np.zeros((n, BANDS * ROWS), np.uint64)
             for k in range(BANDS * ROWS if len(full) else 0):
                 minima[full, k] = np.minimum.reduceat(hashes * scale[k] + shift[k], bounds[full])
-            band = np.zeros((n, BANDS), np.uint64)
-            for r in range(ROWS):
-                band = mix(band + minima[:, r::ROWS])
-            band = mix(band + np.arange(BANDS, dtype=np.uint64))
-            short = (minima >> np.uint64(48)).astype("<u2")
+            short = (mix(minima) >> np.uint64(48)).astype("<u2")
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                 pa.array([row.tobytes() for row in short], pa.binary()),
-                _list(band.view(np.int64).ravel(), np.arange(n + 1) * BANDS),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "signature", "bands"])
+            ], ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, "
-                                "signature binary, bands array<long>")
+                                "signature binary")
+
+
+def _buckets() -> Column:
+    """The bucket of each band of a signature."""
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda band: F.xxhash64(
+        band, F.substring(F.col("signature"), band * (2 * ROWS) + 1, F.lit(2 * ROWS))))
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -256,11 +258,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle: int = 5,
     same_set = ["n_shingles", "set_a", "set_b"]
     copies = (signed.filter("n_shingles > 0 and doc_id is not null")
               .groupBy(*same_set).agg(F.min("doc_id").alias("first_id")))
-    first = (signed.join(copies, same_set).filter("doc_id = first_id")
-             .dropDuplicates(["doc_id"]))
-    shared = (first.select("doc_id", F.explode("bands").alias("bucket"), "n_shingles", "signature"))
-    crowded = shared.groupBy("bucket").count().filter("count > 1").select("bucket")
-    members = kept(shared.join(crowded, "bucket"), "members")
+    first = kept(signed.filter("n_shingles > 0")
+                 .join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+                 .dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "signature"), "first")
+    # Most buckets hold one document: find the others before signatures move.
+    placed = first.select("doc_id", F.explode(_buckets()).alias("bucket"))
+    crowded = placed.groupBy("bucket").count().filter("count > 1").select("bucket")
+    members = kept(placed.join(crowded, "bucket").join(first, "doc_id"), "members")
 
     texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = kept(shingle_sets(texts, shingle).dropDuplicates(["doc_id"]), "sets")
