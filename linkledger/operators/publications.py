@@ -66,7 +66,7 @@ def mention_edges(drugs: DataFrame, pubs: DataFrame, keep: tuple[str, ...] = (),
     """
     terms = complete_rows(drugs, ("atccode", "drug")).select("drug")
     corpus = spread(complete_rows(pubs, REQUIRED).select(
-        "kind", "title", "date", "journal", *keep))
+        "kind", "title", "date", "journal", *[c for c in keep if c != "title"]))
     pairs = match_terms(corpus, terms, "title", "drug", profile=profile)
     return pairs.select("drug", clean_journal("journal").alias("journal"),
                         "kind", "date", *keep)

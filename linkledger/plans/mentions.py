@@ -301,6 +301,26 @@ def drug_class_mentions_report(spark: SparkSession, root: str) -> DataFrame:
     return drug_class_mentions(*read_mention_inputs(spark, root))
 
 
+# --- names inside longer words -------------------------------------------------
+
+# Holds between two characters unless both are letters or digits.
+WORD_GAP = r"(?:(?<![\p{L}\p{Nd}])|(?![\p{L}\p{Nd}]))"
+
+
+def embedded_mentions(edges: DataFrame) -> DataFrame:
+    """Edges per drug, and those whose title holds the name only inside longer
+    words, as ethanol in methanol. ``edges`` needs the title."""
+    quoted = F.concat(F.lit("\\Q"), F.replace(F.upper("drug"), F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    stands_free = F.regexp_like(F.upper("title"), F.concat(F.lit(WORD_GAP), quoted, F.lit(WORD_GAP)))
+    return edges.groupBy("drug").agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.count(F.when((F.col("drug") != "") & ~stands_free, 1)).alias("embedded_edges"))
+
+
+def embedded_mention_report(spark: SparkSession, root: str) -> DataFrame:
+    return embedded_mentions(edges_from_tables(spark, root, keep=("title",)))
+
+
 # --- raw matching ------------------------------------------------------------------
 
 def drug_title_matches(drugs: DataFrame, pubs: DataFrame) -> DataFrame:

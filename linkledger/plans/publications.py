@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.config import scratch_path
@@ -20,6 +20,11 @@ from linkledger.sources.tables import path_exists, read_table
 STORED = ("source_file",)
 
 
+def missing_text(column: str) -> Column:
+    """Whether a text is null, empty or only white space."""
+    return F.col(column).isNull() | ~F.col(column).rlike(r"(?U)\S")
+
+
 def _stored_publications(spark: SparkSession, root: str) -> DataFrame:
     """kind, id, title, date, journal, source_file for both tables."""
     return publications(read_table(spark, root, "clinical_trials"),
@@ -40,6 +45,46 @@ def complete_publications_report(spark: SparkSession, root: str) -> DataFrame:
         "id", "title", "date", "journal", "kind")
 
 
+def fill_gaps(pubs: DataFrame) -> DataFrame:
+    """Complete rows from their partners: rows of the same kind with the same
+    id, or with the same title and date.
+
+    A missing (null or blank) value is filled when the partners hold exactly
+    one distinct value for it. Only values of the input decide. Complete rows
+    pass without a join.
+    """
+    columns = ("id", "title", "date", "journal")
+    known = pubs.select("kind", *[F.when(~missing_text(c), F.col(c)).alias(c) for c in columns])
+
+    def partners(keys: tuple[str, ...], prefix: str) -> DataFrame:
+        rest = [c for c in columns if c not in keys]
+        return (known.dropna(subset=list(keys)).groupBy("kind", *keys)
+                .agg(*[f(c).alias(f"{prefix}_{name}_{c}") for c in rest
+                       for name, f in (("low", F.min), ("high", F.max))]))
+
+    def only(low: Column, high: Column) -> Column:
+        return F.when(low == high, low)
+
+    gap = missing_text("id") | missing_text("title") | missing_text("date") | missing_text("journal")
+    whole = pubs.select("kind", *columns)
+    joined = (whole.where(gap).join(partners(("id",), "i"), ["kind", "id"], "left")
+              .join(partners(("title", "date"), "t"), ["kind", "title", "date"], "left"))
+    found = {
+        "id": only(F.col("t_low_id"), F.col("t_high_id")),
+        "title": only(F.col("i_low_title"), F.col("i_high_title")),
+        "date": only(F.col("i_low_date"), F.col("i_high_date")),
+        "journal": only(F.least("i_low_journal", "t_low_journal"),
+                        F.greatest("i_high_journal", "t_high_journal")),
+    }
+    filled = joined.select("kind", *[F.when(missing_text(c), F.coalesce(found[c], F.col(c)))
+                                     .otherwise(F.col(c)).alias(c) for c in columns])
+    return whole.where(~gap).union(filled)
+
+
+def publication_gap_fill_report(spark: SparkSession, root: str) -> DataFrame:
+    return fill_gaps(_stored_publications(spark, root))
+
+
 def journal_clean_map(pubs: DataFrame) -> DataFrame:
     """Every raw journal spelling, its cleaned form and how many rows hold it."""
     return (pubs.where(F.col("journal").isNotNull())

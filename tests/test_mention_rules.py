@@ -248,3 +248,12 @@ def test_mentions_after_a_silent_half_year_are_a_spike(spark):
                                   "drug string, journal string, kind string, date string")
     got = mentions.drug_mention_spikes(edges).collect()
     assert [(r.month.isoformat(), r.edges, r.trailing_avg) for r in got] == [("2020-01-01", 50, 0.0)]
+
+
+def test_embedded_mentions_look_at_every_place(spark):
+    edges = spark.createDataFrame(
+        [("ethanol", "Methanol and wine"), ("ethanol", "methanol, Ethanol"), ("ethanol", "ethanol-based"),
+         ("ana", "banana"), ("é+", "xé+y"), ("+é", "x+é y"), ("", "x"), ("a\\\\Eb", "A\\\\EB")],
+        "drug string, title string")
+    got = {r.drug: (r.edges, r.embedded_edges) for r in mentions.embedded_mentions(edges).collect()}
+    assert got == {"ethanol": (3, 1), "ana": (1, 1), "é+": (1, 1), "+é": (1, 0), "": (1, 0), "a\\\\Eb": (1, 0)}

@@ -53,3 +53,15 @@ def test_clean_map_keeps_the_empty_journal(pubs):
     got = {r["journal_raw"]: (r["journal_clean"], r["rows"])
            for r in pub_plans.journal_clean_map(pubs).collect()}
     assert got[""] == ("", 1) and got["JOURNAL A "] == ("JOURNAL A", 1)
+
+
+def test_gaps_are_filled_from_agreeing_partners(spark):
+    given = [("trial", "t1", "A", "d1", None), ("trial", None, "A", "d1", "J"), ("trial", "t1", " ", None, ""),
+             ("article", "t1", "B", "d1", None), ("trial", "t2", "C", "d2", None), ("trial", "t2", "D", "d3", "J"),
+             ("trial", "t2", "E", "d3", "K"), ("trial", None, None, None, None), ("trial", None, None, None, None)]
+    got = rows(pub_plans.fill_gaps(spark.createDataFrame(
+        given, "kind string, id string, title string, date string, journal string")))
+    assert got == Counter([
+        ("trial", "t1", "A", "d1", "J"), ("trial", "t1", "A", "d1", "J"), ("trial", "t1", "A", "d1", ""),
+        ("article", "t1", "B", "d1", None), ("trial", "t2", "C", "d2", None), ("trial", "t2", "D", "d3", "J"),
+        ("trial", "t2", "E", "d3", "K"), ("trial", None, None, None, None), ("trial", None, None, None, None)])
