@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkledger.config import ensure_checkpoint_dir, scratch_path
 from linkledger.operators.publications import mention_edges, publications
-from linkledger.plans.mentions import publication_graph, top_journals
+from linkledger.plans.mentions import drug_links, edges_from_tables, publication_graph, top_journals
 from linkledger.schemas import (
     ARTICLES, ARTICLES_STORED, CLINICAL_TRIALS, DRUGS, EDGES, TOP_JOURNALS,
 )
@@ -184,6 +184,12 @@ def export_json_lines(spark: SparkSession, df: DataFrame, path: str,
     return read_json_lines(spark, path, df.schema)
 
 
+def drug_link_graph_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the links of every drug as JSON documents and read them back."""
+    return export_json_lines(spark, drug_links(edges_from_tables(spark, root, keep=("id",))),
+                             scratch_path(spark, "drug-links"))
+
+
 def publication_json_export_report(spark: SparkSession, root: str) -> DataFrame:
     articles = read_table(spark, root, "articles").select(
         *[f.name for f in ARTICLES_STORED.fields])

@@ -9,7 +9,7 @@ row) match, journal cleaned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.config import spread
@@ -301,6 +301,25 @@ def drug_class_mentions_report(spark: SparkSession, root: str) -> DataFrame:
     return drug_class_mentions(*read_mention_inputs(spark, root))
 
 
+def drug_links(edges: DataFrame) -> DataFrame:
+    """One nested document per drug: the distinct trials, articles and journals
+    that mention it, each with its date and in order. ``edges`` needs the id.
+
+    Repeated links go before a drug's lists are gathered, so a list is only as
+    long as the document that it becomes.
+    """
+    links = edges.select("drug", F.inline(F.array(
+        F.struct(F.col("kind").alias("list"), F.col("id").alias("value"), "date"),
+        F.struct(F.lit("journal").alias("list"), F.col("journal").alias("value"), "date")))).distinct()
+
+    def listed(kind: str, name: str) -> Column:
+        item = F.struct(F.col("value").alias(name), "date")
+        return F.sort_array(F.collect_list(F.when(F.col("list") == kind, item)))
+
+    return links.groupBy("drug").agg(listed(TRIAL, "id").alias("trials"), listed(ARTICLE, "id").alias("articles"),
+                                     listed("journal", "journal").alias("journals"))
+
+
 # --- names inside longer words -------------------------------------------------
 
 # Holds between two characters unless both are letters or digits.

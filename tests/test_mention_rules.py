@@ -257,3 +257,12 @@ def test_embedded_mentions_look_at_every_place(spark):
         "drug string, title string")
     got = {r.drug: (r.edges, r.embedded_edges) for r in mentions.embedded_mentions(edges).collect()}
     assert got == {"ethanol": (3, 1), "ana": (1, 1), "é+": (1, 1), "+é": (1, 0), "": (1, 0), "a\\\\Eb": (1, 0)}
+
+
+def test_drug_links_hold_each_pair_once_in_order(spark):
+    edges = spark.createDataFrame(
+        [("A", "J", "trial", "2", "d"), ("A", "J", "trial", "", "d"), ("A", "J", "trial", "2", "d"),
+         ("a", "K", "article", "9", "e")], "drug string, journal string, kind string, id string, date string")
+    got = {r.drug: tuple([tuple(x) for x in r[c]] for c in ("trials", "articles", "journals"))
+           for r in mentions.drug_links(edges).collect()}
+    assert got == {"A": ([("", "d"), ("2", "d")], [], [("J", "d")]), "a": ([], [("9", "e")], [("K", "e")])}
