@@ -9,6 +9,8 @@ scoring run in the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -34,7 +36,8 @@ TEMPLATES = {
     "cc": ["Licensed under CC BY-NC 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY 4.0",
            "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "public_domain": ["This work is dedicated to the public domain", "Released under the CC0 public domain dedication"],
-    "proprietary": ["All rights reserved. Unauthorized copying of this file is strictly prohibited",
+    "proprietary": ["All rights reserved",
+                    "All rights reserved. Unauthorized copying of this file is strictly prohibited",
                     "This material is proprietary and confidential and may not be copied without a license"],
 }
 # Sentences that use the same words without declaring a licence.
@@ -43,9 +46,15 @@ OTHER = ["She renewed her driving license at the town hall", "The bar lost its l
          "The license plate of the car was stolen", "They discussed whether software licenses are fair",
          "The public library is free of charge", "The committee released a new version of the report",
          "He was licensed to practice medicine in two states", "Which license should I choose for my project",
-         "The general public was not permitted to enter", "The license agreement between the two firms expired"]
-# Every template has one of these words, so no other paragraph can be confirmed.
-CUES = r"(?i)licen[cs]e|permi(tted|ssion)|copying|public domain"
+         "The general public was not permitted to enter", "The license agreement between the two firms expired",
+         "They fought for equal rights of all citizens", "All rights and duties pass to the heirs",
+         "All seats in the first row are reserved"]
+# A paragraph with one of these words speaks of licences, declared or not.
+TOPIC = r"(?i)licen[cs]e|permi(tted|ssion)|copying|public domain"
+# Words of the templates that many other texts hold too.
+COMMON = {"a", "all", "and", "any", "are", "as", "be", "by", "file", "form", "free", "general", "in", "is", "may",
+          "not", "of", "or", "person", "public", "source", "terms", "the", "this", "to", "under", "use", "with",
+          "without", "work"}
 DIMENSIONS = 1 << 12
 VARIANTS = 6              # words cut from either end of an example sentence, at most
 CONFIRMED = 0.6           # share of a template's n-grams that a paragraph must hold
@@ -71,12 +80,30 @@ def _examples(spark: SparkSession) -> DataFrame:
             .select("family", labels.cast("double").alias("label"), F.split("text", " ").alias("words"),
                     cut.alias("cut"))
             .withColumn("size", size.cast("int")).filter(F.col("size") >= F.greatest(
-                F.lit(4), F.ceil(F.size("words") * 0.6)))
+                F.least(F.lit(4), F.size("words")), F.ceil(F.size("words") * 0.6)))
             .withColumn("text", F.array_join(F.slice("words", (F.col("cut") % VARIANTS + 1).cast("int"),
                                                      F.col("size")), " "))
             .select("family", "label", "cut", _grams(F.col("text")).alias("grams")))
 
 
+def _needed_words(templates: list[list[str]]) -> str:
+    """Pattern of lower-case words of which every confirmed paragraph has one.
+
+    ``templates`` holds the n-grams of each template. Words are taken from it,
+    rare ones first, until the n-grams without them are too few to confirm a
+    paragraph.
+    """
+    needed = set()
+    for known in templates:
+        rest = known
+        for word in sorted((g for g in known if " " not in g), key=lambda w: (w in COMMON, -len(w), w)):
+            if len(rest) / len(known) < CONFIRMED:
+                break
+            needed.add(word)
+            rest = [g for g in rest if word not in g.split(" ")]
+    return rf"(?<![a-z0-9.-])({'|'.join(map(re.escape, sorted(needed)))})(?![a-z0-9-])"
+
+
 def train(spark: SparkSession):
     """The fitted model and its threshold: the confidence that no held-out
     sentence of the unknown class reaches, one half at least."""
@@ -106,23 +133,26 @@ def license_statements(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=DIMENSIONS, binary=True)
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
         .withColumn("row", F.xxhash64("doc_id", "text"))
-    paragraphs = (keyed.filter(F.col("text").rlike(CUES))
+    templates = (spark.createDataFrame([(f, t) for f, texts in TEMPLATES.items() for t in texts],
+                                       "family string, template string")
+                 .select("family", _grams(F.col("template")).alias("known")))
+    needed = _needed_words([r.known for r in templates.collect()])
+    relevant = lambda text: F.col(text).rlike(TOPIC) | F.lower(text).rlike(needed)
+    paragraphs = (keyed.filter(relevant("text"))
                   .select("row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-                  .filter(F.col("line").rlike(CUES)).dropDuplicates(["row", "at"])
+                  .filter(relevant("line")).dropDuplicates(["row", "at"])
+                  .withColumn("topic", F.col("line").rlike(TOPIC))
                   .withColumn("grams", _grams(F.col("line"))))
     families = F.array(*map(F.lit, ["unknown", *TEMPLATES]))
     judged = (model.transform(hashed.transform(paragraphs))
               .withColumn("family", F.when(F.array_max(vector_to_array("probability")) > threshold,
                                            F.get(families, F.col("prediction").cast("int")))))
-    templates = (spark.createDataFrame([(f, t) for f, texts in TEMPLATES.items() for t in texts],
-                                       "family string, template string")
-                 .select("family", _grams(F.col("template")).alias("known")))
     share = F.size(F.array_intersect("grams", "known")) / F.size("known")
-    confirmed = (judged.select("row", "at", "grams", "family").join(F.broadcast(templates), "family", "left")
-                 .groupBy("row", "at").agg(F.max(F.when(share >= CONFIRMED, F.col("family"))).alias("sure")))
+    confirmed = (judged.select("row", "at", "topic", "grams", "family").join(F.broadcast(templates), "family", "left")
+                 .groupBy("row", "at", "topic").agg(F.max(F.when(share >= CONFIRMED, F.col("family"))).alias("sure")))
     found = (confirmed.groupBy("row")
              .agg(F.array_sort(F.collect_set("sure")).alias("licenses"), F.count("sure").alias("n_statements"),
-                  F.count(F.when(F.col("sure").isNull(), 1)).alias("n_unknown")))
+                  F.count(F.when(F.col("sure").isNull() & F.col("topic"), 1)).alias("n_unknown")))
     none = F.lit(0).cast("long")
     return (keyed.select("doc_id", "row").join(found, "row", "left")
             .select("doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),

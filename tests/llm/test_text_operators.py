@@ -148,6 +148,16 @@ def test_licenses(spark):
     assert sorted((r.doc_id, r.licenses) for r in got) == [(1, ["mit"]), (2, []), (3, []), (4, []), (4, [])]
 
 
+def test_licenses_without_the_word(spark):
+    declared = {"Redistribution and use in source and binary forms, with or without": ["bsd"],
+                "Released under CC BY 4.0": ["cc"], "Distributed under the GPL": ["gpl"],
+                "All rights reserved.": ["proprietary"], "All rights go to the heirs of the farm": []}
+    rows = [(i, "Some text.\n" + line) for i, line in enumerate(declared)]
+    got = license_scan.license_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.licenses for r in sorted(got)] == list(declared.values())
+    assert all(r.n_unknown == 0 for r in got)
+
+
 def test_no_documents(docs):
     none = docs.limit(0)
     for operator in (near_dedup.near_duplicates, repeated_text.remove_repeated_text,
