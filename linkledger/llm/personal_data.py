@@ -31,8 +31,9 @@ _PATTERNS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _LOOSE_NUMBER = re.compile(r"(?<![\w.@+])[(+]?[0-9][0-9 ()./-]{5,24}[0-9](?![\w@])")
-_DISGUISED = re.compile(r"[\w.+-]{1,64} ?[\[(] ?at ?[\])] ?[\w-]{1,64}(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[\w-]{1,64})+",
-                        re.IGNORECASE)
+_AT = re.compile(r"[\[(] ?at ?[\])]", re.IGNORECASE)
+_DISGUISED = re.compile(rf"[\w.+-]{{1,64}} ?{_AT.pattern} ?[\w-]{{1,64}}"
+                        r"(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[\w-]{1,64})+", re.IGNORECASE)
 # Words before a number that speak for a phone, a card, or another kind of number.
 _CUES = (
     re.compile(r"(?i)\b(call|phone|tel|telephone|mobile|cell|fax|whatsapp|sms|dial|telefon|téléphone|teléfono)\b"),
@@ -81,7 +82,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def candidates(text: str) -> list[tuple[int, int, int]]:
     """Spans that may be personal data in another notation."""
     found = []
-    if "at)" in text or "at]" in text or "AT)" in text or "AT]" in text:
+    if _AT.search(text):
         found += [(m.start(), 0, m.end()) for m in _DISGUISED.finditer(text)]
     for m in _LOOSE_NUMBER.finditer(text):
         digits = sum(c.isdigit() for c in m[0])

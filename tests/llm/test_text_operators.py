@@ -141,6 +141,14 @@ def test_personal_data(spark):
     assert got[2].spans == "" and got[3].spans == "phone:5:19" and got[4].spans == ""
 
 
+def test_disguised_addresses_in_any_notation(spark):
+    # Made-up addresses.
+    texts = [f"write to jane {at} mail.example today" for at in ("(at)", "[ at ]", "( at )", "(At)", "[aT ]")]
+    got = personal_data.find_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.spans for r in got} == {i: f"email:9:{len(t) - 6}" for i, t in enumerate(texts)}
+
+
 def test_licenses(spark):
     rows = [(1, "Some text.\nReleased under the MIT License."), (2, None), (3, ""),
             (4, "The license plate of the car was stolen"), (4, "The license plate of the car was stolen")]
