@@ -36,10 +36,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents so that sources meet their target weights."""
-    sizes = kept(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), "sizes")
-    repeats = (mixing.mix(sizes).filter("copies > 0")
-               .select("doc_id", F.explode(F.expr("sequence(1L, copies)")).alias("copy")))
-    return docs.join(repeats, "doc_id").select(*docs.columns)
+    # Documents without an id are drawn by their text, not all alike.
+    sized = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "source",
+                        mixing.word_count("text").alias("size"), F.struct(*docs.columns).alias("whole_row"))
+    return (mixing.mix(sized).filter("copies > 0")
+            .select("whole_row", F.explode(F.expr("sequence(1L, copies)")).alias("copy")).select("whole_row.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

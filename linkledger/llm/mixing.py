@@ -78,7 +78,7 @@ def copies(sized: DataFrame, targets: DataFrame, seeds: int = 16, size: str = "s
              for seed in range(seeds)]
     best = (sized.select(source, size, id_col).join(own, match).groupBy("_source", "_size", "_target")
             .agg(F.array_min(F.array(*tried))["seed"].alias("_seed")))
-    return (sized.join(best, match)
+    return (sized.join(F.broadcast(best), match)
             .withColumn("source_size", F.col("_size")).withColumn("target", F.col("_target"))
             .withColumn("copies", _copies(rate, id_col, F.col("_seed")))
             .drop("_source", "_size", "_target", "_seed"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linkledger.llm import (language_model, license_scan, line_dedup, mixing, near_dedup, neighbours,
                             packing, personal_data, quality_rules, repeated_text)
 
@@ -118,6 +119,16 @@ def test_mixing_targets_share_the_total(spark, docs):
     assert len(rows) == len(TEXTS) and max(r.copies for r in rows) <= 3
 
 
+def test_mixed_rows_without_or_with_repeated_ids(spark, docs):
+    alone = docs.withColumn("source", F.lit("a"))
+    assert Counter(corpus_pipeline.mix_sources(spark, alone, "").collect()) == Counter(alone.collect())
+    rows = [(None, f"{i} " * 10, "a" if i < 300 else "b") for i in range(400)]
+    got = corpus_pipeline.mix_sources(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    taken = Counter(r.source for r in got)
+    assert abs(taken["a"] - 400 / 3) < 20 and abs(taken["b"] - 800 / 3) < 20
+
+
 def test_nearest_neighbours_recall(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((400, 16)).astype("float32")
