@@ -20,7 +20,6 @@ from linkledger.llm.storage import kept
 from linkledger.llm.tokens import _GRAM, mix, joined, ranked, slices, text_column, word_hashes
 from linkledger.sources.tables import read_table
 
-MIN_WORDS = 4             # shorter lines are too common to count as copies
 MIN_EDIT_WORDS = 8        # shorter lines must be equal
 NEVER = np.int64(2**63 - 1)
 MIXED = np.uint32(2**32 - 1)
@@ -28,7 +27,7 @@ _INVERSE = np.uint64(pow(int(_GRAM), -1, 2**64))
 
 
 class _Lines:
-    """The lines of a shard that have enough words: document, place in it, and
+    """The lines of a shard that have words: document, place in it, and
     hashes of the whole line and of its word sequence's parts."""
 
     def __init__(self, docs: pa.Table):
@@ -47,9 +46,9 @@ class _Lines:
             words.append(hashes)
         row, at, size = map(np.concatenate, (row, at, count))
         offset = np.cumsum(size) - size
-        enough = size >= MIN_WORDS
+        filled = size > 0
         self.n_lines = np.bincount(row, minlength=len(ids))
-        self.row, self.at, self.size, self.offset = (x[enough] for x in (row, at, size, offset))
+        self.row, self.at, self.size, self.offset = (x[filled] for x in (row, at, size, offset))
         self.doc = ids[self.row]
         values = np.concatenate(words)
         n = len(values) + 1
@@ -192,8 +191,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Earlier means in a document with a smaller id, or further up in the same
     one. Words are compared with A to Z in lower case and white space ignored.
-    Lines of fewer than 4 words always stay, and lines of fewer than 8 words go
-    only when equal. An earlier line counts even if it is itself removed.
+    Lines without words always stay, and lines of fewer than 8 words go only
+    when equal. An earlier line counts even if it is itself removed.
 
     Returns all rows and columns with the remaining text, named ``doc_id`` and
     ``text``, and adds ``n_lines`` and ``n_removed_lines`` (existing columns of

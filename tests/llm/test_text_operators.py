@@ -80,6 +80,12 @@ def test_repeated_lines(docs):
     assert got[5].text is None and got[8].text == "one two" and got[4].component == "x"
 
 
+def test_repeated_short_lines(spark):
+    rows = [(1, "All rights reserved.\nfirst"), (2, "all rights  reserved.\n\nsecond\n\nsecond"), (3, "first")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "\nsecond\n", 3: ""}
+
+
 def test_packing_is_gapless_and_complete(spark, docs):
     import os
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
