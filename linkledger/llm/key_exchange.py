@@ -40,7 +40,8 @@ def shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     follows the size of the texts. Rows without an id are dealt by their text."""
     count = max(text_bytes(docs, text_col) // SHARD_BYTES + 1,
                 docs.sparkSession.sparkContext.defaultParallelism)
-    key = F.xxhash64(F.coalesce(F.xxhash64(id_col), F.xxhash64(text_col)), F.lit(1))
+    own = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
+    key = F.xxhash64(own, F.lit(1))
     return docs.select(F.pmod(key, F.lit(count)).cast("int").alias("shard"),
                        F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"), *others), count

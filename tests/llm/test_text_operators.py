@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from linkledger.llm import (language_model, license_scan, line_dedup, mixing, near_dedup, neighbours,
-                            packing, personal_data, quality_rules, repeated_text)
+from linkledger.llm import (key_exchange, language_model, license_scan, line_dedup, mixing, near_dedup,
+                            neighbours, packing, personal_data, quality_rules, repeated_text)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _rng = np.random.default_rng(1)
@@ -59,6 +59,12 @@ def test_near_duplicates_link_by_full_sets(docs):
     assert all(got[i] == i for i in (1, 4, 5, 6, 7, 8, 9, 10, 11))
 
 
+def test_texts_without_ids_are_spread_over_shards(spark):
+    rows = [(None, f"text {i}") for i in range(100)]
+    dealt, count = key_exchange.shards(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dealt.select("shard").distinct().count() == count
+
+
 def test_repeated_text_is_cut_by_bytes(docs):
     texts = [(i, (t or "").encode()) for i, t in TEXTS]
     first = {}
