@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ COLUMNS = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
            "bin long, offset long, fill long")
 NAMES = [c.split()[0] for c in COLUMNS.split(", ")]
 GROUP_ITEMS = 200_000     # underfull bins packed together in one group of a later round
-CACHED_WORDS = 300_000    # tokenised words that a worker remembers
+CACHED_WORDS = 750_000    # tokenised words that a worker remembers; twice as many at most
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -76,35 +77,66 @@ def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
 class _WordTokens:
     """Token ids of texts, word by word.
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words in order; each distinct word is encoded
-    once while remembered.
+    The tokenizer drops white space and case and never joins characters across
+    spaces or between a letter and the punctuation after it, so a text's ids are
+    those of its words in order. A word is encoded once while remembered; when
+    ``CACHED_WORDS`` are, those not used since the last time are forgotten.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.encode = Tokenizer.from_str(tokenizer_json).encode_batch
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
+    def _learn(self, words: list[str]) -> None:
+        for i in range(0, len(words), 10_000):
+            part = words[i:i + 10_000]
             for word, code in zip(part, self.encode(part, add_special_tokens=False)):
                 self.known[word] = np.array(code.ids, "<u4").tobytes()
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        new = {}
+        for word in set().union(*split).difference(self.known):
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                new[word] = _parts(word)
+        stems = {part for parts in new.values() for part in parts}.difference(self.known)
+        self._learn(list(stems))
         get = self.known.__getitem__
+        for word, parts in new.items():
+            self.known[word] = b"".join(map(get, parts))
         return [b"".join(map(get, words)) for words in split]
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """A word without the full stop, comma or capital that its place in the
+    sentence gave it, and that punctuation: together they have the same ids."""
+    stem = word.rstrip(".,")
+    if not stem[-1:].lower().isalpha():    # some capitals become a letter and a mark
+        stem = word
+    rest = word[len(stem):]
+    # A mark that follows the first letter could merge with its small form only.
+    if stem[1:2] < "\u0300":
+        stem = stem[:1].lower() + stem[1:]
+    return (stem, rest) if rest else (stem,)
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(tokenizer_json: str) -> _WordTokens:
+    """The tokenizer of this worker process, which keeps its words between tasks."""
+    return _WordTokens(tokenizer_json)
+
+
 def _tokenised(tokenizer_json, capacity: int, end_id: int):
     """Cut the documents of a partition into pieces and pack them."""
     def run(batches: Iterator[pa.RecordBatch]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens, end = _WordTokens(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
+        tokens, end = _word_tokens(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
         rows, no_id = [], []
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)

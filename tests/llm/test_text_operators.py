@@ -195,3 +195,18 @@ def test_no_documents(docs):
                      line_dedup.remove_repeated_lines, language_model.score_texts,
                      personal_data.find_personal_data, quality_rules.quality_ledger, mixing.mix):
         assert operator(none).count() == 0
+
+
+def test_word_tokens_equal_those_of_whole_texts(monkeypatch):
+    import os
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Hello, WORLD. it's John's. ...a, É. J̌ump. İ. ΣΑΣ, 12. 3,4 x,. ́a.", " . ,, ..\n\nʼn,",
+             "Hello, hello. ﬁ, ẞ.", *PROSE]
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)      # words are forgotten and learnt again
+    with open(path, encoding="utf-8") as f:
+        tokens = packing._WordTokens(f.read())
+    whole = Tokenizer.from_file(path)
+    for text in texts * 2:
+        expected = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert tokens([text]) == [expected]
