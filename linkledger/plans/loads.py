@@ -10,6 +10,8 @@ from pyspark.sql.types import StructField, StructType, StringType
 
 from linkledger.config import ensure_checkpoint_dir, scratch_path
 from linkledger.operators import changelog
+from linkledger.operators.catalogue_replay import replay_with_references
+from linkledger.operators.integrity import cascade_delete
 from linkledger.operators.merging import full_merge_as_union
 from linkledger.plans.quality import TX_COLUMNS, TX_REQUIRED
 from linkledger.plans.sales import (
@@ -245,6 +247,47 @@ def product_history_scd2_report(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "nomenclature_changes"))
 
 
+# --- catalogue changes under the foreign key ------------------------------------------
+
+def catalogue_constraints_job(spark: SparkSession, products: DataFrame, tx: DataFrame,
+                              changes: DataFrame, catalogue: str, transactions: str,
+                              outcomes: str) -> DataFrame:
+    """Apply a change log to both sales tables under their foreign key:
+    renumbering a product is restricted while transactions name it, and deleting
+    one deletes its transactions.
+
+    Writes the products and the transactions left after the last change to
+    ``catalogue`` and ``transactions``, and what became of each change to
+    ``outcomes``, which is returned: ``applied``, or refused as ``absent``,
+    ``invalid``, ``duplicate`` or ``restricted``, and the transactions removed.
+    """
+    references = (tx.groupBy(F.col("prod_id").alias("product_id"))
+                  .agg(F.count(F.lit(1)).alias("refs")))
+    replayed = replay_with_references(products, references, changes)
+    base = scratch_path(spark, "replayed")
+    replayed.write.parquet(base)
+    replayed = spark.read.schema(replayed.schema).parquet(base)
+    (replayed.where("change_id is null").select(*PRODUCTS.names)
+     .write.mode("overwrite").parquet(catalogue))
+    found = replayed.where("change_id is not null")
+    removed = found.where("removed_rows > 0").select(F.col("product_id").alias("prod_id"))
+    cascade_delete(tx, removed, "prod_id").write.mode("overwrite").parquet(transactions)
+    (found.select("change_id", "outcome", "removed_rows")
+     .write.mode("overwrite").parquet(outcomes))
+    return spark.read.parquet(outcomes)
+
+
+def catalogue_constraints_report(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "constraints")
+    products = product_load_job(spark, read_table(spark, root, "product_nomenclature"),
+                                f"{base}/products", f"{base}/product_quarantine")
+    tx = transaction_load_job(spark, read_table(spark, root, "transactions"), f"{base}/products",
+                              f"{base}/transactions", f"{base}/quarantine")
+    return catalogue_constraints_job(spark, products, tx, read_table(spark, root, "nomenclature_changes"),
+                                     f"{base}/products_after", f"{base}/transactions_after",
+                                     f"{base}/outcomes")
+
+
 # --- transaction upsert -------------------------------------------------------------
 
 def latest_versions(tx: DataFrame) -> DataFrame:
