@@ -4,6 +4,8 @@ reader of the target would see."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
@@ -12,6 +14,7 @@ from linkledger.config import ensure_checkpoint_dir, scratch_path
 from linkledger.operators import changelog
 from linkledger.operators.catalogue_replay import replay_with_references
 from linkledger.operators.integrity import cascade_delete
+from linkledger.operators.keyed_merge import merge_loads, merge_steps, read_merged, resume
 from linkledger.operators.merging import full_merge_as_union
 from linkledger.plans.quality import TX_COLUMNS, TX_REQUIRED
 from linkledger.plans.sales import (
@@ -22,11 +25,12 @@ from linkledger.schemas import (
 )
 from linkledger.sources.tables import (
     append_rows, commit_version, ensure_table, last_commit, read_current, read_table,
-    read_version, register_table,
+    register_table,
 )
 
 LOADED_TX = StructType([f for f in TRANSACTIONS.fields if f.name != "ingested_at"])
 PRODUCT_QUARANTINE = StructType(PRODUCTS.fields + [StructField("reason", StringType())])
+LOAD_IMPACT = "load_day date, new_lines long, corrected_lines long, ventes_change double"
 TX_QUARANTINE = StructType(TRANSACTIONS.fields + [StructField("reason", StringType())])
 
 
@@ -302,40 +306,65 @@ def latest_versions(tx: DataFrame) -> DataFrame:
         "w.ingested_at")
 
 
+CURRENT_KEY = ["order_id", "prod_id"]
+CURRENT_ORDER = ["ingested_at", "prod_qty", "prod_price", "date", "client_id"]
+
+
 def transactions_upsert_job(spark: SparkSession, target: str,
                             loads: list[tuple[str, DataFrame]],
                             loads_per_commit: int = 1) -> DataFrame:
-    """Merge ``loads`` (load id, rows) in order into the versioned table at
-    ``target``. Each commit records its load id and the latest ``ingested_at``
-    that it merged. A later run takes the rows at or after that time from the
-    last load on, so a load that was merged while still arriving is completed,
-    a stopped run resumes where it left off, and a repeated one changes nothing.
-
-    The winner of a key does not depend on the order rows arrive in, so
-    ``loads_per_commit`` > 1 merges that many pending loads per rewrite (for
-    catching up after an outage) with the same final table.
+    """Merge ``loads`` (load id, rows) in order into the table at ``target``, which
+    holds the current row of each key; see ``latest_versions`` for the choice.
+
+    A merge rewrites only the folders of key ranges in which it changes a row. A
+    later run starts with the last load merged, so a load that was still arriving
+    is completed, a stopped run resumes, and a repeated one changes nothing.
+    ``loads_per_commit`` > 1 merges that many pending loads at once (for catching
+    up after an outage) with the same final table.
     """
-    marker = last_commit(spark, target)
-    pending = [(i, rows) for i, rows in loads
-               if marker is None or i >= marker["load_id"]]
+    marker = resume(spark, target)
+    pending = [(i, rows) for i, rows in loads if marker is None or i >= marker["load"]]
     for start in range(0, len(pending), max(1, loads_per_commit)):
-        chunk = pending[start:start + max(1, loads_per_commit)]
-        rows = chunk[0][1].select(*TX_COLUMNS)
-        for _, more in chunk[1:]:
-            rows = rows.unionByName(more.select(*TX_COLUMNS))
-        if marker is not None:
-            current = read_version(spark, target, marker["version"])
-            if chunk[0][0] == marker["load_id"]:
-                seen = F.lit(marker["ingested_at"]).cast(rows.schema["ingested_at"].dataType)
-                rows = rows.where(F.col("ingested_at") >= seen)
-                if latest_versions(rows).subtract(current.select(*TX_COLUMNS)).isEmpty():
-                    continue
-            rows = current.unionByName(rows)
-        rows = latest_versions(rows)
-        last = rows.agg(F.date_format(F.max("ingested_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-        state = {"load_id": chunk[-1][0], "ingested_at": last}
-        marker = state | {"version": commit_version(spark, target, rows, state, previous=marker)}
-    return read_current(spark, target)
+        chunk = [rows.select(*TX_COLUMNS, F.lit(i).alias("load"))
+                 for i, rows in pending[start:start + max(1, loads_per_commit)]]
+        marker = merge_loads(spark, target, reduce(DataFrame.unionByName, chunk), CURRENT_KEY,
+                             CURRENT_ORDER, marker)
+    return read_merged(spark, target, TRANSACTIONS)
+
+
+def transaction_load_impact_job(spark: SparkSession, target: str, tx: DataFrame,
+                                days_per_commit: int = 400) -> DataFrame:
+    """Merge each day's load into the current table at ``target`` and report what
+    it did: ``load_day, new_lines, corrected_lines, ventes_change``.
+
+    A load is what arrived on one calendar day. Lines are corrected when their
+    price or quantity changes; a null price counts as 0 in the revenue. Days still
+    to be merged are merged ``days_per_commit`` at a time and reported one by one.
+    Running again with the same rows changes neither table nor report.
+    """
+    day = F.date_format("ingested_at", "yyyy-MM-dd")
+    marker = resume(spark, target)
+    days = [r[0] for r in tx.select(day).distinct().orderBy(1).collect()
+            if marker is None or r[0] >= marker["load"]]
+    for start in range(0, len(days), days_per_commit):
+        chunk = days[start:start + days_per_commit]
+        rows = tx.select(*TX_COLUMNS, day.alias("load")).where(F.col("load").between(chunk[0], chunk[-1]))
+        marker = merge_loads(spark, target, rows, CURRENT_KEY, CURRENT_ORDER, marker)
+    steps = merge_steps(spark, target)
+    if steps is None:
+        return spark.createDataFrame([], LOAD_IMPACT)
+    differs = ~(F.col("before.prod_price").eqNullSafe(F.col("after.prod_price"))
+                & F.col("before.prod_qty").eqNullSafe(F.col("after.prod_qty")))
+    worth = lambda row: F.coalesce(F.col(f"{row}.prod_price") * F.col(f"{row}.prod_qty"), F.lit(0.0))
+    return steps.groupBy(F.to_date("load").alias("load_day")).agg(
+        F.count_if(F.col("before").isNull()).alias("new_lines"),
+        F.count_if(F.col("before").isNotNull() & differs).alias("corrected_lines"),
+        F.sum(worth("after") - worth("before")).alias("ventes_change"))
+
+
+def transaction_load_impact_report(spark: SparkSession, root: str) -> DataFrame:
+    return transaction_load_impact_job(spark, scratch_path(spark, "transactions-by-load"),
+                                       read_table(spark, root, "transactions"))
 
 
 def loads_by_quarter(tx: DataFrame) -> list[tuple[str, DataFrame]]:
@@ -421,6 +450,21 @@ SELECT date, order_id, client_id, prod_id, prod_price, prod_qty, ingested_at FRO
                   date DESC, client_id DESC NULLS LAST) AS rn
   FROM transactions) WHERE rn = 1"""
 
+TRANSACTION_LOAD_IMPACT_SQL = """
+WITH v AS (SELECT order_id, prod_id, CAST(ingested_at AS DATE) AS load_day, prod_price, prod_qty,
+           row_number() OVER (PARTITION BY order_id, prod_id, CAST(ingested_at AS DATE)
+                              ORDER BY ingested_at DESC, prod_qty DESC, prod_price DESC NULLS LAST) AS rn
+           FROM transactions),
+s AS (SELECT *, coalesce(prod_price * prod_qty, 0) AS worth, lag(load_day) OVER k AS known,
+             lag(prod_price) OVER k AS old_price, lag(prod_qty) OVER k AS old_qty,
+             coalesce(lag(prod_price * prod_qty) OVER k, 0) AS old_worth
+      FROM v WHERE rn = 1 WINDOW k AS (PARTITION BY order_id, prod_id ORDER BY load_day))
+SELECT load_day, count(*) FILTER (known IS NULL) AS new_lines,
+       count(*) FILTER (known IS NOT NULL AND (old_price IS DISTINCT FROM prod_price
+                                               OR old_qty IS DISTINCT FROM prod_qty)) AS corrected_lines,
+       sum(worth - old_worth) AS ventes_change
+FROM s GROUP BY load_day"""
+
 TRANSACTIONS_PARTITIONED_EXPORT_SQL = """
 SELECT date, order_id, client_id, prod_id, prod_price, prod_qty, ingested_at
 FROM transactions"""

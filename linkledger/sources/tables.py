@@ -80,10 +80,15 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame,
     row = previous if previous is not None else last_commit(spark, root)
     version = 1 if row is None else row["version"] + 1
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={version}")
+    log_commit(spark, root, version, marker)
+    return version
+
+
+def log_commit(spark: SparkSession, root: str, version: int, marker: dict) -> None:
+    """Add an entry to the log of the table at ``root``."""
     entry = spark.createDataFrame([(version, json.dumps(marker, default=str))],
                                   "version long, marker string")
     entry.write.mode("append").parquet(_log_path(root))
-    return version
 
 
 def ensure_dir(spark: SparkSession, path: str) -> None:

@@ -69,6 +69,7 @@ CASES = [
     (loads.product_load_report, loads.PRODUCT_LOAD_SQL),
     (loads.transaction_load_report, loads.TRANSACTION_LOAD_SQL),
     (loads.transactions_upsert_report, loads.TRANSACTIONS_UPSERT_SQL),
+    (loads.transaction_load_impact_report, loads.TRANSACTION_LOAD_IMPACT_SQL),
     (loads.transactions_partitioned_export_report, loads.TRANSACTIONS_PARTITIONED_EXPORT_SQL),
     (jobs.publication_json_export_report, jobs.PUBLICATION_JSON_EXPORT_SQL),
 ]
