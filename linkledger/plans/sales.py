@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.money import line_amount, revenue
 from linkledger.functions.sketches import approx_distinct
+from linkledger.operators.as_of import valid_at
+from linkledger.operators.changelog import product_history
 from linkledger.operators.ranking import rank_top_k
 from linkledger.sources.tables import read_table
 
@@ -243,6 +245,28 @@ def client_category_revenue(tx: DataFrame, products: DataFrame, start=PERIOD_STA
         FURNITURE: "ventes_meuble", DECORATION: "ventes_deco"})
 
 
+def revenue_by_category_at_sale(tx: DataFrame, history: DataFrame, start=PERIOD_START,
+                                end=PERIOD_END) -> DataFrame:
+    """Daily revenue and rows by the category that each product had at the start
+    of the day of sale, null for products not in the catalogue then.
+
+    ``history`` holds the product versions with their validity. Sales are summed
+    per product and day first, so a best-seller brings one row a day.
+    """
+    sold = (in_period(tx, start, end).groupBy("date", F.col("prod_id").alias("product_id"))
+            .agg(revenue().alias("amount"), F.count(F.lit(1)).alias("n"))
+            .withColumn("day", F.col("date").cast("timestamp_ntz")))
+    return (valid_at(sold, history, "product_id", "day", ["product_type"])
+            .groupBy("date", "product_type")
+            .agg(F.sum("amount").alias("ventes"), F.sum("n").alias("rows")))
+
+
+def revenue_by_category_at_sale_report(spark: SparkSession, root: str) -> DataFrame:
+    tx, products = _tables(spark, root)
+    history = product_history(products, read_table(spark, root, "nomenclature_changes"))
+    return revenue_by_category_at_sale(tx, history)
+
+
 def pivot_sums(df: DataFrame, key: str, pivot_col: str, value: str,
                columns: dict[str, str]) -> DataFrame:
     """Pivot with known values: one sum column per pivot value.
