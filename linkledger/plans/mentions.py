@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkledger.config import spread
+from linkledger.config import scratch_path, spread
 from linkledger.functions.dates import parse_pub_date
 from linkledger.functions.sketches import approx_distinct
-from linkledger.functions.text import canonical_spelling
+from linkledger.functions.text import canonical_spelling, match_key
 from linkledger.operators.matching import match_terms
+from linkledger.operators.near_miss import near_misses
 from linkledger.operators.publications import (
     ARTICLE, TRIAL, mention_edges, publications, source_flags,
 )
@@ -301,6 +302,37 @@ def drug_class_mentions_report(spark: SparkSession, root: str) -> DataFrame:
     return drug_class_mentions(*read_mention_inputs(spark, root))
 
 
+def misspelled_drug_mentions(drugs: DataFrame, titles: DataFrame, shortest: int = 6) -> DataFrame:
+    """Title words one typing error away from a drug name that the title lacks.
+
+    ``titles`` has one column, ``title``. Names and titles are upper-cased first;
+    only names of letters and digits with at least ``shortest`` characters take
+    part. ``publications`` counts the rows with such a title, and ``is_term`` tells
+    that the word is itself a drug name, so probably no error.
+
+    Near misses are found among distinct words. Only their few pairs meet the
+    titles again, to leave out those that also hold the name itself.
+    """
+    spark = drugs.sparkSession
+    names = drugs.where(F.col("drug").isNotNull()).select(match_key("drug").alias("word")).distinct()
+    terms = names.where(F.col("word").rlike(r"\A[\p{L}\p{Nd}]+\z") & (F.length("word") >= shortest))
+    found = F.array_distinct(F.regexp_extract_all("title", F.lit(r"[\p{L}\p{Nd}]+"), 0))
+    words = (spread(titles.where(F.col("title").isNotNull())).select(match_key("title").alias("title"))
+             .withColumn("word", F.explode(found)).where(F.length("word") >= shortest - 1))
+    pairs = near_misses(terms.withColumnRenamed("word", "drug"), words.select("word"), "drug", "word")
+    # Written, so that Spark knows their size when it plans the join with the titles.
+    path = scratch_path(spark, "near-misses")
+    pairs.join(names.withColumn("is_term", F.lit(True)), "word", "left").write.parquet(path)
+    return (words.join(spark.read.parquet(path), "word").where(~F.contains("title", "drug"))
+            .groupBy("drug", "word")
+            .agg(F.count(F.lit(1)).alias("publications"), F.coalesce(F.first("is_term"), F.lit(False)).alias("is_term")))
+
+
+def misspelled_drug_mentions_report(spark: SparkSession, root: str) -> DataFrame:
+    drugs, pubs = read_mention_inputs(spark, root)
+    return misspelled_drug_mentions(drugs, pubs.select("title"))
+
+
 def drug_links(edges: DataFrame) -> DataFrame:
     """One nested document per drug: the distinct trials, articles and journals
     that mention it, each with its date and in order. ``edges`` needs the id.
