@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 # The spellings a publication date may arrive in: regular expression that the
 # untrimmed text must match in full, Spark datetime pattern, and format label.
+# There is no year 0.
+YEAR = "([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])"
 DATE_SPELLINGS = (
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy", "dmy"),
-    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd", "iso"),
+    (rf"^[0-9]{{2}}/[0-9]{{2}}/{YEAR}$", "dd/MM/yyyy", "dmy"),
+    (rf"^{YEAR}-[0-9]{{2}}-[0-9]{{2}}$", "yyyy-MM-dd", "iso"),
     (r"^[1-9][0-9]? (January|February|March|April|May|June|July|August|"
-     r"September|October|November|December) [0-9]{4}$", "d MMMM yyyy", "long"),
+     rf"September|October|November|December) {YEAR}$", "d MMMM yyyy", "long"),
 )
 
 

@@ -36,6 +36,7 @@ def canonical_spelling(col: Column | str) -> Column:
 
 
 def is_blank(col: Column | str) -> Column:
-    """True for an empty or white-space-only string (false for null)."""
+    """True for an empty or white-space-only string, false for a null. White
+    space is what Unicode calls so, no-break spaces included."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(r"^\s*$")
+    return c.isNotNull() & ~c.rlike(r"(?U)\S")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.config import scratch_path, spread
-from linkledger.functions.dates import parse_pub_date
+from linkledger.functions.dates import YEAR, parse_pub_date
 from linkledger.functions.sketches import approx_distinct
 from linkledger.functions.text import canonical_spelling, match_key
 from linkledger.operators.matching import match_terms
@@ -257,8 +257,9 @@ def journal_counts_after_merge_report(spark: SparkSession, root: str) -> DataFra
 def drug_mention_spikes(edges: DataFrame, factor: float = 3.0,
                         trailing: int = 6) -> DataFrame:
     """Drug-months whose edge count is at least ``factor`` times the drug's
-    average over the ``trailing`` preceding calendar months (months without
-    edges count as 0); a drug's first month has no history and is skipped.
+    average over the ``trailing`` preceding calendar months, or those since its
+    first mention if they are fewer. Months without edges count as 0; a drug's
+    first month has no history and is skipped.
 
     The window runs per drug over its months, so each window partition holds
     one drug's monthly counts, not its edges.
@@ -270,7 +271,8 @@ def drug_mention_spikes(edges: DataFrame, factor: float = 3.0,
     first = F.min("month").over(Window.partitionBy("drug"))
     return (monthly.withColumn("history", F.coalesce(F.sum("edges").over(w), F.lit(0)))
             .withColumn("first", first).where(F.col("month") > F.col("first"))
-            .withColumn("trailing_avg", F.col("history") / F.lit(float(trailing)))
+            .withColumn("since", index - (F.year("first") * 12 + F.month("first")))
+            .withColumn("trailing_avg", F.col("history") / F.least("since", F.lit(trailing)))
             .where(F.col("edges") >= F.lit(factor) * F.col("trailing_avg"))
             .select("drug", "month", "edges", "trailing_avg"))
 
@@ -417,10 +419,10 @@ def sql_clean_journal(x: str) -> str:
     return f"trim(regexp_replace({x}, '\\\\x[0-9a-f]{{2}}', '', 'g'), ' ')"
 
 
-_SQL_DMY = "'[0-9]{2}/[0-9]{2}/[0-9]{4}'"
-_SQL_ISO = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
+_SQL_DMY = f"'[0-9]{{2}}/[0-9]{{2}}/{YEAR}'"
+_SQL_ISO = f"'{YEAR}-[0-9]{{2}}-[0-9]{{2}}'"
 _SQL_LONG = ("'[1-9][0-9]? (January|February|March|April|May|June|July|August|"
-             "September|October|November|December) [0-9]{4}'")
+             f"September|October|November|December) {YEAR}'")
 
 
 def sql_pub_date(x: str) -> str:
@@ -543,14 +545,15 @@ FROM sp JOIN (SELECT canonical, count(DISTINCT drug) AS drugs_count FROM c GROUP
 DRUG_MENTION_SPIKES_SQL = SQL_EDGES + """,
 m AS (SELECT drug, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS edges
       FROM dated GROUP BY ALL),
-h AS (SELECT a.drug, a.month, a.edges, coalesce(sum(b.edges), 0) AS history
+h AS (SELECT a.drug, a.month, a.edges, coalesce(sum(b.edges), 0) AS history,
+             least(6, datediff('month', (SELECT min(d.month) FROM m d WHERE d.drug = a.drug), a.month))::DOUBLE AS known
       FROM m a LEFT JOIN m b ON a.drug = b.drug
        AND (year(b.month) * 12 + month(b.month)) BETWEEN
            (year(a.month) * 12 + month(a.month)) - 6 AND (year(a.month) * 12 + month(a.month)) - 1
       WHERE a.month > (SELECT min(c.month) FROM m c WHERE c.drug = a.drug)
       GROUP BY a.drug, a.month, a.edges)
-SELECT drug, month, edges, history / 6.0 AS trailing_avg FROM h
-WHERE edges >= 3.0 * (history / 6.0)"""
+SELECT drug, month, edges, history / known AS trailing_avg FROM h
+WHERE edges >= 3.0 * (history / known)"""
 
 DRUG_CLASS_MENTIONS_SQL = SQL_EDGES + """,
 c AS (SELECT drug, level, substr(atccode, 1, n) AS class, count(*) AS codes

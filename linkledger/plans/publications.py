@@ -22,7 +22,7 @@ STORED = ("source_file",)
 
 def missing_text(column: str) -> Column:
     """Whether a text is null, empty or only white space."""
-    return F.col(column).isNull() | ~F.col(column).rlike(r"(?U)\S")
+    return F.col(column).isNull() | is_blank(column)
 
 
 def _stored_publications(spark: SparkSession, root: str) -> DataFrame:
@@ -225,7 +225,7 @@ PUBLICATION_QUARANTINE_SQL = "WITH" + SQL_PUBLICATIONS + """,
 r AS (SELECT kind, id, source_file, CASE
         WHEN id IS NULL THEN 'null_id' WHEN title IS NULL THEN 'null_title'
         WHEN date IS NULL THEN 'null_date' WHEN journal IS NULL THEN 'null_journal'
-        WHEN regexp_full_match(title, '\\s*') THEN 'blank_title'
+        WHEN regexp_full_match(title, '[\\s\\x0B\\x{85}\\p{Z}]*') THEN 'blank_title'
         WHEN """ + sql_pub_date("date") + """ IS NULL THEN 'bad_date' END AS reason
       FROM pubs)
 SELECT * FROM r WHERE reason IS NOT NULL"""

@@ -33,9 +33,8 @@ _EMPTY_LINE = r"^[\x00-\x20]*$"
 # One field after its comma: plain text and quoted parts, the last of which may
 # lack its closing quote. Possessive, so long fields need no backtracking.
 _CSV_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
-# Reads a CSV file as whole lines without its header: no quotes, and a
-# separator that is no character.
-CSV_LINES = {"header": True, "sep": "\uffff", "quote": ""}
+# A line ends at a line feed only; a carriage return belongs to its line.
+LINES = {"lineSep": "\n"}
 
 
 def is_blank(col: str) -> F.Column:
@@ -153,18 +152,48 @@ def materialise(lines: DataFrame, root: str) -> None:
      .write.mode("overwrite").partitionBy("file_name").text(root))
 
 
+def _landed_text(spark: SparkSession, root: str, **options) -> DataFrame:
+    """The text of a landing zone; one without any file has no ``file_name`` yet."""
+    text = spark.read.text(root, **options)
+    return text if "file_name" in text.columns else text.withColumn("file_name", F.lit(None).cast("string"))
+
+
+def without_header(lines: DataFrame) -> DataFrame:
+    """Drop the first line of each file, blank or not: (file_name, line).
+
+    ``lines`` must come straight from Spark's text reader, which gives a task whole
+    splits of files in order: its columns are ``value``, ``file_name`` and the
+    reader's ``_metadata``. The first line is the first of the split at 0.
+    """
+    ship_by_value(__name__)
+
+    def body(batches):
+        header_of = None
+        for batch in batches:
+            paths, starts = batch.column("path").to_pylist(), batch.column("start").to_pylist()
+            keep = []
+            for path, start in zip(paths, starts):
+                keep.append(start > 0 or path == header_of)
+                header_of = path if start == 0 else header_of
+            yield batch.select(["file_name", "line"]).filter(pa.array(keep, pa.bool_()))
+
+    return (lines.select("file_name", F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+                         F.col("_metadata.file_block_start").alias("start"))
+            .mapInArrow(body, "file_name string, line string"))
+
+
 def read_landed_csv(spark: SparkSession, root: str) -> DataFrame:
     """Records of every landed CSV file, without its header: (file_name, id,
     title, date, journal)."""
-    lines = (spark.read.schema("line string, file_name string").options(**CSV_LINES).csv(root)
-             .where(F.col("file_name").endswith(".csv") & ~is_blank("line")))
+    files = _landed_text(spark, root, **LINES).where(F.col("file_name").endswith(".csv"))
+    lines = without_header(files).where(~is_blank("line"))
     return lines.select("file_name", csv_records().alias("r")).select("file_name", "r.*")
 
 
 def read_landed_json(spark: SparkSession, root: str) -> DataFrame:
     """Every landed JSON file as one document: (file_name, records), with
     null records for an invalid file."""
-    docs = (spark.read.schema("value string, file_name string").text(root, wholetext=True)
+    docs = (_landed_text(spark, root, wholetext=True)
             .where(F.col("file_name").endswith(".json"))
             .select("file_name", F.col("value").alias("text")))
     return parse_json_documents(docs)

@@ -50,12 +50,11 @@ def landed_file_stream(spark: SparkSession, csv_dir: str, json_dir: str,
     watched folders are created when missing."""
     ensure_dir(spark, csv_dir)
     ensure_dir(spark, json_dir)
-    csv = (spark.readStream.schema("line string").options(**landing.CSV_LINES)
-           .option("recursiveFileLookup", True)
-           .option("maxFilesPerTrigger", files_per_batch).csv(csv_dir)
-           .where(F.col("line").isNotNull())
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   landing.csv_records().alias("r")).select("file_name", "r.*"))
+    files = (spark.readStream.options(**landing.LINES).option("recursiveFileLookup", True)
+             .option("maxFilesPerTrigger", files_per_batch).text(csv_dir)
+             .withColumn("file_name", F.col("_metadata.file_path")))
+    csv = (landing.without_header(files).where(~landing.is_blank("line"))
+           .select("file_name", landing.csv_records().alias("r")).select("file_name", "r.*"))
     docs = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", True)
             .text(json_dir, wholetext=True)

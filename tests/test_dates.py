@@ -33,7 +33,7 @@ def test_random_date_texts(spark):
     rng = random.Random(7)
     texts = [None, "", " 2020-01-01", "2020-01-01 ", "4 april 2019", "04 April 2019",
              "4 April 2019", "31/02/2020", "29/02/2020", "29/02/2021", "n.d.",
-             "2020-13-01", "1  May 2020"]
+             "2020-13-01", "1  May 2020", "0000-01-01", "01/01/0000", "1 May 0000", "0001-01-01"]
     for _ in range(600):
         y, mo, d = rng.randint(1900, 2030), rng.randint(0, 13), rng.randint(0, 32)
         kind = rng.randrange(3)

@@ -203,3 +203,27 @@ def test_file_audit_matches_the_parsed_records(spark, scale):
             want[(delivery, name)] = (name.rsplit(".", 1)[-1], len(lines), records, invalid)
     got = {tuple(r)[:2]: tuple(r)[2:] for r in jobs.landing_file_report(spark, root).collect()}
     assert got == want
+
+
+def test_line_ends_and_a_blank_first_line_read_alike(spark, scratch_dir):
+    from linkledger.streaming.mentions import landed_file_stream
+    texts = {"pubmed_a.csv": ["", "1,On zorine,2020-01-01,J\r", "2,a\rb,2020-01-02,J", " ", "3,c,2020-01-03,K"],
+             "pubmed_b.csv": ["id,title,date,journal\r", "4,d,2020-01-04,K"], "pubmed_c.csv": ["id,title"]}
+    rows = [(name, k, line) for name, own in texts.items() for k, line in enumerate(own, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    fields = ["id", "title", "date", "journal"]
+    expected = Counter(tuple(r) for r in landing.parse_csv_lines(lines).select(*fields).collect())
+    assert sum(expected.values()) == 4 and ("1", "On zorine", "2020-01-01", "J\r") in expected
+    landing.materialise(lines, f"{scratch_dir}/zone")
+    got = landing.read_landed_csv(spark, f"{scratch_dir}/zone").select(*fields)
+    assert Counter(map(tuple, got.collect())) == expected
+    # The same texts as plain files, read as a stream.
+    import os
+    os.makedirs(f"{scratch_dir}/csv")
+    for name, own in texts.items():
+        with open(f"{scratch_dir}/csv/{name}", "w", newline="") as f:
+            f.write("\n".join(own) + "\n")
+    stream, _ = landed_file_stream(spark, f"{scratch_dir}/csv", f"{scratch_dir}/json", files_per_batch=2)
+    (stream.select(*fields).writeStream.format("parquet").option("path", f"{scratch_dir}/out")
+     .option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    assert Counter(map(tuple, spark.read.parquet(f"{scratch_dir}/out").select(*fields).collect())) == expected

@@ -250,6 +250,14 @@ def test_mentions_after_a_silent_half_year_are_a_spike(spark):
     assert [(r.month.isoformat(), r.edges, r.trailing_avg) for r in got] == [("2020-01-01", 50, 0.0)]
 
 
+def test_steady_mentions_are_no_spike(spark):
+    days = [f"2020-{month:02d}-05" for month in range(1, 10) for _ in range(5)] + ["2020-10-05"] * 15
+    edges = spark.createDataFrame([("z", "J", "article", d) for d in days],
+                                  "drug string, journal string, kind string, date string")
+    got = mentions.drug_mention_spikes(edges).collect()
+    assert [(r.month.isoformat(), r.edges, r.trailing_avg) for r in got] == [("2020-10-01", 15, 5.0)]
+
+
 def test_embedded_mentions_look_at_every_place(spark):
     edges = spark.createDataFrame(
         [("ethanol", "Methanol and wine"), ("ethanol", "methanol, Ethanol"), ("ethanol", "ethanol-based"),
