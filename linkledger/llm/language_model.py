@@ -105,11 +105,13 @@ def _deleted(n_tokens: int):
 
 
 def mixture_weights(cells: list[tuple[int, int, int, int]], n_words: int,
-                    rounds: int = 100) -> np.ndarray:
+                    tolerance: float = 1e-7) -> np.ndarray:
     """Weights of the pair, word and uniform estimates per context bucket.
 
     ``cells`` counts deleted tokens by bucket and grid places of the two
     estimates. Buckets without tokens take the next lower bucket's weights.
+    Fitting a bucket ends when a round raises the log-likelihood by less than its
+    ``tolerance``-th part.
     """
     weights = np.tile([0.0, 0.9, 0.1], (65, 1))
     data = np.array(cells, np.float64).reshape(-1, 4)
@@ -121,10 +123,13 @@ def mixture_weights(cells: list[tuple[int, int, int, int]], n_words: int,
         estimates = np.where(own[:, 1:3] > -999, np.exp2(own[:, 1:3] / GRID), 0.0)
         estimates = np.column_stack([estimates, np.full(len(own), 1 / (n_words + 1))])
         mixed = np.full(3, 1 / 3)
-        for _ in range(rounds):
+        likelihood, gain = -np.inf, np.inf
+        while gain > tolerance * abs(likelihood):
             share = estimates * mixed
-            share /= share.sum(1, keepdims=True)
-            mixed = (share * own[:, 3:]).sum(0) / own[:, 3].sum()
+            total = share.sum(1, keepdims=True)
+            before, likelihood = likelihood, float((np.log(total) * own[:, 3:]).sum())
+            gain = likelihood - before
+            mixed = (share / total * own[:, 3:]).sum(0) / own[:, 3].sum()
         mixed = np.maximum(mixed, [0, 0, 1e-6])
         weights[bucket] = mixed / mixed.sum()
     return weights
