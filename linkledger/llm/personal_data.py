@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,12 @@ KINDS = ("email", "ip", "card", "phone")
 EXAMPLES = 6000           # generated labelled examples that the trees are fitted on
 PRECISION = 0.99          # wanted of accepted spans, on held-out examples
 
-_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_AROUND_AT = re.compile(r"[A-Za-z0-9._%+@-]*")
+_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
 _NUMBERS = re.compile(r"[+0-9][\x20().0-9+-]*")
 _PATTERNS = {
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # Never tried within a number, so a long one takes no more time than others.
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -63,14 +66,14 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     Only runs of characters that an item can consist of are searched, which
     gives the same leftmost matches as searching the whole text.
     """
-    found, at = [], text.find("@")
+    found, free, at = [], 0, text.find("@")
     while at >= 0:
-        start = at
-        while start and _AROUND_AT.fullmatch(text[start - 1]):
-            start -= 1
-        end = _AROUND_AT.match(text, at).end()
-        found += [(start + m.start(), 0, start + m.end()) for m in _ADDRESS.finditer(text[start:end])]
-        at = text.find("@", end)
+        start = free + len(text[free:at].rstrip(_LOCAL))
+        domain = _DOMAIN.match(text, at) if start < at else None
+        if domain:
+            found.append((start, 0, domain.end()))
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
     for run in _NUMBERS.finditer(text):
         if run.end() - run.start() > 6:
             for kind, pattern in _PATTERNS.items():
@@ -195,6 +198,20 @@ RESULT = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, base
           "spans string, n_added long")
 
 
+def apart(spans: list[tuple[int, int, int]], others: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that overlap none of the others, which are sorted."""
+    starts = [start for start, _, _ in others]
+    ends = list(accumulate((end for _, _, end in others), max))
+    return [s for s in spans if not (i := bisect_left(starts, s[2])) or ends[i - 1] <= s[0]]
+
+
+def _accepted(model: BoostedTrees, text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Spans that the trees accept beside the well-formed ones."""
+    free = apart(candidates(text), base)
+    accepted = model.probability([features(text, *c) for c in free]) >= model.threshold
+    return [c for c, yes in zip(free, accepted) if yes]
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Personal data of every text, one row per input row.
 
@@ -212,9 +229,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             for text in batch.column(1).to_pylist():
                 text = text or ""
                 base = base_spans(text)
-                free = [c for c in candidates(text) if all(c[2] <= s or e <= c[0] for s, _, e in base)]
-                accepted = model.probability([features(text, *c) for c in free]) >= model.threshold
-                added = [c for c, yes in zip(free, accepted) if yes]
+                added = _accepted(model, text, base)
                 count = [sum(k == kind for _, k, _ in base) for kind in range(4)]
                 rows.append((*count, hashlib.sha256(_text(base).encode()).hexdigest(),
                              _text(sorted(base + added)), len(added)))
@@ -225,6 +240,30 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .mapInArrow(run, RESULT))
 
 
+def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The same rows and columns with every span of personal data replaced by its
+    kind, such as ``<email>``. Overlapping spans become one. A null text stays null."""
+    model, schema = BoostedTrees().fit(*labelled_examples()), docs.schema
+
+    def redacted(text: str | None) -> str | None:
+        if text is None:
+            return None
+        base = base_spans(text)
+        out, done = [], 0
+        for start, kind, end in sorted(base + _accepted(model, text, base)):
+            if start >= done:
+                out += [text[done:start], f"<{KINDS[kind]}>"]
+            done = max(done, end)
+        return "".join(out) + text[done:]
+
+    def run(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            at = batch.schema.get_field_index(text_col)
+            texts = pa.array([redacted(t) for t in batch.column(at).to_pylist()], batch.schema.field(at).type)
+            yield batch.set_column(at, batch.schema.field(at), texts)
+    return docs.mapInArrow(run, schema)
+
+
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in all texts of the ``documents`` table."""
     return find_personal_data(read_table(spark, root, "documents"))
