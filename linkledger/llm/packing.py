@@ -25,7 +25,7 @@ COLUMNS = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
            "bin long, offset long, fill long")
 NAMES = [c.split()[0] for c in COLUMNS.split(", ")]
 GROUP_ITEMS = 200_000     # underfull bins packed together in one group of a later round
-CACHED_WORDS = 750_000    # tokenised words that a worker remembers; twice as many at most
+CACHED_WORDS = 250_000    # tokenised words that a worker remembers; twice as many at most
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -99,18 +99,18 @@ class _WordTokens:
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {}
-        for word in set().union(*split).difference(self.known):
-            if word in self.older:
-                self.known[word] = self.older[word]
+        parts = {word: _parts(word) for word in set().union(*split)}
+        new = []
+        for part in set().union(*parts.values()).difference(self.known):
+            if part in self.older:
+                self.known[part] = self.older[part]
             else:
-                new[word] = _parts(word)
-        stems = {part for parts in new.values() for part in parts}.difference(self.known)
-        self._learn(list(stems))
-        get = self.known.__getitem__
-        for word, parts in new.items():
-            self.known[word] = b"".join(map(get, parts))
-        return [b"".join(map(get, words)) for words in split]
+                new.append(part)
+        self._learn(new)
+        known = self.known
+        ids = {word: known[own[0]] + known[own[1]] if len(own) > 1 else known[own[0]]
+               for word, own in parts.items()}
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
 def _parts(word: str) -> tuple[str, ...]:
@@ -140,9 +140,9 @@ def _tokenised(tokenizer_json, capacity: int, end_id: int):
         rows, no_id = [], []
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(ids), 500):
-                for doc, data in zip(ids[at:at + 500],
-                                     tokens([t or "" for t in texts.slice(at, 500).to_pylist()])):
+            for at in range(0, len(ids), 1000):
+                for doc, data in zip(ids[at:at + 1000],
+                                     tokens([t or "" for t in texts.slice(at, 1000).to_pylist()])):
                     data += end
                     for piece, start in enumerate(range(0, len(data), 4 * capacity)):
                         part = data[start:start + 4 * capacity]
