@@ -32,10 +32,10 @@ def test_mention_reports_stay_in_the_jvm(spark):
         assert "NestedLoop" not in plan and "Python" not in plan
 
 
-def test_top_journals_limits_before_the_global_window(spark):
+def test_top_journals_takes_its_cut_off_from_the_best_counts_only(spark):
     root = os.path.join(data_root(), "sf0.01")
     plan = plan_of(mentions.top_journals_report(spark, root))
-    assert "WindowGroupLimit" in plan
+    assert "TakeOrderedAndProject(limit=1" in plan
 
 
 def test_spread_only_repartitions_narrow_inputs(spark):
