@@ -15,9 +15,11 @@ the term prefixes and the candidates are confirmed with ``contains``.
   term cannot shrink the anchors of all the others. An empty term matches
   every text.
 * The dictionary side is broadcast only after its size has been checked.
-  Beyond the limit, grams are first filtered against the distinct anchors and
-  only candidates are shuffled to meet their terms; adaptive query execution
-  splits hot grams.
+  Beyond the limit a term is anchored on the rarest of all its grams, as
+  counted in the corpus, instead of its first characters: "SODIUM ACETATE" and
+  a thousand other salts then don't all meet every text with "SODI". A term
+  with a gram that no text holds is left out at once. Only texts that hold an
+  anchor are shuffled to meet its terms.
 """
 
 from __future__ import annotations
@@ -79,23 +81,54 @@ def _distinct_grams(text_key: Column, q: int) -> Column:
         F.regexp_extract_all(text_key, F.lit(f"(?s)(?=(.{{{q}}}))."), 1))
 
 
-def _anchored_pass(texts: DataFrame, anchors: DataFrame, q: int,
-                   use_broadcast: bool) -> DataFrame:
+def _first_grams(anchors: DataFrame, q: int) -> DataFrame:
+    """Terms anchored on their first ``q`` characters."""
+    return anchors.withColumn(_GRAM, F.substring(F.col(_TERM_KEY), 1, q))
+
+
+def _rarest_grams(anchors: DataFrame, grams: DataFrame, q: int) -> DataFrame:
+    """Terms anchored on their gram that the fewest texts hold; terms with a
+    gram that is in no text can't match and are left out."""
+    held = grams.groupBy(_GRAM).agg(F.count(F.lit(1)).alias("_texts"))
+    spelled = (anchors.select(_TERM_KEY).distinct()
+               .withColumn(_GRAM, F.explode(_distinct_grams(F.col(_TERM_KEY), q))))
+    rarest = (spelled.join(held, _GRAM, "left").groupBy(_TERM_KEY)
+              .agg(F.min(F.struct(F.coalesce("_texts", F.lit(0)).alias("texts"),
+                                  F.col(_GRAM).alias("gram"))).alias("_rarest"))
+              .where(F.col("_rarest.texts") > 0)
+              .select(_TERM_KEY, F.col("_rarest.gram").alias(_GRAM)))
+    return anchors.join(rarest, _TERM_KEY)
+
+
+def anchored_candidates(texts: DataFrame, anchors: DataFrame, q: int,
+                        use_broadcast: bool) -> DataFrame:
     """Candidates of one anchor length: texts exploded into distinct q-grams,
-    equi-joined to the terms whose anchor is their first q characters."""
+    equi-joined to the terms anchored on one of them."""
     grams = texts.withColumn(_GRAM, F.explode(_distinct_grams(F.col(_TEXT_KEY), q)))
-    anchors = anchors.withColumn(_GRAM, F.substring(F.col(_TERM_KEY), 1, q))
     if use_broadcast:
-        return grams.join(F.broadcast(anchors), on=_GRAM, how="inner")
-    # Too many terms to broadcast: first drop grams that start no term, using
-    # the distinct anchors (far fewer than terms, and checked), so only
-    # candidate grams are shuffled to meet their terms.
+        return grams.join(F.broadcast(_first_grams(anchors, q)), on=_GRAM, how="inner")
+    # Grams of a stream can't be counted before they are joined.
+    anchors = _first_grams(anchors, q) if texts.isStreaming else _rarest_grams(anchors, grams, q)
+    # First drop grams that anchor no term, using the distinct anchors (far
+    # fewer than terms, and checked), so only candidates are shuffled.
     keys = anchors.select(_GRAM).distinct()
     if keys.count() <= BROADCAST_MAX_ROWS:
         grams = grams.join(F.broadcast(keys), on=_GRAM, how="left_semi")
     return grams.join(anchors, on=_GRAM, how="inner")
 
 
+def _with_empty_terms(texts: DataFrame, empty: DataFrame, use_broadcast: bool) -> DataFrame:
+    """Every text with every empty term. Too many of them to broadcast go to
+    each of the tasks among which the texts are dealt."""
+    if use_broadcast:
+        return texts.withColumn(_GRAM, F.lit("")).join(
+            F.broadcast(empty.withColumn(_GRAM, F.lit(""))), on=_GRAM, how="inner")
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.withColumn(_GRAM, F.pmod(F.spark_partition_id(), F.lit(tasks)).cast("string"))
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)).cast("array<string>"))
+    return dealt.join(empty.select("*", everywhere.alias(_GRAM)), on=_GRAM, how="inner")
+
+
 def match_terms(corpus: DataFrame, terms: DataFrame, text_col: str,
                 term_col: str, gram: int = DEFAULT_GRAM,
                 broadcast: bool | None = None,
@@ -118,17 +151,15 @@ def match_terms(corpus: DataFrame, terms: DataFrame, text_col: str,
     passes = []
     if profile.shortest is not None:
         q = max(1, min(gram, profile.shortest))
-        passes.append(_anchored_pass(texts, anchors.where(key_len >= MIN_ANCHOR), q,
-                                     use_broadcast))
+        passes.append(anchored_candidates(texts, anchors.where(key_len >= MIN_ANCHOR), q,
+                                          use_broadcast))
     for n in profile.short_lengths:
-        passes.append(_anchored_pass(texts, anchors.where(key_len == n), n,
-                                     use_broadcast))
+        passes.append(anchored_candidates(texts, anchors.where(key_len == n), n,
+                                          use_broadcast))
     if profile.has_empty:
-        empty = anchors.where(key_len == 0).withColumn(_GRAM, F.lit(""))
-        passes.append(texts.withColumn(_GRAM, F.lit("")).join(
-            F.broadcast(empty) if use_broadcast else empty, on=_GRAM, how="inner"))
+        passes.append(_with_empty_terms(texts, anchors.where(key_len == 0), use_broadcast))
     if not passes:
-        passes.append(_anchored_pass(texts, anchors, gram, use_broadcast))
+        passes.append(anchored_candidates(texts, anchors, gram, use_broadcast))
 
     candidates = passes[0]
     for more in passes[1:]:

@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from linkledger.operators.matching import match_terms, match_terms_nested, profile_terms
+from linkledger.operators.matching import (anchored_candidates, match_terms, match_terms_nested,
+                                            profile_terms)
 from linkledger.operators.publications import mention_edges, publications
 from linkledger.plans import mentions
 from linkledger.schemas import ARTICLES, CLINICAL_TRIALS, DRUGS
@@ -190,6 +191,17 @@ def test_random_texts_and_terms_match_brute_force(spark):
                 .select("cid", "text", "term")) == want
 
 
+def test_large_dictionaries_meet_texts_on_their_rarest_gram(spark):
+    salts = [f"SODIUM {name}" for name in ("ACETATE", "BENZOATE", "CITRATE", "LACTATE", "OXYBATE")]
+    texts = [(str(i), f"sodium {'citrate' if i % 10 == 0 else 'levels'} in trial {i}") for i in range(100)]
+    corpus = spark.createDataFrame(texts, "cid string, text string").withColumn("_text_key", F.upper("text"))
+    terms = spark.createDataFrame([(s,) for s in salts], "term string").withColumn("_term_key", F.upper("term"))
+    assert anchored_candidates(corpus, terms, 4, True).count() == 500
+    assert anchored_candidates(corpus, terms, 4, False).count() == 10
+    got = match_terms(corpus.drop("_text_key"), terms.drop("_term_key"), "text", "term", broadcast=False)
+    assert rows(got.select("cid", "text", "term")) == brute_force(texts, [(s,) for s in salts])
+
+
 def test_random_journal_cleaning(spark):
     import random
     import re
