@@ -10,8 +10,10 @@
 4. Where a bucket still holds several components with members that could be
    similar, by their signatures, those are all compared on their full sets.
 
-A bucket yields rows in proportion to its members, not to their pairs, and
-large buckets are compared in blocks by separate tasks.
+Large buckets are cut into blocks, compared by separate tasks. For proposals a
+block meets itself and the bucket's first block, so rows and comparisons grow
+with the members, not with their pairs. This joins the many variants of one text;
+later only members outside a bucket's largest component meet all others.
 """
 
 from __future__ import annotations
@@ -224,14 +226,16 @@ def _confirm(threshold: float):
     return run
 
 
-def _dealt(members: DataFrame, *columns: str) -> DataFrame:
-    """Bring each bucket together, large ones as pairs of bounded blocks."""
-    sizes = members.groupBy("bucket").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-        .cast("int").alias("blocks"))
-    return (members.join(sizes, "bucket")
-            .withColumn("mine", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def _blocks(counted: Column) -> Column:
+    """How many blocks the counted members of a bucket need."""
+    return F.greatest(F.ceil(F.count(F.when(counted, 1)) / BLOCK),
+                      F.ceil(F.sum(F.when(counted, F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int")
+
+
+def _together(members: DataFrame, mine: Column, others: Column, *columns: str) -> DataFrame:
+    """Bring each bucket's members together by pairs of blocks: a member's own
+    block with each of ``others``."""
+    return (members.withColumn("mine", mine.cast("int")).withColumn("other", F.explode(others))
             .withColumn("low", F.least("mine", "other"))
             .withColumn("high", F.greatest("mine", "other"))
             .withColumn("side", F.when(F.col("low") == F.col("high"), -1)
@@ -240,6 +244,35 @@ def _dealt(members: DataFrame, *columns: str) -> DataFrame:
             .repartition(*KEYS).sortWithinPartitions(*KEYS))
 
 
+def _with_first_block(members: DataFrame, *columns: str) -> DataFrame:
+    """Each block of a bucket with itself and with the bucket's first block."""
+    sizes = members.groupBy("bucket").agg(_blocks(F.lit(True)).alias("blocks"))
+    return _together(members.join(sizes, "bucket"), F.pmod(F.xxhash64("doc_id"), F.col("blocks")),
+                     F.when(F.col("mine") == 0, F.sequence(F.lit(0), F.col("blocks") - 1))
+                     .otherwise(F.array(F.lit(0), F.col("mine"))), *columns)
+
+
+def _across_components(members: DataFrame, *columns: str) -> DataFrame:
+    """Buckets that hold several components. In a large one, members of its
+    largest component meet only the members outside it."""
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    largest = (parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by(
+        "component", F.struct("size", "component")).alias("largest")).filter("parts > 1").drop("parts"))
+    members = members.join(largest, "bucket")
+    inside = F.col("component") == F.col("largest")
+    sizes = members.groupBy("bucket").agg(_blocks(F.lit(True)).alias("blocks"), _blocks(~inside).alias("outer"))
+    # A bucket of one block is compared as a whole.
+    sizes = sizes.withColumn("outer", F.when(F.col("blocks") == 1, 1).otherwise(F.col("outer"))) \
+        .withColumn("inner", F.when(F.col("blocks") == 1, 0).otherwise(F.col("blocks")))
+    inside = inside & (F.col("inner") > 0)
+    place = F.xxhash64("doc_id")
+    return _together(members.join(sizes, "bucket"),
+                     F.when(inside, F.col("outer") + F.pmod(place, F.col("inner")))
+                     .otherwise(F.pmod(place, F.col("outer"))),
+                     F.sequence(F.lit(0), F.col("outer") - 1 + F.when(inside, 0).otherwise(F.col("inner"))),
+                     *columns)
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle: int = 5,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose word-shingle sets have Jaccard similarity of at
@@ -269,7 +302,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle: int = 5,
     texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = kept(shingle_sets(texts, shingle).dropDuplicates(["doc_id"]), "sets")
     floor = threshold - MARGIN
-    pairs = (_dealt(members, "signature")
+    pairs = (_with_first_block(members, "signature")
              .mapInArrow(_propose(PARTNERS, floor), "a long, b long").distinct())
     left = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y"))
@@ -281,9 +314,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle: int = 5,
     home = components(links).select(F.col("node").alias("doc_id"), "component")
     placed = members.join(home, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("c0"), F.max("component").alias("c1"))
-             .filter("c0 <> c1").select("bucket"))
-    unsettled = (_dealt(placed.join(mixed, "bucket"), "component", "signature")
+    unsettled = (_across_components(placed, "component", "signature")
                  .mapInArrow(_unsettled(floor), "bucket long, low int, high int, side int, "
                                                 "doc_id long, component long"))
     more = (unsettled.join(sets, "doc_id").repartition(*KEYS).sortWithinPartitions(*KEYS)
