@@ -16,6 +16,7 @@ from linkledger.operators.matching import profile_terms
 from linkledger.operators.publications import mention_edges, publications
 from linkledger.schemas import ARTICLES_STORED, CLINICAL_TRIALS_STORED
 from linkledger.sources.tables import commit_version, path_exists, read_current
+from linkledger.streaming.files import file_stream
 
 PAIRS = "journal string, drug string, day date, batch_id long"
 
@@ -65,7 +66,7 @@ def _known(spark: SparkSession, pairs: str, before: int | None = None) -> DataFr
 
 def run_journal_lead_stream(spark: SparkSession, drugs: DataFrame, trials_source: str,
                             articles_source: str, table: str, checkpoint: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Process the publication files available now and return the leads.
 
     Call again after more files land, or after a stop: files are taken from the
@@ -85,8 +86,7 @@ def run_journal_lead_stream(spark: SparkSession, drugs: DataFrame, trials_source
         commit_version(session, table, journal_leads(_known(session, pairs)), {"batch_id": batch_id})
 
     def landed(schema, path: str) -> DataFrame:
-        return (spark.readStream.schema(schema)
-                .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+        return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
     pubs = publications(landed(CLINICAL_TRIALS_STORED, trials_source),
                         landed(ARTICLES_STORED, articles_source))

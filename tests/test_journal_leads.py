@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from linkledger.operators.publications import mention_edges
 from linkledger.plans import mentions
+from linkledger.sources.tables import committed_log
 from linkledger.streaming import leads
 
 TRIAL = "id string, scientific_title string, date string, journal string, source_file string"
@@ -52,3 +53,15 @@ def test_stream_equals_batch_after_restarts_in_any_order(spark, scratch_dir):
         got = leads.run_journal_lead_stream(spark, drugs, f"{scratch_dir}/t", f"{scratch_dir}/a",
                                             f"{scratch_dir}/leads", f"{scratch_dir}/checkpoint")
     assert expected and sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected), key=str)
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    drugs = spark.createDataFrame([("K1", "ZORINE")], "atccode string, drug string")
+    # Publications made up for the test, each in a file of its own.
+    for name, title in (("t", "scientific_title"), ("a", "title")):
+        (spark.range(12).selectExpr("string(id) id", f"'zorine' {title}", "'2020-01-01' date", "'J' journal",
+                                    "'f' source_file").repartitionByRange(12, "id").write.parquet(f"{scratch_dir}/{name}"))
+    got = leads.run_journal_lead_stream(spark, drugs, f"{scratch_dir}/t", f"{scratch_dir}/a",
+                                        f"{scratch_dir}/leads", f"{scratch_dir}/checkpoint")
+    assert [tuple(r) for r in got.collect()] == [("J", dt.date(2020, 1, 1), None, 1)]
+    assert committed_log(spark, f"{scratch_dir}/leads").count() == 1
