@@ -13,6 +13,7 @@ from linkledger.plans.mentions import publication_graph
 from linkledger.schemas import ARTICLES_STORED, CLINICAL_TRIALS_STORED
 from linkledger.sources import landing
 from linkledger.sources.tables import ensure_dir
+from linkledger.streaming.files import file_stream
 
 
 def edge_stream(drugs: DataFrame, pubs: DataFrame) -> DataFrame:
@@ -32,13 +33,11 @@ def append_edges(edges: DataFrame, output: str, checkpoint: str) -> StreamingQue
 
 def run_publication_stream(spark: SparkSession, drugs: DataFrame, trials_source: str,
                            articles_source: str, output: str, checkpoint: str,
-                           files_per_batch: int = 1) -> StreamingQuery:
+                           files_per_batch: int | None = None) -> StreamingQuery:
     """Process the trial and article files available now; call again after
     more files land (or after a stop) to continue from the checkpoint."""
-    trials = (spark.readStream.schema(CLINICAL_TRIALS_STORED)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(trials_source))
-    articles = (spark.readStream.schema(ARTICLES_STORED)
-                .option("maxFilesPerTrigger", files_per_batch).parquet(articles_source))
+    trials = file_stream(spark, files_per_batch).schema(CLINICAL_TRIALS_STORED).parquet(trials_source)
+    articles = file_stream(spark, files_per_batch).schema(ARTICLES_STORED).parquet(articles_source)
     return append_edges(edge_stream(drugs, publications(trials, articles)), output,
                         checkpoint)
 

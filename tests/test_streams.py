@@ -67,6 +67,21 @@ def test_publication_stream_yields_each_edge_once(spark, scratch_dir):
     assert rows(spark.read.parquet(args[2])) == rows(want)
 
 
+def test_small_publication_files_share_a_batch(spark, scratch_dir):
+    drugs = spark.createDataFrame([("K1", "ZORINE")], "atccode string, drug string")
+    trials, articles = f"{scratch_dir}/trials", f"{scratch_dir}/articles"
+    # Publications made up for the test, each in a file of its own.
+    for path, title in ((trials, "scientific_title"), (articles, "title")):
+        (spark.range(12).selectExpr("string(id) id", f"'zorine' {title}", "'2020-01-01' date", "'J' journal",
+                                    "'f' source_file").repartitionByRange(12, "id").write.parquet(path))
+        assert len([f for f in os.listdir(path) if f.startswith("part-")]) >= 10
+    query = mention_streams.run_publication_stream(spark, drugs, trials, articles, f"{scratch_dir}/edges",
+                                                   f"{scratch_dir}/ck")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/edges").count() == 24
+    assert query.lastProgress["batchId"] == 0
+
+
 def test_watermarked_daily_revenue_drops_rows_past_the_allowance(spark, scratch_dir):
     import datetime as dt
     d, ts = dt.date, dt.datetime
