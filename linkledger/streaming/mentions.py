@@ -43,19 +43,18 @@ def run_publication_stream(spark: SparkSession, drugs: DataFrame, trials_source:
 
 
 def landed_file_stream(spark: SparkSession, csv_dir: str, json_dir: str,
-                       files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                       files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Records of newly landed CSV and JSON files as (file_name, kind, id,
     title, date, journal), plus the stream of invalid JSON file paths. The
     watched folders are created when missing."""
     ensure_dir(spark, csv_dir)
     ensure_dir(spark, json_dir)
-    files = (spark.readStream.options(**landing.LINES).option("recursiveFileLookup", True)
-             .option("maxFilesPerTrigger", files_per_batch).text(csv_dir)
+    files = (file_stream(spark, files_per_batch).options(**landing.LINES)
+             .option("recursiveFileLookup", True).text(csv_dir)
              .withColumn("file_name", F.col("_metadata.file_path")))
     csv = (landing.without_header(files).where(~landing.is_blank("line"))
            .select("file_name", landing.csv_records().alias("r")).select("file_name", "r.*"))
-    docs = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", True)
+    docs = (file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
             .text(json_dir, wholetext=True)
             .select(F.col("_metadata.file_path").alias("file_name"),
                     F.col("value").alias("text")))

@@ -136,3 +136,21 @@ def test_landing_stream_reports_invalid_files(spark, scratch_dir):
                              ("ZORINE", "J2", "no", "yes", "2020-01-02")])
     invalid = [r["file_name"] for r in spark.read.parquet(args[3]).collect()]
     assert len(invalid) == 1 and invalid[0].endswith("day1/pubmed_c.json")
+
+
+def test_small_landed_files_share_a_batch(spark, scratch_dir):
+    drugs = spark.createDataFrame([("K1", "ZORINE")], "atccode string, drug string")
+    csv_dir, json_dir = f"{scratch_dir}/csv", f"{scratch_dir}/json"
+    os.makedirs(csv_dir)
+    os.makedirs(json_dir)
+    for i in range(6):   # landed files made up for the test
+        with open(f"{csv_dir}/clinical_trials_{i}.csv", "w") as f:
+            f.write(f"id,scientific_title,date,journal\nt{i},Zorine trial,2020-01-01,J1\n")
+        with open(f"{json_dir}/pubmed_{i}.json", "w") as f:
+            f.write(f'[{{"id": "{i}", "title": "zorine", "date": "2020-01-02", "journal": "J2"}}]')
+    queries = mention_streams.run_landing_stream(spark, drugs, csv_dir, json_dir, f"{scratch_dir}/edges",
+                                                 f"{scratch_dir}/invalid", f"{scratch_dir}/ck")
+    for q in queries:
+        q.awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/edges").count() == 12
+    assert [q.lastProgress["batchId"] for q in queries] == [0, 0]
