@@ -3,8 +3,10 @@
 A change can renumber a product, so changes interact through product ids. Ids
 are grouped into connected components of the renumbering graph; each
 component (its current rows and its changes) is replayed in change order by a
-small pandas function, while untouched products never leave the JVM. Both the
-final catalogue and the validity-interval history come from the same replay.
+small pandas function, while untouched products never leave the JVM. Components
+share no id, so many are replayed in one call: most have a row or two, which cost
+far less than a call. Both the final catalogue and the validity-interval history
+come from the same replay.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def _value(v):
 
 
 def replay_changes(rows: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component: starting rows first, then changes in
+    """Replay whole components: starting rows first, then changes in
     (changed_at, change_id) order. Returns every version with its interval."""
     state: dict = {}
     out: list = []
@@ -108,8 +110,10 @@ def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
         "product_id", F.coalesce("new_product_id", "product_id").alias("new_product_id"),
         F.col("new_product_type").alias("product_type"),
         F.col("new_product_name").alias("product_name"))
+    calls = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     replayed = (touched_start.unionByName(change_rows)
-                .groupBy("component").applyInPandas(replay_changes, PRODUCT_HISTORY))
+                .groupBy(F.pmod(F.xxhash64("component"), F.lit(calls)))
+                .applyInPandas(replay_changes, PRODUCT_HISTORY))
     open_versions = untouched.select(
         "product_id", "product_type", "product_name",
         F.lit(None).cast("timestamp_ntz").alias("valid_from"),

@@ -6,9 +6,11 @@ from collections import defaultdict
 
 import pytest
 
+from linkledger.operators import changelog
 from linkledger.operators.changelog import product_history
 from linkledger.plans import sales
 from linkledger.sources.tables import read_table
+from linkledger.schemas import PRODUCT_HISTORY
 
 PRODUCTS = "product_id long, product_type string, product_name string"
 CHANGES = ("change_id long, changed_at timestamp_ntz, op string, product_id long, new_product_id long, "
@@ -48,3 +50,18 @@ def test_every_sale_is_counted_under_its_version(spark, folder):
         expected[r.date, valid[0] if valid else None] += 1
     got = sales.revenue_by_category_at_sale_report(spark, root).collect()
     assert {(r.date, r.product_type): r.rows for r in got} == expected
+
+
+def test_many_changed_products_are_replayed_in_few_calls(spark, monkeypatch):
+    # Made-up catalogue of 300 products, each changed once on its own.
+    products = spark.range(300).selectExpr("id product_id", "'A' product_type", "'n' product_name")
+    changes = spark.range(300).selectExpr(
+        "id change_id", "timestamp_ntz'2020-01-01 00:00:00' changed_at", "'UPDATE' op", "id product_id",
+        "bigint(null) new_product_id", "'B' new_product_type", "string(null) new_product_name")
+    assert product_history(products, changes).count() == 600
+
+    def one_row_a_call(rows):
+        return rows.head(1).assign(valid_from=None, valid_to=None, is_current=True)[list(PRODUCT_HISTORY.names)]
+    monkeypatch.setattr(changelog, "replay_changes", one_row_a_call)
+    calls = product_history(products, changes).count()
+    assert calls <= int(spark.conf.get("spark.sql.shuffle.partitions"))
