@@ -24,7 +24,6 @@ from linkledger.llm.tokens import SPACES
 from linkledger.sources.tables import read_table
 
 SHAPES = 256              # hashed word shapes
-LABELLED = 20_000         # labelled documents that the model is fitted on, at most
 OPPONENTS = 8             # comparisons per labelled document, on average
 
 
@@ -83,42 +82,51 @@ def fit_ranking(labelled: DataFrame, opponents: int = OPPONENTS,
     documents lie below it as are labelled bad."""
     pairs = kept(comparisons(labelled, opponents), "comparisons")
     model = LogisticRegression(fitIntercept=False, regParam=regularisation).fit(pairs)
-    scored = model.transform(labelled).select("quality", margin().alias("margin"))
+    scored = kept(model.transform(labelled).select("quality", margin().alias("margin")), "margins")
     n, bad = scored.agg(F.count("*"), F.count(F.when(F.col("quality") == 0, 1))).first()
-    level = min(max((bad - 0.5) / max(n - 1, 1), 0.0), 1.0)
-    return model, scored.agg(F.percentile("margin", F.lit(level))).first()[0]
+    return model, value_at(scored, "margin", min(max(bad - 0.5, 0.0), n - 1.0), n)
+
+
+def value_at(df: DataFrame, col: str, place: float, n: int) -> float:
+    """The value at ``place``, from 0, among the ``n`` of ``col`` in order; between
+    two places, the value between theirs. A sketch of all values leaves only the few
+    near that place to be put in order in one task."""
+    reach = max(4 / n, 0.001)         # the sketch is out by 0.0001 at most
+    shares = [min(max(place / n + side, 0.0), 1.0) for side in (-reach, reach)]
+    low, high = df.agg(F.percentile_approx(col, shares, 10_000)).first()[0]
+    below, near = df.agg(F.count_if(F.col(col) < low), F.count_if(F.col(col).between(low, high))).first()
+    level = min(max((place - below) / max(near - 1, 1), 0.0), 1.0)
+    return df.where(F.col(col).between(low, high)).agg(F.percentile(col, F.lit(level))).first()[0]
 
 
 def margin() -> Column:
     return F.get(vector_to_array("rawPrediction"), F.lit(1))
 
 
-def rank_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = LABELLED,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def rank_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document's quality: ``doc_id, held_out, score, predicted``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; others are ignored).
-    The model is fitted on at most ``max_labelled`` labelled documents, chosen by
-    hash among those that aren't held out, and scores all. ``score`` is the
-    probability of being better than a document on the border, ``predicted`` is 1
-    from one half up. Null and empty texts are scored alike; null ids and repeated
+    The model is fitted on every labelled document that isn't held out, and scores
+    all. ``score`` is the probability of being better than a document on the border,
+    ``predicted`` is 1 from one half up. Null and empty texts are scored alike; null ids and repeated
     rows give a row each. Without labels of both kinds there is nothing to
     compare: all scores are then 1, 0 or, without any label, 0.5.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     chosen = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int"))
               .filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
-              .groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    # At most max_labelled ids, so no text is shuffled to meet them.
-    labelled = kept(form_features(texts.join(F.broadcast(chosen), "doc_id")).drop("text"), "labelled")
+              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
+    # The labels meet the features, which are far smaller than the texts.
+    featured = kept(form_features(texts).drop("text"), "features")
+    labelled = kept(featured.join(chosen, "doc_id"), "labelled")
     kinds = {r.quality for r in labelled.select("quality").distinct().collect()}
     if len(kinds) == 2:
         model, border = fit_ranking(labelled)
-        scored = model.transform(form_features(texts)).withColumn(
+        scored = model.transform(featured).withColumn(
             "score", 1 / (1 + F.exp(border - margin())))
     else:
-        scored = texts.withColumn("score", F.lit(float(kinds.pop()) if kinds else 0.5))
+        scored = featured.withColumn("score", F.lit(float(kinds.pop()) if kinds else 0.5))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linkledger.llm import quality_ranking
@@ -49,3 +50,22 @@ def test_comparisons_grow_with_documents_not_pairs(spark):
     df = quality_ranking.form_features(spark.createDataFrame(
         [(i, int(i % 4 == 0), "a b") for i in range(400)], "doc_id long, quality int, text string"))
     assert 400 < quality_ranking.comparisons(df, 4).count() < 3000
+
+
+def test_value_at_a_place_is_exact_in_long_and_short_columns(spark):
+    for n, place in ((3, 1.5), (20_000, 4_999.5), (20_000, 0.0), (20_000, 19_999.0)):
+        df = spark.range(n).selectExpr(f"double((id * 7919) % {n}) x")
+        assert quality_ranking.value_at(df, "x", place, n) == pytest.approx(place)
+
+
+def test_every_label_that_is_not_held_out_is_learned_from(spark, monkeypatch):
+    seen, fit = [], quality_ranking.fit_ranking
+
+    def counted(labelled, *args):
+        seen.append(labelled.count())
+        return fit(labelled.limit(200), *args)     # the count is what matters here
+    monkeypatch.setattr(quality_ranking, "fit_ranking", counted)
+    docs = spark.range(36_000).selectExpr("id doc_id", "if(id % 2 = 0, 'a b', 'A!! A!!') text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) quality")
+    quality_ranking.rank_quality(docs, labels)
+    assert seen == [docs.filter(~quality_ranking.held_out()).count()] and seen[0] > 20_000
