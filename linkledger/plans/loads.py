@@ -316,9 +316,9 @@ def transactions_upsert_job(spark: SparkSession, target: str,
     """Merge ``loads`` (load id, rows) in order into the table at ``target``, which
     holds the current row of each key; see ``latest_versions`` for the choice.
 
-    A merge rewrites only the folders of key ranges in which it changes a row. A
-    later run starts with the last load merged, so a load that was still arriving
-    is completed, a stopped run resumes, and a repeated one changes nothing.
+    A merge writes only the rows that it makes current. A later run starts with the
+    last load merged, so a load that was still arriving is completed, a stopped run
+    resumes, and a repeated one changes nothing.
     ``loads_per_commit`` > 1 merges that many pending loads at once (for catching
     up after an outage) with the same final table.
     """
@@ -369,10 +369,9 @@ def transaction_load_impact_report(spark: SparkSession, root: str) -> DataFrame:
 
 def loads_by_quarter(tx: DataFrame) -> list[tuple[str, DataFrame]]:
     """Split a transaction feed into quarterly loads by ``ingested_at``."""
-    quarter = F.concat(F.year("ingested_at").cast("string"), F.lit("-Q"),
-                       F.quarter("ingested_at").cast("string"))
-    ids = [r["q"] for r in tx.select(quarter.alias("q")).distinct().orderBy("q").collect()]
-    return [(q, tx.where(quarter == q)) for q in ids]
+    year, quarter = F.year("ingested_at"), F.quarter("ingested_at")
+    found = tx.select(year.alias("y"), quarter.alias("q")).distinct().orderBy("y", "q").collect()
+    return [(f"{y}-Q{q}", tx.where((year == y) & (quarter == q))) for y, q in found if y is not None]
 
 
 def transactions_upsert_report(spark: SparkSession, root: str) -> DataFrame:

@@ -62,3 +62,18 @@ def test_no_transactions_give_empty_tables(spark, scratch_dir):
     none = tx(spark, (1, 1, 1)).where("false")
     assert loads.transaction_load_impact_job(spark, f"{scratch_dir}/a", none).collect() == []
     assert loads.transactions_upsert_job(spark, f"{scratch_dir}/b", loads.loads_by_quarter(none)).collect() == []
+
+
+def test_a_correction_leaves_the_other_stored_rows_unwritten(spark, scratch_dir):
+    target = f"{scratch_dir}/t"
+    first = [(order, 1, 0) for order in range(800)]
+    loads.transactions_upsert_job(spark, target, [("1", tx(spark, *first))])
+    before = folders(target)
+    current = loads.transactions_upsert_job(spark, target, [("1", tx(spark, *first)), ("2", tx(spark, (150, 3, 1)))])
+    quantities = {r.order_id: r.prod_qty for r in current.collect()}
+    assert current.count() == 800 and quantities == {order: 3 if order == 150 else 1 for order in range(800)}
+    after = folders(target)
+    assert all(set(files) <= set(after[d]) for d, files in before.items())
+    stored = spark.read.parquet(keyed_merge.current_path(target))
+    steps = spark.read.parquet(f"{target}/steps/*")
+    assert stored.count() == 801 and steps.where("load = '2'").count() == 1 and steps.count() == 1601
