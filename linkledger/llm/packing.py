@@ -15,10 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from linkledger.llm.storage import kept
+from linkledger.llm.tokens import slices, text_column
 from linkledger.sources.tables import read_table
 
 COLUMNS = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
@@ -26,6 +28,10 @@ COLUMNS = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
 NAMES = [c.split()[0] for c in COLUMNS.split(", ")]
 GROUP_ITEMS = 200_000     # underfull bins packed together in one group of a later round
 CACHED_WORDS = 250_000    # tokenised words that a worker remembers; twice as many at most
+TEXT_BYTES = 4 << 20      # of texts tokenised together
+# Latin, Greek and Cyrillic letters with a single small form that no mark merges with.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԯ"
+NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -79,51 +85,78 @@ class _WordTokens:
 
     The tokenizer drops white space and case and never joins characters across
     spaces or between a letter and the punctuation after it, so a text's ids are
-    those of its words in order. A word is encoded once while remembered; when
-    ``CACHED_WORDS`` are, those not used since the last time are forgotten.
+    those of its words in order. Texts are split, and their ids put together, as
+    Arrow columns; only distinct words are looked up. A word is encoded once while
+    remembered; when ``CACHED_WORDS`` are, those not used since the last time are
+    forgotten.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
-        self.encode = Tokenizer.from_str(tokenizer_json).encode_batch
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.encode = tokenizer.encode_batch_fast
+        vocabulary = tokenizer.get_vocab()
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)    # tokens that end a word
+        self.closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        for i in range(0, len(words), 10_000):
-            part = words[i:i + 10_000]
+        """Encode words, those of letters alone many in one text. Each has a closing
+        token at least, so as many of them as words show where each word ends."""
+        apart = [word for word in words if not word.isalpha()]
+        words = [word for word in words if word.isalpha()]
+        groups = [words[i:i + 100] for i in range(0, len(words), 100)]
+        for i in range(0, len(groups), 100):
+            part = groups[i:i + 100]
+            for group, code in zip(part, self.encode([" ".join(g) for g in part], add_special_tokens=False)):
+                ids = np.array(code.ids, "<u4")
+                ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
+                if len(ends) == len(group):
+                    data = ids.tobytes()
+                    self.known.update(zip(group, map(data.__getitem__, map(slice, [0] + ends, ends))))
+                else:
+                    apart += group
+        for i in range(0, len(apart), 10_000):
+            part = apart[i:i + 10_000]
             for word, code in zip(part, self.encode(part, add_special_tokens=False)):
                 self.known[word] = np.array(code.ids, "<u4").tobytes()
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def _codes(self, words: list[str]) -> pa.Array:
+        """The ids of each word, as bytes."""
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        parts = {word: _parts(word) for word in set().union(*split)}
         new = []
-        for part in set().union(*parts.values()).difference(self.known):
-            if part in self.older:
-                self.known[part] = self.older[part]
-            else:
-                new.append(part)
+        for word in words:
+            if word not in self.known:
+                if word in self.older:
+                    self.known[word] = self.older[word]
+                else:
+                    new.append(word)
         self._learn(new)
-        known = self.known
-        ids = {word: known[own[0]] + known[own[1]] if len(own) > 1 else known[own[0]]
-               for word, own in parts.items()}
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
-
-
-def _parts(word: str) -> tuple[str, ...]:
-    """A word without the full stop, comma or capital that its place in the
-    sentence gave it, and that punctuation: together they have the same ids."""
-    stem = word.rstrip(".,")
-    if not stem[-1:].lower().isalpha():    # some capitals become a letter and a mark
-        stem = word
-    rest = word[len(stem):]
-    # A mark that follows the first letter could merge with its small form only.
-    if stem[1:2] < "\u0300":
-        stem = stem[:1].lower() + stem[1:]
-    return (stem, rest) if rest else (stem,)
+        return pa.array([self.known[word] for word in words], pa.large_binary())
+
+    def __call__(self, texts: list[str] | list[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.values.dictionary_encode()
+        stems, marks = _parts(words.dictionary)
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        codes = self._codes(parts.dictionary.to_pylist()).take(parts.indices)
+        codes = pc.binary_join_element_wise(codes[:len(stems)], codes[len(stems):], NOTHING)
+        # The ids of all words in order lie in one buffer, those of a text next to each other.
+        _, offsets, data = codes.take(words.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()].tolist()
+        return [data[start:end].to_pybytes() if end > start else b"" for start, end in zip(ends, ends[1:])]
+
+
+def _parts(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words without the capitals and closing punctuation that their place in the
+    sentence gave them, and that punctuation: together they have the same ids.
+    Words of anything but plain letters stay whole."""
+    parts = pc.extract_regex(words, f"^(?P<stem>[{LETTERS}'-]*[{LETTERS}])(?P<marks>[[:punct:]]*)$")
+    return (pc.coalesce(pc.utf8_lower(pc.struct_field(parts, "stem")), words),
+            pc.struct_field(parts, "marks").fill_null(""))
 
 
 @lru_cache(maxsize=1)
@@ -139,10 +172,9 @@ def _tokenised(tokenizer_json, capacity: int, end_id: int):
         tokens, end = _word_tokens(tokenizer_json.value), np.array([end_id], "<u4").tobytes()
         rows, no_id = [], []
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(ids), 1000):
-                for doc, data in zip(ids[at:at + 1000],
-                                     tokens([t or "" for t in texts.slice(at, 1000).to_pylist()])):
+            ids, texts = batch.column(0).to_pylist(), text_column(batch.column(1))
+            for first, last in slices(texts, TEXT_BYTES):
+                for doc, data in zip(ids[first:last], tokens(texts[first:last].to_pylist())):
                     data += end
                     for piece, start in enumerate(range(0, len(data), 4 * capacity)):
                         part = data[start:start + 4 * capacity]

@@ -210,3 +210,18 @@ def test_word_tokens_equal_those_of_whole_texts(monkeypatch):
     for text in texts * 2:
         expected = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         assert tokens([text]) == [expected]
+
+
+def test_new_words_are_encoded_many_at_a_time():
+    import os
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        tokens = packing._WordTokens(f.read())
+    encode, encoded = tokens.encode, []
+    tokens.encode = lambda texts, **options: encoded.extend(texts) or encode(texts, **options)
+    # A letter that the tokenizer takes apart, and numbers, must not shift the words around them.
+    text = " ".join([*VOCABULARY, "क़.", "क़", "3,4", *(w.upper() + "!" for w in VOCABULARY)])
+    whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert tokens([text, "", text]) == [np.array(whole, "<u4").tobytes(), b"", np.array(whole, "<u4").tobytes()]
+    assert len(encoded) < len(VOCABULARY)
