@@ -221,7 +221,7 @@ def test_new_words_are_encoded_many_at_a_time():
     encode, encoded = tokens.encode, []
     tokens.encode = lambda texts, **options: encoded.extend(texts) or encode(texts, **options)
     # A letter that the tokenizer takes apart, and numbers, must not shift the words around them.
-    text = " ".join([*VOCABULARY, "क़.", "क़", "3,4", *(w.upper() + "!" for w in VOCABULARY)])
+    text = " ".join([*VOCABULARY, "\u0958.", "\u0958", "3,4", *(w.upper() + "!" for w in VOCABULARY)])
     whole = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert tokens([text, "", text]) == [np.array(whole, "<u4").tobytes(), b"", np.array(whole, "<u4").tobytes()]
     assert len(encoded) < len(VOCABULARY)
